@@ -37,9 +37,10 @@ def level_numeric(level):
 
 
 def stripped_employees(employee_rows: DataFrame) -> DataFrame:
-    """Directory rows with every field stripped and blank emails dropped (repeats kept)."""
+    """Directory rows with every field stripped (missing cells as ``""``) and blank emails
+    dropped; repeated rows are kept."""
     stripped = employee_rows.select(
-        "row_id", "source_file", *[strip_ws(F.col(c)).alias(c) for c in EMPLOYEE_FIELDS]
+        "row_id", "source_file", *[strip_ws(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in EMPLOYEE_FIELDS]
     )
     return stripped.where(F.col("email") != "")
 
