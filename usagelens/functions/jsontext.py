@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space stripped at both ends of a field: ASCII white space, Unicode
-# separators (no-break and other spaces, line and paragraph separators),
-# NEL, and the four information separators U+001C to U+001F.
-_WS = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
+# White space stripped at both ends of a field: tab, line feed, vertical
+# tab, form feed, carriage return, the information separators U+001C to
+# U+001F, space, NEL, no-break space, ogham space mark, the spaces U+2000 to
+# U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Appended after a document so that trailing text is caught: the parser
 # stops at the end of the first value, so ``[doc,"\u0000"]`` only yields a
@@ -24,23 +29,37 @@ _SENTINEL = "\u0000"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove white space of any kind at both ends (tabs and no-break spaces too)."""
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    """Remove white space of any kind at both ends (tabs and no-break spaces too).
 
+    ``btrim`` only looks at the ends of the string, unlike a regular expression.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def parse_json_document(text: Column) -> Column:
+    """``text`` wrapped as ``[text,"\u0000"]`` and parsed (VARIANT), NULL when malformed."""
+    return F.try_parse_json(F.concat(F.lit("["), strip_ws(text), F.lit("," + _SENTINEL_JSON + "]")))
 
-def parse_json_object(text: Column, fields: str) -> Column:
-    """Decode ``text`` when, after white space at both ends, it is exactly one JSON object.
+
+def json_object_fields(document: Column, fields: str) -> Column:
+    """The object parsed by :func:`parse_json_document`, when the text was exactly one JSON object.
 
     Returns ``struct<...>`` with the requested ``fields`` (each a VARIANT), or
     NULL for blank, malformed, truncated, trailing-text and non-object input.
     ``fields`` is a DDL field list such as ``"id: variant, message: variant"``.
+    Pass a column holding the parsed document (not the parse expression) so
+    the document is parsed once per row.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_ws(text), F.lit("," + _SENTINEL_JSON + "]")))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)
-    obj = F.try_variant_get(wrapped, "$[0]", f"struct<{fields}>")
+    complete = F.try_variant_get(document, "$[1]", "string") == F.lit(_SENTINEL)
+    obj = F.try_variant_get(document, "$[0]", f"struct<{fields}>")
     return F.when(complete, obj)
 
 
+def parse_json_object(text: Column, fields: str) -> Column:
+    """Single-expression form of :func:`parse_json_document` and :func:`json_object_fields`."""
+    return json_object_fields(parse_json_document(text), fields)
+
+
 def _is_null(v: Column) -> Column:
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
 

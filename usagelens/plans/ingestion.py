@@ -40,9 +40,25 @@ class Ingestion:
         return rejected_events(self.validated)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a few large input splits over the available cores before decoding.
+
+    Decoding is CPU-bound; when the input has fewer partitions than the
+    default parallelism (a handful of big files) the lines are redistributed
+    round-robin first.  Inputs with many files already have enough splits
+    and are left as they are, so nothing is shuffled at scale.
+    """
+    if lines.isStreaming:
+        return lines
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def validate_lines(lines: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:
     """Decode and validate every event of the given log lines (one narrow stage)."""
-    decoded = decode_event_messages(explode_log_events(parse_log_batches(lines)))
+    decoded = decode_event_messages(explode_log_events(parse_log_batches(spread(lines))))
     return validate_events(decoded, prefix)
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from usagelens import schemas
 from usagelens.functions.jsontext import (
-    parse_json_object,
+    json_object_fields,
+    parse_json_document,
     strip_ws,
     variant_map,
     variant_string,
@@ -38,8 +39,12 @@ def parse_log_batches(lines: DataFrame) -> DataFrame:
     a JSON object and NULL for any other element, or NULL when ``logEvents``
     is absent, null or not an array.
     """
-    batch = parse_json_object(F.col("text"), "logStream: variant, logEvents: variant")
-    parsed = lines.select("line_id", "arrived_at", batch.alias("_batch")).where(F.col("_batch").isNotNull())
+    # The parse sits in its own projection and rows are dropped by exploding
+    # a zero- or one-element array, so each line is parsed exactly once
+    # (a filter would be pushed below the projection and parse again).
+    documents = lines.select("line_id", "arrived_at", parse_json_document(F.col("text")).alias("_doc"))
+    batch = json_object_fields(F.col("_doc"), "logStream: variant, logEvents: variant")
+    parsed = documents.select("line_id", "arrived_at", F.explode(F.array_compact(F.array(batch))).alias("_batch"))
     elements = F.try_variant_get(F.col("_batch.logEvents"), "$", "array<variant>")
     events = F.transform(
         elements, lambda e: F.try_variant_get(e, "$", "struct<id: variant, message: variant>")
@@ -91,12 +96,13 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     (non-string values as JSON text, null values left out, empty when absent);
     ``body`` and ``scope_version`` default to ``""``.  Nothing is trimmed.
     """
-    message = parse_json_object(
-        F.col("message"), "body: variant, attributes: variant, resource: variant, scope: variant"
+    documents = events.select(
+        "line_id", "position", "arrived_at", "event_id", parse_json_document(F.col("message")).alias("_doc")
+    )
+    message = json_object_fields(F.col("_doc"), "body: variant, attributes: variant, resource: variant, scope: variant")
+    decoded = documents.select(
+        "line_id", "position", "arrived_at", "event_id", F.explode(F.array_compact(F.array(message))).alias("_m")
     )
-    decoded = events.select(
-        "line_id", "position", "arrived_at", "event_id", message.alias("_m")
-    ).where(F.col("_m").isNotNull())
     scope_version = F.try_variant_get(F.col("_m.scope"), "$.version", "variant")
     return decoded.select(
         "line_id",
