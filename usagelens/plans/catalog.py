@@ -24,7 +24,7 @@ from usagelens.config import STAR_TABLES
 from usagelens.operators import dimensions, facts, reports, statistics, validate
 from usagelens.operators.star import apply_filters as match_filters
 from usagelens.operators.star import enrich_facts as attribute_requests
-from usagelens.plans import incremental
+from usagelens.plans import dashboard, incremental
 from usagelens.plans.ingestion import (
     Ingestion,
     events_per_type as count_events_per_type,
@@ -572,3 +572,8 @@ def model_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_cost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.approx_quantiles(session_cost_stats(spark, data_dir), "total_cost")
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard report for every saved filter set, as one long table."""
+    return dashboard.dashboard_snapshot(_star(spark, data_dir), report_filters(spark, data_dir))
