@@ -6,6 +6,14 @@ group keys, empty for the unfiltered dashboard and ``("filter_id",)`` when the
 input rows were first matched to saved filter sets (see :func:`filtered`), so
 one definition serves both.
 
+Facts are reduced before they are attributed: requests to one row per
+``(session_id, date, hour, model)``, tool events and errors likewise per
+session and report key.  These partial aggregates (``n`` rows, summed
+measures under the original column names) are what gets joined to session
+owners, so the join moves far fewer rows than there are events and a very
+busy session collapses map-side instead of skewing the join.  Reports then
+add up the partials: counts are ``sum(n)``, means are sums over ``sum(n)``.
+
 Money is summed as decimal and cast to double before any division; means of
 integers are exact long sums divided by counts.  Sorting and ranking are
 added only where the result is a top-k or an ordered list.
@@ -28,6 +36,11 @@ def _cost(col: str = "cost_usd") -> Column:
 
 
 def _count() -> Column:
+    """Number of facts behind partial rows (``sum(n)``)."""
+    return F.sum("n")
+
+
+def _rows() -> Column:
     return F.count(F.lit(1))
 
 
@@ -44,17 +57,51 @@ def _ranked(df: DataFrame, order: list[Column], name: str = "seq", by: Keys = ()
 # Inputs ---------------------------------------------------------------------
 
 
+REQUEST_KEYS = ("session_id", "date", "hour", "model")
+TOOL_KEYS = ("session_id", "date", "tool_name", "event_type", "decision", "success")
+ERROR_KEYS = ("session_id", "date", "model", "error_message", "status_code", "attempt")
+
+
+def request_partials(api_requests: DataFrame) -> DataFrame:
+    """Requests summed per ``(session_id, date, hour, model)``: ``n`` and measure sums."""
+    return api_requests.groupBy(*REQUEST_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("cost_usd").alias("cost_usd"),
+        F.sum("duration_ms").alias("duration_ms"),
+        F.sum("input_tokens").alias("input_tokens"),
+        F.sum("output_tokens").alias("output_tokens"),
+        F.sum("cache_read_tokens").alias("cache_read_tokens"),
+        F.sum("cache_creation_tokens").alias("cache_creation_tokens"),
+    )
+
+
+def tool_partials(tool_events: DataFrame) -> DataFrame:
+    """Tool events counted per session, date, tool, kind, decision and success."""
+    return tool_events.groupBy(*TOOL_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("duration_ms").alias("duration_ms"),
+        F.count("duration_ms").alias("timed"),
+    )
+
+
+def error_partials(api_errors: DataFrame) -> DataFrame:
+    """Errors counted per session, date, model, message, status code and attempt."""
+    return api_errors.groupBy(*ERROR_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
 def attributed_requests(star: Star) -> DataFrame:
-    """Requests with owner details and the session duration (for request-weighted means)."""
-    return attributed(star.api_requests, star, extra=("duration_seconds", "num_turns"))
+    """Request partials with owner details and the session's duration and turns."""
+    return attributed(request_partials(star.api_requests), star, extra=("duration_seconds", "num_turns"))
 
 
 def attributed_errors(star: Star) -> DataFrame:
-    return attributed(star.api_errors, star)
+    """Error partials with owner details."""
+    return attributed(error_partials(star.api_errors), star)
 
 
 def attributed_tools(star: Star) -> DataFrame:
-    return attributed(star.tool_events, star)
+    """Tool-event partials with owner details."""
+    return attributed(tool_partials(star.tool_events), star)
 
 
 def filtered(rows: DataFrame, filters: DataFrame, honor: Keys, date_col: str = "date") -> DataFrame:
@@ -68,12 +115,12 @@ def filtered(rows: DataFrame, filters: DataFrame, honor: Keys, date_col: str = "
 def daily_metrics(requests: DataFrame, errors: DataFrame, by: Keys = ()) -> DataFrame:
     """Per date: cost, requests, input/output tokens, distinct users and sessions, errors.
 
-    ``requests`` and ``errors`` are attributed rows; dates with errors only
-    are absent.
+    ``requests`` and ``errors`` are attributed partials; dates with errors
+    only are absent.
     """
     req = requests.groupBy(*by, "date").agg(
         _cost().alias("_cost"),
-        _count().alias("total_requests"),
+        _count().cast("bigint").alias("total_requests"),
         F.sum("input_tokens").alias("total_input_tokens"),
         F.sum("output_tokens").alias("total_output_tokens"),
         F.countDistinct("user_email").alias("active_users"),
@@ -97,7 +144,7 @@ def hourly_activity(requests: DataFrame, by: Keys = ()) -> DataFrame:
     """Request counts by weekday (0 is Sunday) and written hour."""
     dow = (F.dayofweek("date") - 1).cast("int")
     return requests.groupBy(*by, dow.alias("day_of_week"), F.col("hour").cast("int").alias("hour")).agg(
-        _count().alias("event_count")
+        _count().cast("bigint").alias("event_count")
     )
 
 
@@ -116,7 +163,7 @@ def activity_matrix(hourly: DataFrame, by: Keys = ()) -> DataFrame:
 def model_breakdown(requests: DataFrame, by: Keys = ()) -> DataFrame:
     """Per model: requests, cost, mean cost and latency, token totals."""
     g = requests.groupBy(*by, "model").agg(
-        _count().alias("request_count"),
+        _count().cast("bigint").alias("request_count"),
         _cost().alias("_cost"),
         F.sum("duration_ms").alias("_duration"),
         F.sum("input_tokens").alias("total_input_tokens"),
@@ -147,7 +194,7 @@ def model_kpis(requests: DataFrame) -> DataFrame:
     return per_model.agg(
         F.coalesce(F.sum("total_cost"), F.lit(0.0)).alias("total_cost"),
         F.coalesce(F.sum("request_count"), F.lit(0)).cast("bigint").alias("total_requests"),
-        _count().cast("bigint").alias("model_count"),
+        _rows().cast("bigint").alias("model_count"),
         F.avg("avg_duration_ms").alias("avg_latency_ms"),
     )
 
@@ -226,9 +273,9 @@ def kpi_summary(star: Star, filters: DataFrame) -> DataFrame:
     to one row per (date, practice, level, model, session) so the filter match
     runs on a small pre-aggregate.
     """
-    req = attributed_requests(star)
-    pre = req.groupBy("date", "practice", "level", "model", "session_id", "user_email").agg(
-        _cost().alias("_cost"), _count().alias("_n"), F.sum("duration_ms").alias("_duration")
+    pre = attributed_requests(star).select(
+        "date", "practice", "level", "model", "session_id", "user_email",
+        F.col("cost_usd").alias("_cost"), F.col("n").alias("_n"), F.col("duration_ms").alias("_duration"),
     )
     r = filtered(pre, filters, ("date", "practice", "level", "model")).groupBy("filter_id").agg(
         F.sum("_cost").alias("_cost"),
@@ -237,7 +284,7 @@ def kpi_summary(star: Star, filters: DataFrame) -> DataFrame:
         F.countDistinct("session_id").alias("total_sessions"),
         F.countDistinct("user_email").alias("active_users"),
     )
-    errors_by_date = star.api_errors.groupBy("date").agg(_count().alias("_errors"))
+    errors_by_date = star.api_errors.groupBy("date").agg(_rows().alias("_errors"))
     e = filtered(errors_by_date, filters, ("date",)).groupBy("filter_id").agg(F.sum("_errors").alias("_errors"))
 
     owners = star.owners().select("session_id", "practice", "start_time", "duration_seconds")
@@ -283,7 +330,7 @@ def filtered_daily_metrics(star: Star, filters: DataFrame) -> DataFrame:
 
 def error_breakdown(errors: DataFrame, by: Keys = ()) -> DataFrame:
     """Attributed errors counted by message, status code (NULL is a group) and model."""
-    return errors.groupBy(*by, "error_message", "status_code", "model").agg(_count().alias("count"))
+    return errors.groupBy(*by, "error_message", "status_code", "model").agg(_count().cast("bigint").alias("count"))
 
 
 def errors_by_type(breakdown: DataFrame, by: Keys = ()) -> DataFrame:
@@ -307,7 +354,7 @@ def error_rate_by_model(breakdown: DataFrame, api_requests: DataFrame, by: Keys
     The rate is NULL for a model without requests.
     """
     e = breakdown.groupBy(*by, "model").agg(F.sum("count").cast("bigint").alias("count"))
-    r = api_requests.groupBy("model").agg(_count().alias("requests"))
+    r = api_requests.groupBy("model").agg(_rows().alias("requests"))
     j = e.join(r, "model", "left")
     rate = pround(F.col("count").cast("double") / (F.col("count") + F.col("requests")) * 100, 2)
     return j.select(
@@ -317,7 +364,7 @@ def error_rate_by_model(breakdown: DataFrame, api_requests: DataFrame, by: Keys
 
 def retry_distribution(api_errors: DataFrame, by: Keys = ()) -> DataFrame:
     """Errors per attempt number, numbered in numeric order; the attempt as decimal text."""
-    g = api_errors.groupBy(*by, "attempt").agg(_count().alias("count"))
+    g = api_errors.groupBy(*by, "attempt").agg(_rows().alias("count"))
     ranked = _ranked(g, [F.col("attempt")], by=by)
     return ranked.select(*by, "seq", F.col("attempt").cast("string").alias("attempt"), "count")
 
@@ -329,8 +376,8 @@ def active_dates(api_requests: DataFrame, api_errors: DataFrame) -> DataFrame:
 
 def error_rate_over_time(api_requests: DataFrame, api_errors: DataFrame, by: Keys = ()) -> DataFrame:
     """Per active date: errors, requests and errors / (errors + requests) x 100 (2 places)."""
-    e = api_errors.groupBy(*by, "date").agg(_count().alias("error_count"))
-    r = api_requests.groupBy(*by, "date").agg(_count().alias("request_count"))
+    e = api_errors.groupBy(*by, "date").agg(_rows().alias("error_count"))
+    r = api_requests.groupBy(*by, "date").agg(_rows().alias("request_count"))
     j = e.join(r, [*by, "date"], "full")
     errors = F.coalesce(F.col("error_count"), F.lit(0)).cast("bigint")
     requests = F.coalesce(F.col("request_count"), F.lit(0)).cast("bigint")
@@ -354,16 +401,19 @@ def tool_usage(tools: DataFrame, by: Keys = ()) -> DataFrame:
     """
     is_decision = F.col("event_type") == "tool_decision"
     is_result = F.col("event_type") == "tool_result"
-    result_duration = F.when(is_result, F.col("duration_ms"))
+
+    def n_if(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+
     g = tools.groupBy(*by, "tool_name").agg(
-        F.count_if(is_decision).alias("total_decisions"),
-        F.count_if(is_decision & (F.col("decision") == "accept")).alias("accepted"),
-        F.count_if(is_decision & (F.col("decision") == "reject")).alias("rejected"),
-        F.count_if(is_result).alias("total_results"),
-        F.count_if(is_result & (F.col("success") == 1)).alias("succeeded"),
-        F.count_if(is_result & (F.col("success") == 0)).alias("failed"),
-        F.sum(result_duration).alias("_duration"),
-        F.count(result_duration).alias("_timed"),
+        n_if(is_decision).alias("total_decisions"),
+        n_if(is_decision & (F.col("decision") == "accept")).alias("accepted"),
+        n_if(is_decision & (F.col("decision") == "reject")).alias("rejected"),
+        n_if(is_result).alias("total_results"),
+        n_if(is_result & (F.col("success") == 1)).alias("succeeded"),
+        n_if(is_result & (F.col("success") == 0)).alias("failed"),
+        F.sum(F.when(is_result, F.col("duration_ms"))).alias("_duration"),
+        F.coalesce(F.sum(F.when(is_result, F.col("timed"))), F.lit(0)).alias("_timed"),
     )
     return g.select(
         *by,
@@ -404,7 +454,7 @@ def tool_kpis(usage: DataFrame) -> DataFrame:
 def tool_mix_by_practice(tools: DataFrame, by: Keys = ()) -> DataFrame:
     """Decision counts per owner practice and tool (result rows do not count)."""
     decisions = tools.where(F.col("event_type") == "tool_decision")
-    return decisions.groupBy(*by, "practice", "tool_name").agg(_count().alias("cnt"))
+    return decisions.groupBy(*by, "practice", "tool_name").agg(_count().cast("bigint").alias("cnt"))
 
 
 def top_tools(usage: DataFrame, k: int = 10) -> DataFrame:
@@ -478,8 +528,8 @@ def practice_comparison(requests: DataFrame, by: Keys = ()) -> DataFrame:
         _cost().alias("_cost"),
         F.countDistinct("session_id").alias("total_sessions"),
         F.countDistinct("user_email").alias("active_users"),
-        _count().alias("total_requests"),
-        F.avg("duration_seconds").alias("avg_session_duration"),
+        _count().cast("bigint").alias("total_requests"),
+        F.sum(F.col("duration_seconds") * F.col("n")).alias("_weighted_duration"),
     )
     cost = _as_double(F.col("_cost"))
     return g.select(
@@ -489,7 +539,7 @@ def practice_comparison(requests: DataFrame, by: Keys = ()) -> DataFrame:
         "total_sessions",
         "active_users",
         "total_requests",
-        "avg_session_duration",
+        (F.col("_weighted_duration") / F.col("total_requests")).alias("avg_session_duration"),
         pround(ratio(cost, F.col("active_users")), 2).alias("avg_cost_per_user"),
     )
 
@@ -504,7 +554,7 @@ def practice_details(comparison: DataFrame) -> DataFrame:
 def team_kpis(comparison: DataFrame) -> DataFrame:
     """One row: practices, and sums of users, sessions and cost."""
     return comparison.agg(
-        _count().cast("bigint").alias("practice_count"),
+        _rows().cast("bigint").alias("practice_count"),
         F.coalesce(F.sum("active_users"), F.lit(0)).cast("bigint").alias("total_users"),
         F.coalesce(F.sum("total_sessions"), F.lit(0)).cast("bigint").alias("total_sessions"),
         F.coalesce(F.sum("total_cost"), F.lit(0.0)).alias("total_cost"),
@@ -517,7 +567,7 @@ def level_analysis(requests: DataFrame, by: Keys = ()) -> DataFrame:
         _cost().alias("_cost"),
         F.countDistinct("user_email").alias("active_users"),
         F.countDistinct("session_id").alias("total_sessions"),
-        _count().alias("total_requests"),
+        _count().cast("bigint").alias("total_requests"),
     )
     cost = _as_double(F.col("_cost"))
     return g.select(
@@ -547,7 +597,7 @@ def user_leaderboard(requests: DataFrame, by: Keys = ()) -> DataFrame:
     g = requests.groupBy(*by, "user_email", "full_name", "practice", "level", "location").agg(
         _cost().alias("_cost"),
         F.countDistinct("session_id").alias("total_sessions"),
-        _count().alias("total_requests"),
+        _count().cast("bigint").alias("total_requests"),
     )
     cost = _as_double(F.col("_cost"))
     return g.select(

@@ -66,12 +66,15 @@ def enrich_facts(star: Star) -> DataFrame:
 def daily_cost_summary(enriched_requests: DataFrame) -> DataFrame:
     """Attributed request cost, counts and tokens by ``date, model, practice``.
 
-    The cost sum is exact (decimal); the mean duration is the exact long sum
-    divided by the count, so it does not depend on partitioning.
+    Accepts attributed request rows or partial aggregates of them (with an
+    ``n`` column counting the rows behind each).  The cost sum is exact
+    (decimal); the mean duration is the exact long sum divided by the count,
+    so it does not depend on partitioning.
     """
+    count = F.sum("n") if "n" in enriched_requests.columns else F.count(F.lit(1))
     grouped = enriched_requests.groupBy("date", "model", "practice").agg(
         F.sum("cost_usd").cast("decimal(28,6)").alias("total_cost"),
-        F.count(F.lit(1)).alias("total_requests"),
+        count.cast("bigint").alias("total_requests"),
         F.sum("input_tokens").alias("total_input_tokens"),
         F.sum("output_tokens").alias("total_output_tokens"),
         F.sum("cache_read_tokens").alias("total_cache_read"),

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from usagelens.config import BODY_PREFIX
 from usagelens.operators import dimensions, facts
-from usagelens.operators.star import Star, daily_cost_summary, enrich_facts
+from usagelens.operators.reports import request_partials
+from usagelens.operators.star import Star, attributed, daily_cost_summary
 from usagelens.plans.ingestion import validate_lines
 from usagelens.sources.directory import read_employees
 from usagelens.sources.warehouse import Warehouse, session_bucket
@@ -110,7 +111,8 @@ def _load(warehouse: Warehouse, version: str, validated: DataFrame) -> None:
     star = warehouse.star(version)
     day_requests = star.api_requests.where(F.col("date").isin(dates))
     partial = Star(**{**{n: star.table(n) for n in star.names()}, "api_requests": day_requests})
-    warehouse.replace_partitions("daily_cost_summary", daily_cost_summary(enrich_facts(partial)), version)
+    rollup = daily_cost_summary(attributed(request_partials(partial.api_requests), partial))
+    warehouse.replace_partitions("daily_cost_summary", rollup, version)
 
 
 def _bucket_rows(warehouse: Warehouse, table: str, version: str, buckets: list[int]) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from usagelens.config import BODY_PREFIX
 from usagelens.operators import dimensions, facts
-from usagelens.operators.star import Star, daily_cost_summary, enrich_facts
+from usagelens.operators.reports import request_partials
+from usagelens.operators.star import Star, attributed, daily_cost_summary
 from usagelens.operators.validate import rejected_events, valid_events, validate_events
 from usagelens.sources.directory import read_employees
 from usagelens.sources.logs import decode_event_messages, explode_log_events, parse_log_batches
@@ -75,7 +76,7 @@ def build_star(validated: DataFrame, meta: DataFrame, employees: DataFrame) -> S
         sessions=sessions,
         daily_cost_summary=None,  # filled below, it needs the other tables
     )
-    rollup = daily_cost_summary(enrich_facts(partial))
+    rollup = daily_cost_summary(attributed(request_partials(partial.api_requests), partial))
     return Star(**{**{n: partial.table(n) for n in partial.names()}, "daily_cost_summary": rollup})
 
 
