@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,9 @@ from usagelens.sources.warehouse import Warehouse, new_run_folder
 
 APPEND_CUT = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _INGESTIONS: dict[tuple, Ingestion] = {}
+_ATTRIBUTED: dict[tuple, DataFrame] = {}
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -60,7 +62,7 @@ def report_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion(spark: SparkSession, data_dir: str) -> Ingestion:
     """The batch ingestion of a folder, computed once per session and persisted."""
-    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"))
+    key = _key(spark, data_dir)
     with _LOCK:
         found = _INGESTIONS.get(key)
         if found is None:
@@ -73,6 +75,21 @@ def _star(spark, data_dir):
     return ingestion(spark, data_dir).star
 
 
+def _key(spark, data_dir):
+    return (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"))
+
+
+def _attributed_cached(spark, data_dir, kind: str, build) -> DataFrame:
+    """Attributed partial aggregates, persisted once per folder: every report starts from them."""
+    key = (*_key(spark, data_dir), kind)
+    with _LOCK:
+        found = _ATTRIBUTED.get(key)
+        if found is None:
+            found = build(_star(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+            _ATTRIBUTED[key] = found
+        return found
+
+
 def _decoded(spark, data_dir):
     return logs.decode_event_messages(logs.explode_log_events(logs.parse_log_batches(log_lines(spark, data_dir))))
 
@@ -297,15 +314,15 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark, data_dir):
-    return reports.attributed_requests(_star(spark, data_dir))
+    return _attributed_cached(spark, data_dir, "requests", reports.attributed_requests)
 
 
 def _errors(spark, data_dir):
-    return reports.attributed_errors(_star(spark, data_dir))
+    return _attributed_cached(spark, data_dir, "errors", reports.attributed_errors)
 
 
 def _tools(spark, data_dir):
-    return reports.attributed_tools(_star(spark, data_dir))
+    return _attributed_cached(spark, data_dir, "tools", reports.attributed_tools)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
