@@ -118,3 +118,18 @@ def test_approx_quantiles_rank_bound(spark):
         assert r.n == n
         ranks = np.nonzero(ordered == r.value)[0] + 1
         assert len(ranks) and min(abs(ranks - r.quantile * n)) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("buckets", [4, 16, 4096])
+def test_exact_quantiles_match_numpy(spark, buckets):
+    rng = np.random.default_rng(11)
+    values = list(rng.exponential(3.0, 3000).round(3)) + [7.5] * 1500 + list(rng.integers(0, 5, 500).astype(float))
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    n, got = S.exact_quantiles(df, "x", probs, buckets=buckets)
+    assert n == len(values)
+    assert got == pytest.approx(list(np.quantile(values, probs)), rel=1e-12, abs=1e-12)
+    empty = spark.createDataFrame([], "x double")
+    assert S.exact_quantiles(empty, "x", [0.5]) == (0, [None])
+    one = spark.createDataFrame([(2.5,)], "x double")
+    assert S.exact_quantiles(one, "x", [0.25, 0.75], buckets=buckets) == (1, [2.5, 2.5])

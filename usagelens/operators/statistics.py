@@ -7,13 +7,21 @@ the rows, so rows are never gathered into one task by a window.  The only
 windows used are ordered row windows within a series (the moving average and
 the row position of the trend), which are per-day rows.
 
-Medians and quartiles are exact: ``percentile`` interpolates linearly at
-0-based position ``(n - 1) p``, and ``median`` is the exact middle value (or
-mean of the two middle values).
+Medians and quartiles are exact, interpolated linearly at 0-based position
+``(n - 1) p`` (so the median of an even count is the mean of the two middle
+values).  Two methods give the same numbers:
+
+* per group (``by`` columns, e.g. one daily series per model): Spark's
+  ``percentile`` / ``median`` aggregates, whose final merge holds one
+  group's values, which is bounded by the number of days;
+* one global series of any size (e.g. every session): :func:`exact_quantiles`,
+  a distributed selection that never gathers the series in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +39,84 @@ Keys = tuple[str, ...]
 _ALL = "_series_key"
 
 
+def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets: int = 4096) -> tuple[int, list]:
+    """Exact quantiles of one numeric column, interpolated at 0-based position ``(n - 1) p``.
+
+    Returns ``(n, [q for p in probs])`` (``None`` values when ``n`` is 0).
+    A mergeable sketch (``percentile_approx``) proposes ``buckets`` split
+    points, every value is counted into its bucket (binary search on the
+    splits), and only the buckets holding the wanted ranks are ranked
+    exactly, one window partition per bucket.  Each step is distributed and
+    its result bounded by ``buckets``; repeated values are counted once per
+    distinct value, so a value held by a third of all rows is one row.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    fracs = [i / buckets for i in range(1, buckets)]
+    head = v.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", fracs, buckets * 10).alias("s")).first()
+    n = head["n"]
+    if n == 0:
+        return 0, [None for _ in probs]
+    splits = [-math.inf] + sorted(set(head["s"])) + [math.inf]
+    binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(v)
+    counts = {int(r["_b"]): r["c"] for r in binned.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect()}
+    order = sorted(counts)
+    before, start = {}, 0
+    for b in order:
+        before[b] = start
+        start += counts[b]
+
+    def bucket_of(rank: int) -> int:
+        for b in order:
+            if before[b] <= rank < before[b] + counts[b]:
+                return b
+        raise AssertionError("rank outside the series")
+
+    ranks = sorted({r for p in probs for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
+    wanted = {r: bucket_of(r) for r in ranks}
+    spark = values.sparkSession
+    targets = spark.createDataFrame(
+        [(float(b), r - before[b]) for r, b in wanted.items()], "_b double, _offset long"
+    )
+    per_value = binned.where(F.col("_b").isin(sorted({float(b) for b in wanted.values()}))).groupBy("_b", "_v").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    w = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_value.withColumn("_upto", F.sum("_c").over(w))
+    hits = running.join(F.broadcast(targets), "_b").where(
+        (F.col("_upto") > F.col("_offset")) & (F.col("_upto") - F.col("_c") <= F.col("_offset"))
+    )
+    found = {(r["_b"], r["_offset"]): r["_v"] for r in hits.select("_b", "_offset", "_v").collect()}
+    at = {r: found[(float(b), r - before[b])] for r, b in wanted.items()}
+    out = []
+    for p in probs:
+        pos = (n - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
+    return n, out
+
+
+def _global_stats(df: DataFrame, value: str, zscore: bool, quartiles: bool) -> dict:
+    """Median, MAD and quartiles of one whole series by exact distributed selection."""
+    probs = [0.5] + ([0.25, 0.75] if quartiles else [])
+    n, q = exact_quantiles(df, value, probs)
+    stats = {"_median": q[0]}
+    if quartiles:
+        stats["q1"], stats["q3"] = q[1], q[2]
+    if zscore:
+        if n == 0:
+            stats["_mad"] = None
+        else:
+            dev = df.select(F.abs(F.col(value).cast("double") - F.lit(q[0])).alias("_dev"))
+            stats["_mad"] = exact_quantiles(dev, "_dev", [0.5])[1][0]
+    return stats
+
+
+def _with_literals(df: DataFrame, stats: dict) -> DataFrame:
+    return df.select("*", *[F.lit(v).cast("double").alias(k) for k, v in stats.items()])
+
+
 def _group(df: DataFrame, by: Keys) -> tuple[DataFrame, list[str]]:
     """``df`` with a group key: the ``by`` columns, or one constant key for a single series."""
     if by:
@@ -70,6 +156,9 @@ def _zscore(value: str) -> Column:
 
 def modified_zscore(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
     """Add ``zscore = 0.6745 (x - median) / MAD``; 0 everywhere when MAD is 0."""
+    if not by:
+        out = _with_literals(series, _global_stats(series, value, zscore=True, quartiles=False))
+        return out.withColumn("zscore", _zscore(value)).drop("_median", "_mad")
     df, keys = _group(series, by)
     out = _attach(df, _medians(df, value, keys), keys).withColumn("zscore", _zscore(value))
     return out.drop("_median", "_mad", _ALL)
@@ -89,6 +178,10 @@ def _outside_fences(value: str) -> Column:
 
 def iqr_outliers(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
     """Add ``q1, q3`` and ``is_outlier``: strictly outside ``[q1 - 1.5 iqr, q3 + 1.5 iqr]``."""
+    if not by:
+        stats = _global_stats(series, value, zscore=False, quartiles=True)
+        out = _with_literals(series, {"q1": stats["q1"], "q3": stats["q3"]})
+        return out.withColumn("is_outlier", _outside_fences(value))
     df, keys = _group(series, by)
     out = _attach(df, _quartiles(df, value, keys), keys).withColumn("is_outlier", _outside_fences(value))
     return out.drop(_ALL)
@@ -96,9 +189,12 @@ def iqr_outliers(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
 
 def flag_anomalies(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
     """Add ``zscore`` and ``is_anomaly``: |z| > 3.5 or outside the IQR fences, both tails."""
-    df, keys = _group(series, by)
-    stats = _medians(df, value, keys).join(_quartiles(df, value, keys), keys)
-    out = _attach(df, stats, keys)
+    if by:
+        df, keys = _group(series, by)
+        stats = _medians(df, value, keys).join(_quartiles(df, value, keys), keys)
+        out = _attach(df, stats, keys)
+    else:
+        out = _with_literals(series, _global_stats(series, value, zscore=True, quartiles=True))
     z = _zscore(value)
     flagged = (F.abs(z) > F.lit(ZSCORE_THRESHOLD)) | _outside_fences(value)
     return out.withColumn("zscore", z).withColumn("is_anomaly", flagged).drop(
