@@ -107,14 +107,16 @@ class Warehouse:
         path = self._path(version, table)
         schema = schemas.STORED[table]
         out = df.select(*schema.fieldNames())
-        writer = None
+        # ``rebalance`` groups rows of a partition value into few files while
+        # adaptive execution splits a very large date (or bucket) over several
+        # writer tasks, so one busy day does not end up in a single task.
         if table in DATE_PARTITIONED:
-            writer = out.repartition("date").write.partitionBy("date")
+            writer = out.hint("rebalance", "date").write.partitionBy("date")
         elif table in BUCKETED:
             out = out.withColumn("bucket", session_bucket("session_id", self.session_buckets))
-            writer = out.repartition("bucket").write.partitionBy("bucket")
+            writer = out.hint("rebalance", "bucket").write.partitionBy("bucket")
         else:
-            writer = out.write
+            writer = out.hint("rebalance").write
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode(mode).parquet(path)
