@@ -93,12 +93,9 @@ def _load(warehouse: Warehouse, version: str, validated: DataFrame) -> None:
     all_meta = _bucket_rows(warehouse, "session_meta", version, buckets)
     prompts = warehouse.read("user_prompts", version)
     prompts = prompts.join(all_meta.select("session_id").distinct(), "session_id", "left_semi")
-    rebuilt = dimensions.sessions(all_meta, prompts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rebuilt.count()  # materialize before replacing the buckets it was read beside
-        warehouse.replace_partitions("sessions", rebuilt, version)
-    finally:
-        rebuilt.unpersist()
+    # Rebuilt from the staging rows and prompts only, so the sessions table
+    # being replaced is not read by this job.
+    warehouse.replace_partitions("sessions", dimensions.sessions(all_meta, prompts), version)
 
     # 4. Rollup dates: the increment's requests and all requests of touched sessions.
     stored_requests = warehouse.read("api_requests", version)
