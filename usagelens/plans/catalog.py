@@ -32,9 +32,11 @@ from usagelens.plans.ingestion import (
     ingest,
     ingestion_report as report_ingestion,
     rejection_sample as sample_rejections,
+    run_outputs,
     validate_lines,
 )
 from usagelens.sources import directory, filters, logs
+from usagelens.operators.star import Star
 from usagelens.sources.warehouse import Warehouse, new_run_folder
 
 APPEND_CUT = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -42,6 +44,7 @@ APPEND_CUT = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 _LOCK = threading.RLock()
 _INGESTIONS: dict[tuple, Ingestion] = {}
 _ATTRIBUTED: dict[tuple, DataFrame] = {}
+_STORED: dict[tuple, Star] = {}
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -71,8 +74,23 @@ def ingestion(spark: SparkSession, data_dir: str) -> Ingestion:
         return found
 
 
-def _star(spark, data_dir):
-    return ingestion(spark, data_dir).star
+def _star(spark, data_dir) -> Star:
+    return stored_star(spark, data_dir)
+
+
+def stored_star(spark: SparkSession, data_dir: str) -> Star:
+    """The folder's star schema as stored: ingested, published once per session to a
+    warehouse under the checkpoint folder, read back with explicit schemas and cached."""
+    key = _key(spark, data_dir)
+    with _LOCK:
+        found = _STORED.get(key)
+        if found is None:
+            ing = ingestion(spark, data_dir)
+            warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+            version = warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
+            found = warehouse.star(version).persist()
+            _STORED[key] = found
+        return found
 
 
 def _key(spark, data_dir):
@@ -257,18 +275,21 @@ def _row_counts(warehouse: Warehouse, with_dates: bool) -> DataFrame:
 
 
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the folder into a fresh warehouse; one row count per stored table."""
+    """Ingest the folder into a fresh warehouse (tables, rejected events, run report);
+    one row count per stored table."""
     ing = ingestion(spark, data_dir)
     warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    warehouse.publish(ing.star, ing.session_meta)
+    warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
     return _row_counts(warehouse, with_dates=False)
 
 
 def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a full refresh of the seven tables and read them back with explicit schemas."""
+    """Publish a full refresh of the seven tables twice into one warehouse and read the
+    published version back with explicit schemas; the second refresh replaces the first."""
     ing = ingestion(spark, data_dir)
     warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
     warehouse.publish(ing.star, ing.session_meta)
+    warehouse.publish(ing.star, ing.session_meta)
     return _row_counts(warehouse, with_dates=True)
 
 

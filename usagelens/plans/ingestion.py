@@ -150,3 +150,19 @@ def rejection_sample(ingestion: Ingestion, limit: int = 100) -> DataFrame:
     # At most ``limit`` rows reach this window.
     seq = F.row_number().over(Window.orderBy("arrived_at", "line_id", "position"))
     return first.select(seq.cast("int").alias("seq"), "rejection_reason")
+
+
+def run_outputs(ingestion: Ingestion) -> dict[str, DataFrame]:
+    """Outputs stored beside the tables by a batch run: rejected events and the run report."""
+    rejected = ingestion.rejected.select("line_id", "position", "arrived_at", "event_id", "body", "rejection_reason")
+    return {"rejected_events": rejected, "ingestion_report": ingestion_report(ingestion)}
+
+
+def run_batch(warehouse, lines: DataFrame, directory_rows: DataFrame, prefix: str = BODY_PREFIX) -> str:
+    """The whole batch job: ingest, then publish a complete new warehouse version."""
+    ing = ingest(lines, directory_rows, prefix)
+    try:
+        return warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
+    finally:
+        ing.star.unpersist()
+        ing.validated.unpersist()

@@ -153,6 +153,25 @@ SESSION_META = _schema(
     ("service_version", StringType()),
 )
 
+# Rejected events with the reason of their first failed check.
+REJECTED_EVENTS = _schema(
+    ("line_id", LongType()),
+    ("position", IntegerType()),
+    ("arrived_at", TimestampType()),
+    ("event_id", StringType()),
+    ("body", StringType()),
+    ("rejection_reason", StringType()),
+)
+
+INGESTION_REPORT = _schema(
+    ("total_events_parsed", LongType()),
+    ("events_loaded", LongType()),
+    ("events_rejected", LongType()),
+    ("employees_loaded", LongType()),
+    ("sessions_created", LongType()),
+    ("daily_summary_rows", LongType()),
+)
+
 STORED = {
     "api_requests": API_REQUESTS,
     "tool_events": TOOL_EVENTS,
@@ -162,4 +181,6 @@ STORED = {
     "sessions": SESSIONS,
     "daily_cost_summary": DAILY_COST_SUMMARY,
     "session_meta": SESSION_META,
+    "rejected_events": REJECTED_EVENTS,
+    "ingestion_report": INGESTION_REPORT,
 }

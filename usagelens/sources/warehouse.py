@@ -6,6 +6,8 @@ Layout under a root directory (on shared storage)::
     <root>/<version>/sessions/bucket=N/...         sessions, hashed by session_id
     <root>/<version>/session_meta/bucket=N/...     staging rows of every valid event
     <root>/<version>/employees/...
+    <root>/<version>/rejected_events/              events that failed validation, with reasons
+    <root>/<version>/ingestion_report/             the run's counts
     <root>/<version>/_published/                   written last
 
 A full refresh writes a new version and marks it published only after all
@@ -121,12 +123,18 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.mode(mode).parquet(path)
 
-    def publish(self, star: Star, session_meta: DataFrame) -> str:
-        """Write a complete new version of every table, then mark it published."""
+    def publish(self, star: Star, session_meta: DataFrame, extra: dict[str, DataFrame] | None = None) -> str:
+        """Write a complete new version of every table, then mark it published.
+
+        ``extra`` adds run outputs stored beside the tables (rejected events,
+        the run report).
+        """
         version = datetime.now(timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         for name in star.names():
             self._write(star.table(name), name, version)
         self._write(session_meta, "session_meta", version)
+        for name, df in (extra or {}).items():
+            self._write(df, name, version)
         marker = self.spark.range(1).select(F.lit(version).alias("version"))
         marker.write.mode("overwrite").parquet(f"{self.root}/{version}/_published")
         return version
