@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ Keys = tuple[str, ...]
 _ALL = "_series_key"
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets: int = 4096) -> tuple[int, list]:
+def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets: int | None = None) -> tuple[int, list]:
     """Exact quantiles of one numeric column, interpolated at 0-based position ``(n - 1) p``.
 
     Returns ``(n, [q for p in probs])`` (``None`` values when ``n`` is 0).
@@ -49,15 +50,27 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets:
     exactly, one window partition per bucket.  Each step is distributed and
     its result bounded by ``buckets``; repeated values are counted once per
     distinct value, so a value held by a third of all rows is one row.
+    By default there is about one bucket per 250,000 values (64 to 4,096),
+    which keeps each exactly ranked bucket small at any scale.
     """
+    v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _select(v, probs, buckets)
+    finally:
+        v.unpersist()
+
+
+def _select(v: DataFrame, probs: list[float], buckets: int | None) -> tuple[int, list]:
     from pyspark.ml.feature import Bucketizer
 
-    v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    fracs = [i / buckets for i in range(1, buckets)]
-    head = v.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", fracs, buckets * 10).alias("s")).first()
-    n = head["n"]
+    n = v.count()
     if n == 0:
         return 0, [None for _ in probs]
+    if buckets is None:
+        buckets = min(4096, max(64, n // 250_000))
+    fracs = [i / buckets for i in range(1, buckets)]
+    head = v.agg(F.percentile_approx("_v", fracs, buckets * 10).alias("s")).first()
     splits = [-math.inf] + sorted(set(head["s"])) + [math.inf]
     binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(v)
     counts = {int(r["_b"]): r["c"] for r in binned.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect()}
@@ -75,7 +88,7 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets:
 
     ranks = sorted({r for p in probs for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
     wanted = {r: bucket_of(r) for r in ranks}
-    spark = values.sparkSession
+    spark = v.sparkSession
     targets = spark.createDataFrame(
         [(float(b), r - before[b]) for r, b in wanted.items()], "_b double, _offset long"
     )
