@@ -21,6 +21,7 @@ read back with its explicit schema, so an empty table keeps its columns.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 class Warehouse:
     """The stored star schema under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, session_buckets: int = DEFAULT_SESSION_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        session_buckets: int = DEFAULT_SESSION_BUCKETS,
+        parallel_writes: int = 4,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.session_buckets = session_buckets
+        self.parallel_writes = parallel_writes
 
     # Paths and versions ------------------------------------------------------
 
@@ -130,11 +138,15 @@ class Warehouse:
         the run report).
         """
         version = datetime.now(timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        for name in star.names():
-            self._write(star.table(name), name, version)
-        self._write(session_meta, "session_meta", version)
-        for name, df in (extra or {}).items():
-            self._write(df, name, version)
+        tables = {n: star.table(n) for n in star.names()}
+        tables["session_meta"] = session_meta
+        tables.update(extra or {})
+        # Independent tables are written as concurrent Spark jobs; the version
+        # is published only after every write has succeeded.
+        with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
+            futures = [pool.submit(self._write, df, name, version) for name, df in tables.items()]
+            for f in futures:
+                f.result()
         marker = self.spark.range(1).select(F.lit(version).alias("version"))
         marker.write.mode("overwrite").parquet(f"{self.root}/{version}/_published")
         return version
