@@ -17,6 +17,8 @@ the anti-join, so a replay also repairs a partially written earlier attempt.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,21 +66,37 @@ def load_increment(warehouse: Warehouse, lines: DataFrame, prefix: str = BODY_PR
         validated.unpersist()
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = ("event_id",)) -> DataFrame:
+    """The rows whose key is not stored yet.
+
+    The stored keys are first narrowed to those the increment has (a semi
+    join whose small side, the increment's keys, can be broadcast, so the
+    stored history is scanned but not shuffled); the anti join then runs
+    against that small set.
+    """
+    keys = list(key)
+    increment_keys = rows.select(*keys).distinct()
+    already = stored.select(*keys).join(increment_keys, keys, "left_semi")
+    return rows.join(already, keys, "left_anti")
+
+
 def _load(warehouse: Warehouse, version: str, validated: DataFrame) -> None:
+    validated.count()  # materialize once; the appends below read it concurrently
+
     # 1. Facts: first arrival within the increment, then only unseen ids.
-    increment_requests = None
+    #    2. Staging rows of every valid event, keyed by (line_id, position).
+    #    The five appends touch different tables, so they run as concurrent jobs.
+    increment_requests = facts.first_arrival(facts.api_request_rows(validated))
+    appends = {}
     for table, builder in facts.FACT_ROW_BUILDERS.items():
-        rows = facts.first_arrival(builder(validated))
-        if table == "api_requests":
-            increment_requests = rows
-        stored_ids = warehouse.read(table, version).select("event_id")
-        new = rows.join(stored_ids, "event_id", "left_anti")
-        warehouse.append(table, new, version)
-
-    # 2. Staging rows of every valid event, keyed by (line_id, position).
+        rows = increment_requests if table == "api_requests" else facts.first_arrival(builder(validated))
+        appends[table] = unseen(rows, warehouse.read(table, version))
     meta = dimensions.session_meta(validated)
-    stored_keys = warehouse.read("session_meta", version).select("line_id", "position")
-    warehouse.append("session_meta", meta.join(stored_keys, ["line_id", "position"], "left_anti"), version)
+    appends["session_meta"] = unseen(meta, warehouse.read("session_meta", version), ("line_id", "position"))
+    with ThreadPoolExecutor(max_workers=warehouse.parallel_writes) as pool:
+        futures = [pool.submit(warehouse.append, table, rows, version) for table, rows in appends.items()]
+        for f in futures:
+            f.result()
 
     # 3. Sessions of every bucket the increment touches, rebuilt from all staging rows.
     touched = meta.select("session_id").distinct()
