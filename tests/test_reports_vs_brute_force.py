@@ -1,6 +1,7 @@
 """Reports on the given tables against the plain-Python versions."""
 
 import datetime as dt
+from decimal import Decimal
 import os
 
 import duckdb
@@ -105,3 +106,41 @@ def test_apply_filters(spark, case):
         if R._keeps(f, r, ("date", "practice", "level", "model"))
     ]
     assert_same(catalog.apply_filters(spark, folder), want, ["filter_id", "event_id"])
+
+
+def test_filtered_daily_metrics(spark, case):
+    folder, tables, _, filters = case
+    req = B.attributed(tables["api_requests"], tables)
+    err = B.attributed(tables["api_errors"], tables)
+    want = []
+    for f in filters:
+        rows = [r for r in req if R._keeps(f, r, ("date", "practice", "level", "model"))]
+        errs = [e for e in err if R._keeps(f, e, ("date", "practice", "level"))]
+        by_date = {}
+        for r in rows:
+            by_date.setdefault(r["date"], []).append(r)
+        for d, rs in by_date.items():
+            want.append(dict(
+                filter_id=f["filter_id"], date=d,
+                total_cost=float(sum((r["cost_usd"] for r in rs), Decimal(0))), total_requests=len(rs),
+                total_input_tokens=sum(r["input_tokens"] for r in rs),
+                total_output_tokens=sum(r["output_tokens"] for r in rs),
+                active_users=len({r["user_email"] for r in rs}), sessions=len({r["session_id"] for r in rs}),
+                total_errors=sum(1 for e in errs if e["date"] == d),
+            ))
+    assert_same(catalog.filtered_daily_metrics(spark, folder), want, ["filter_id", "date"])
+
+
+def test_partitioning_does_not_change_results(spark, data_root):
+    from usagelens.plans.ingestion import ingest
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = catalog.log_lines(spark, folder)
+    directory = catalog.directory_rows(spark, folder)
+    one = ingest(lines.coalesce(1), directory, persist=False).star
+    many = ingest(lines.repartition(7, "line_no"), directory.repartition(3), persist=False).star
+    for name in one.names():
+        cols = one.table(name).columns
+        a = sorted(tuple(r) for r in one.table(name).select(*cols).collect())
+        b = sorted(tuple(r) for r in many.table(name).select(*cols).collect())
+        assert a == b, name
