@@ -207,3 +207,11 @@ def test_ingestion_report_counts(spark):
     r = ingestion_report(ing).first()
     assert (r.total_events_parsed, r.events_loaded, r.events_rejected, r.employees_loaded) == (3, 2, 1, 1)
     assert ing.star.api_requests.count() == 1 and r.sessions_created == 1 and r.daily_summary_rows == 1
+
+
+def test_prompt_text_is_dropped_before_persisting(spark):
+    # The prompt below is made up for the test.
+    line = batch(("p", message("user_prompt", prompt_length="11", prompt="made-up prompt")))
+    v = validate_lines(lines_df(spark, [line])).first()
+    assert "prompt" not in v.attributes and v.attributes["prompt_length"] == "11"
+    assert all("made-up prompt" not in str(x) for x in v)

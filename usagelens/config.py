@@ -32,6 +32,36 @@ NUMERIC_ATTRIBUTES = (
     "cost_usd",
 )
 
+# Attribute and resource keys the stored tables are built from.  Validated
+# events keep only these, so free text such as the prompt is dropped before
+# anything is persisted.
+USED_ATTRIBUTES = (
+    "user.email",
+    "session.id",
+    "event.timestamp",
+    "terminal.type",
+    "organization.id",
+    "model",
+    "cost_usd",
+    "duration_ms",
+    "input_tokens",
+    "output_tokens",
+    "cache_read_tokens",
+    "cache_creation_tokens",
+    "tool_name",
+    "decision",
+    "source",
+    "success",
+    "tool_result_size_bytes",
+    "decision_type",
+    "decision_source",
+    "prompt_length",
+    "error",
+    "status_code",
+    "attempt",
+)
+USED_RESOURCE = ("os.type", "host.arch", "os.version", "service.version")
+
 # Anomaly detection: modified z-score cut-off, the 0.6745 consistency
 # constant of the modified z-score, and the IQR fence multiplier.
 ZSCORE_THRESHOLD = 3.5

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.config import BODY_PREFIX
+from usagelens.config import BODY_PREFIX, USED_ATTRIBUTES, USED_RESOURCE
 from usagelens.operators import dimensions, facts
 from usagelens.operators.reports import request_partials
 from usagelens.operators.star import Star, attributed, daily_cost_summary
@@ -57,10 +57,23 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def _only(map_col: str, keys: tuple[str, ...]):
+    wanted = F.array(*[F.lit(k) for k in keys])
+    return F.map_filter(map_col, lambda k, _v: F.array_contains(wanted, k)).alias(map_col)
+
+
 def validate_lines(lines: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:
-    """Decode and validate every event of the given log lines (one narrow stage)."""
+    """Decode and validate every event of the given log lines (one narrow stage).
+
+    The attribute and resource maps keep only the keys the stored tables are
+    built from, so prompt text and other free text never reach storage.
+    """
     decoded = decode_event_messages(explode_log_events(parse_log_batches(spread(lines))))
-    return validate_events(decoded, prefix)
+    validated = validate_events(decoded, prefix)
+    others = [c for c in validated.columns if c not in ("attributes", "resource", "scope_version")]
+    return validated.select(
+        *others, _only("attributes", USED_ATTRIBUTES), _only("resource", USED_RESOURCE)
+    )
 
 
 def build_star(validated: DataFrame, meta: DataFrame, employees: DataFrame) -> Star:
