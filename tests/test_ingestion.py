@@ -4,9 +4,6 @@ Every log line, email and id below is made up for the tests.
 """
 
 import datetime as dt
-import json
-
-from pyspark.sql import functions as F
 
 from builders import batch, directory_df, lines_df, message
 from usagelens.operators import dimensions, facts, validate

@@ -1,7 +1,5 @@
 """More queries on the given tables against plain-Python versions."""
 
-import datetime as dt
-import json
 import os
 from collections import Counter, defaultdict
 from decimal import Decimal

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DAY_NAMES
 from usagelens.functions.coercion import pround, ratio
-from usagelens.operators.star import Star, attributed, enrich_facts, with_filters
+from usagelens.operators.star import Star, attributed, with_filters
 
 Keys = tuple[str, ...]
 

@@ -20,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens import schemas
 from usagelens.config import STAR_TABLES
 from usagelens.operators import dimensions, facts, reports, statistics, validate
 from usagelens.operators.star import apply_filters as match_filters
@@ -33,7 +32,6 @@ from usagelens.plans.ingestion import (
     ingestion_report as report_ingestion,
     rejection_sample as sample_rejections,
     run_outputs,
-    validate_lines,
 )
 from usagelens.sources import directory, filters, logs
 from usagelens.operators.star import Star
