@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DAY_NAMES
 from usagelens.functions.coercion import pround, ratio
-from usagelens.operators.star import Star, attributed, with_filters
+from usagelens.operators.star import Star, attributed, prefixed_filters, with_filters
 
 Keys = tuple[str, ...]
 
@@ -277,7 +277,8 @@ def kpi_summary(star: Star, filters: DataFrame) -> DataFrame:
         "date", "practice", "level", "model", "session_id", "user_email",
         F.col("cost_usd").alias("_cost"), F.col("n").alias("_n"), F.col("duration_ms").alias("_duration"),
     )
-    r = filtered(pre, filters, ("date", "practice", "level", "model")).groupBy("filter_id").agg(
+    checked = prefixed_filters(filters)
+    r = filtered(pre, checked, ("date", "practice", "level", "model")).groupBy("filter_id").agg(
         F.sum("_cost").alias("_cost"),
         F.sum("_n").alias("_n"),
         F.sum("_duration").alias("_duration"),
@@ -285,21 +286,19 @@ def kpi_summary(star: Star, filters: DataFrame) -> DataFrame:
         F.countDistinct("user_email").alias("active_users"),
     )
     errors_by_date = star.api_errors.groupBy("date").agg(_rows().alias("_errors"))
-    e = filtered(errors_by_date, filters, ("date",)).groupBy("filter_id").agg(F.sum("_errors").alias("_errors"))
+    e = filtered(errors_by_date, checked, ("date",)).groupBy("filter_id").agg(F.sum("_errors").alias("_errors"))
 
     owners = star.owners().select("session_id", "practice", "start_time", "duration_seconds")
-    s = with_filters(owners, filters, ("practice",))
-    f_bounds = filters.select(
-        "filter_id", F.col("date_from").alias("_from"), F.col("date_to").alias("_to")
-    )
-    s = s.join(F.broadcast(f_bounds), "filter_id")
+    s = with_filters(owners, checked, ("practice",))
+    f_bounds = checked.select("filter_id", F.col("f_date_from").alias("_from"), F.col("f_date_to").alias("_to"))
+    s = s.join(f_bounds, "filter_id")
     day_start = F.timestamp_seconds(F.unix_date(F.col("_from")).cast("bigint") * 86400)
     end_of_day = F.timestamp_seconds(F.unix_date(F.col("_to")).cast("bigint") * 86400 + 86399)
     from_ok = F.col("_from").isNull() | (F.col("start_time") >= day_start)
     to_ok = F.col("_to").isNull() | (F.col("start_time") < end_of_day)
     s = s.where(from_ok & to_ok).groupBy("filter_id").agg(F.avg("duration_seconds").alias("_session_avg"))
 
-    base = filters.select("filter_id")
+    base = checked.select("filter_id")
     out = base.join(r, "filter_id", "left").join(e, "filter_id", "left").join(s, "filter_id", "left")
     requests = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     errors = F.coalesce(F.col("_errors"), F.lit(0)).cast("bigint")
@@ -320,8 +319,9 @@ def kpi_summary(star: Star, filters: DataFrame) -> DataFrame:
 
 def filtered_daily_metrics(star: Star, filters: DataFrame) -> DataFrame:
     """:func:`daily_metrics` per saved filter set; errors ignore the model filter."""
-    req = filtered(attributed_requests(star), filters, ("date", "practice", "level", "model"))
-    err = filtered(attributed_errors(star), filters, ("date", "practice", "level"))
+    checked = prefixed_filters(filters)
+    req = filtered(attributed_requests(star), checked, ("date", "practice", "level", "model"))
+    err = filtered(attributed_errors(star), checked, ("date", "practice", "level"))
     return daily_metrics(req, err, by=("filter_id",))
 
 

@@ -130,7 +130,11 @@ def prefixed_filters(filters: DataFrame) -> DataFrame:
     Filter sets are configuration (a handful of saved views), so they are
     broadcast and evaluated inside each task rather than shuffled; a table
     beyond ``MAX_FILTER_SETS`` rows is refused instead of broadcast blindly.
+    An already prefixed table is returned as it is, so callers that match
+    many reports check the size once.
     """
+    if "f_date_from" in filters.columns:
+        return filters
     n = filters.limit(MAX_FILTER_SETS + 1).count()
     if n > MAX_FILTER_SETS:
         raise ValueError(f"more than {MAX_FILTER_SETS} saved filter sets; refusing to broadcast them")
@@ -146,7 +150,10 @@ def prefixed_filters(filters: DataFrame) -> DataFrame:
 
 
 def with_filters(rows: DataFrame, filters: DataFrame, honor: tuple[str, ...], date_col: str = "date") -> DataFrame:
-    """Each row once per filter set that keeps it, with that set's ``filter_id``."""
+    """Each row once per filter set that keeps it, with that set's ``filter_id``.
+
+    ``filters`` is the saved filter table or its :func:`prefixed_filters` form.
+    """
     f = prefixed_filters(filters)
     kept = rows.join(f, filter_condition(honor, date_col), "inner")
     return kept.drop("f_date_from", "f_date_to", "f_practices", "f_levels", "f_models")

@@ -87,6 +87,8 @@ def stored_star(spark: SparkSession, data_dir: str) -> Star:
             warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
             version = warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
             found = warehouse.star(version).persist()
+            # The stored copy serves from now on; the computed tables need not stay cached.
+            ing.star.unpersist()
             _STORED[key] = found
         return found
 

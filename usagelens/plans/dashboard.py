@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.operators import reports as R
-from usagelens.operators.star import Star
+from usagelens.operators.star import Star, prefixed_filters
 
 ALL = ("date", "practice", "level", "model")
 BY = ("filter_id",)
@@ -63,6 +63,7 @@ def _melt(report: str, df: DataFrame, keys: list[str]) -> DataFrame:
 
 def dashboard_snapshot(star: Star, filters: DataFrame) -> DataFrame:
     """All reports for all filter sets as ``filter_id, report, item, metric, value``."""
+    filters = prefixed_filters(filters)
     requests = R.attributed_requests(star)
     errors = R.attributed_errors(star)
     tools = R.attributed_tools(star)
