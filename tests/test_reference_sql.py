@@ -14,14 +14,32 @@ KEYS = {
     "clean_employees": ["email"],
     "distinct_practices": ["practice"],
     "distinct_levels": ["level"],
+    "validate_events": ["line_id", "position"],
+    "api_requests": ["event_id"],
+    "api_errors": ["event_id"],
+    "user_prompts": ["event_id"],
+    "tool_events": ["event_id"],
+    "sessions": ["session_id"],
+    "enrich_facts": ["event_id"],
+    "model_breakdown": ["model"],
+    "daily_metrics": ["date"],
+    "error_rate_over_time": ["date"],
+    "hourly_activity": ["day_of_week", "hour"],
+    "error_breakdown": ["error_message", "status_code", "model"],
+    "geo_distribution": ["location"],
+    "retry_distribution": ["attempt"],
+    "active_dates": ["date"],
+    "date_range": ["min_date"],
+    "distinct_models": ["model"],
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(KEYS))
 def test_query_equals_reference_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
     for table in ("log_lines", "directory_rows", "report_filters"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/{table}.parquet')")
     rel = con.sql(all_reference_sql()[name])

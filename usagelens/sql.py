@@ -1,31 +1,56 @@
 """Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
 Each ``.sql`` file sits beside the code of the query it checks and reads the
-input tables as views named ``directory_rows`` (and so on).  A file may
-refer to another query as ``{name}``; :func:`reference_sql` fills it in.
+input tables as views named ``log_lines``, ``directory_rows`` and
+``report_filters``.  A file may refer to another query as ``{name}``;
+:func:`reference_sql` fills it in.  ``validated_events`` is the shared
+building block: the two JSON levels decoded with DuckDB's JSON functions and
+every event validated, independently of the Spark code.  The tests compare
+each Spark job with its SQL.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-FILES = {
-    "read_employees": _HERE / "sources" / "read_employees.sql",
-    "clean_employees": _HERE / "operators" / "clean_employees.sql",
-    "distinct_practices": _HERE / "operators" / "distinct_practices.sql",
-    "distinct_levels": _HERE / "operators" / "distinct_levels.sql",
-}
+_OPERATORS = (
+    "clean_employees",
+    "distinct_practices",
+    "distinct_levels",
+    "validated_events",
+    "validate_events",
+    "api_requests",
+    "api_errors",
+    "user_prompts",
+    "tool_events",
+    "sessions",
+    "enrich_facts",
+    "model_breakdown",
+    "daily_metrics",
+    "error_rate_over_time",
+    "hourly_activity",
+    "error_breakdown",
+    "geo_distribution",
+    "retry_distribution",
+    "active_dates",
+    "date_range",
+    "distinct_models",
+)
+FILES = {"read_employees": _HERE / "sources" / "read_employees.sql"}
+FILES.update({name: _HERE / "operators" / f"{name}.sql" for name in _OPERATORS})
+_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
 def reference_sql(name: str) -> str:
+    """The SQL of ``name`` with every ``{other}`` placeholder replaced by that query."""
     text = FILES[name].read_text()
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines)
-    if "{clean_employees}" in body:
-        body = body.replace("{clean_employees}", reference_sql("clean_employees"))
-    return body
+    return _PLACEHOLDER.sub(lambda m: reference_sql(m.group(1)), body)
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in FILES}
+    """Every query's reference SQL except the shared building block of validated events."""
+    return {name: reference_sql(name) for name in FILES if name != "validated_events"}
