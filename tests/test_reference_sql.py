@@ -31,6 +31,25 @@ KEYS = {
     "active_dates": ["date"],
     "date_range": ["min_date"],
     "distinct_models": ["model"],
+    "token_efficiency": ["model"],
+    "daily_cache_rate": ["date"],
+    "practice_comparison": ["practice"],
+    "level_analysis": ["level", "level_numeric"],
+    "user_leaderboard": ["email"],
+    "session_cost_stats": ["session_id"],
+    "tool_usage": ["tool_name"],
+    "tool_mix_by_practice": ["practice", "tool_name"],
+    "errors_by_type": ["error_message"],
+    "errors_by_status": ["status_code"],
+    "error_rate_by_model": ["model"],
+    "daily_cost_summary": ["date", "model", "practice"],
+    "daily_cost_by_model": ["date", "model"],
+    "orphan_sessions": ["session_id"],
+    "session_meta": ["line_id", "position"],
+    "route_events": ["line_id", "position"],
+    "dedup_events": ["target_table", "event_id"],
+    "apply_filters": ["filter_id", "event_id"],
+    "events_per_type": ["body"],
 }
 
 

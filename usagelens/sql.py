@@ -37,6 +37,25 @@ _OPERATORS = (
     "active_dates",
     "date_range",
     "distinct_models",
+    "token_efficiency",
+    "daily_cache_rate",
+    "practice_comparison",
+    "level_analysis",
+    "user_leaderboard",
+    "session_cost_stats",
+    "tool_usage",
+    "tool_mix_by_practice",
+    "errors_by_type",
+    "errors_by_status",
+    "error_rate_by_model",
+    "daily_cost_summary",
+    "daily_cost_by_model",
+    "orphan_sessions",
+    "session_meta",
+    "route_events",
+    "dedup_events",
+    "apply_filters",
+    "events_per_type",
 )
 FILES = {"read_employees": _HERE / "sources" / "read_employees.sql"}
 FILES.update({name: _HERE / "operators" / f"{name}.sql" for name in _OPERATORS})
