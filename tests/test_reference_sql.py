@@ -50,6 +50,23 @@ KEYS = {
     "dedup_events": ["target_table", "event_id"],
     "apply_filters": ["filter_id", "event_id"],
     "events_per_type": ["body"],
+    "tool_decisions": ["line_id", "position"],
+    "tool_results": ["line_id", "position"],
+    "top_users_by_cost": ["rank"],
+    "leaderboard_table": ["rank"],
+    "top_tools": ["rank"],
+    "tools_by_accept_rate": ["seq"],
+    "tools_by_success_rate": ["seq"],
+    "tools_by_duration": ["seq"],
+    "practice_details": ["practice"],
+    "tool_details": ["tool_name"],
+    "team_kpis": ["practice_count"],
+    "model_kpis": ["model_count"],
+    "tool_kpis": ["total_decisions"],
+    "rejection_sample": ["seq"],
+    "ingestion_report": ["total_events_parsed"],
+    "filtered_daily_metrics": ["filter_id", "date"],
+    "kpi_summary": ["filter_id"],
 }
 
 

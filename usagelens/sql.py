@@ -56,6 +56,24 @@ _OPERATORS = (
     "dedup_events",
     "apply_filters",
     "events_per_type",
+    "white_space",
+    "tool_decisions",
+    "tool_results",
+    "top_users_by_cost",
+    "leaderboard_table",
+    "top_tools",
+    "tools_by_accept_rate",
+    "tools_by_success_rate",
+    "tools_by_duration",
+    "practice_details",
+    "tool_details",
+    "team_kpis",
+    "model_kpis",
+    "tool_kpis",
+    "rejection_sample",
+    "ingestion_report",
+    "filtered_daily_metrics",
+    "kpi_summary",
 )
 FILES = {"read_employees": _HERE / "sources" / "read_employees.sql"}
 FILES.update({name: _HERE / "operators" / f"{name}.sql" for name in _OPERATORS})
@@ -72,4 +90,4 @@ def reference_sql(name: str) -> str:
 
 def all_reference_sql() -> dict[str, str]:
     """Every query's reference SQL except the shared building block of validated events."""
-    return {name: reference_sql(name) for name in FILES if name != "validated_events"}
+    return {name: reference_sql(name) for name in FILES if name not in ("validated_events", "white_space")}
