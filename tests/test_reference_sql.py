@@ -67,6 +67,15 @@ KEYS = {
     "ingestion_report": ["total_events_parsed"],
     "filtered_daily_metrics": ["filter_id", "date"],
     "kpi_summary": ["filter_id"],
+    "read_log_batches": ["line_id"],
+    "derive_event_time": ["line_id", "position"],
+    "coerce_attributes": ["line_id", "position", "attribute"],
+    "activity_matrix": ["day_of_week"],
+    "share_of_total": ["breakdown", "label"],
+    "tool_mix_top_tools": ["practice", "tool_name"],
+    "tool_mix_matrix": ["practice", "tool_name"],
+    "run_ingestion": ["table_name"],
+    "write_warehouse": ["table_name"],
 }
 
 

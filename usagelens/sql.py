@@ -74,9 +74,18 @@ _OPERATORS = (
     "ingestion_report",
     "filtered_daily_metrics",
     "kpi_summary",
+    "derive_event_time",
+    "coerce_attributes",
+    "activity_matrix",
+    "share_of_total",
+    "tool_mix_top_tools",
+    "tool_mix_matrix",
 )
-FILES = {"read_employees": _HERE / "sources" / "read_employees.sql"}
+_SOURCES = ("read_employees", "read_log_batches")
+_PLANS = ("run_ingestion", "write_warehouse", "stored_facts")
+FILES = {name: _HERE / "sources" / f"{name}.sql" for name in _SOURCES}
 FILES.update({name: _HERE / "operators" / f"{name}.sql" for name in _OPERATORS})
+FILES.update({name: _HERE / "plans" / f"{name}.sql" for name in _PLANS})
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
