@@ -5,9 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import main_text, packing, personal_data, quality_rules, token_files
+from usagelens.llm import (
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    token_files,
+    url_filter,
+    vector_search,
+)
 from usagelens.llm.tokens import tokenizer_spec
 
+#: Verdicts for hosts and paths that hold whatever the blocklist says.
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+#: Hosts whose names say that they serve adverts, track visitors, or offer gambling, pills or adult content.
+UNWANTED_HOSTS = (
+    r"(^|[.-])(ads?|adserver|banners?|clicks?|popads?|track(er|ing)?|bets?|betting|casinos?|gambling|poker|adult|porn|xxx|pills|spam)([.-]|$)"
+)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -50,3 +72,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed: by rule, else by the blocklist of unwanted hosts."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES, F.col("host").rlike(UNWANTED_HOSTS))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, and whether it is the one to keep."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
