@@ -203,3 +203,9 @@ def judge_documents(docs: DataFrame, least_words: int = 50, most_repeats: int =
     return judged.select(*columns).unionByName(
         statistics.where("base_failed").select("*", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     )
+
+
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep; rows with the same doc_id share the worst verdict."""
+    rejected = judge_documents(docs).where("not kept").select("doc_id")
+    return docs.join(written(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)

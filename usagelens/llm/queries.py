@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from usagelens.llm import (
     main_text,
+    mixing,
     near_duplicates,
     packing,
     personal_data,
+    quality_ranking,
     quality_rules,
     token_files,
     url_filter,
@@ -30,6 +32,15 @@ UNWANTED_HOSTS = (
     r"(^|[.-])(ads?|adserver|banners?|clicks?|popads?|track(er|ing)?|bets?|betting|casinos?|gambling|poker|adult|porn|xxx|pills|spam)([.-]|$)"
 )
 
+#: The tree that sources are mixed by. Sources with a number of two digits are partners'.
+MIX_LEVELS = {
+    "domain": "if(source rlike '[0-9]{2}$', 'partners', 'crawl')",
+    "lang": "lang",
+    "source": "source",
+}
+#: Weights of the tree's nodes among their siblings; the others weigh 1.
+MIX_WEIGHTS = {"domain": {"crawl": 2.0}, "lang": {"en": 4.0, "de": 2.0, "fr": 2.0}}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -89,3 +100,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and whether it is the one to keep."""
     classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out)
+    scores = quality_ranking.score_documents(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a training mix with four fifths of the corpus's tokens, once for each epoch that takes them."""
+    return mixing.mix(_table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS, from_counts=True)
