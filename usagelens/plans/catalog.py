@@ -35,6 +35,7 @@ from usagelens.plans.ingestion import (
 )
 from usagelens.sources import directory, filters, logs
 from usagelens.operators.star import Star
+from usagelens.session import utc
 from usagelens.sources.warehouse import Warehouse, new_run_folder
 
 APPEND_CUT = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -50,15 +51,15 @@ def _table(data_dir: str, name: str) -> str:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.read_log_lines(spark, _table(data_dir, "log_lines"))
+    return logs.read_log_lines(utc(spark), _table(data_dir, "log_lines"))
 
 
 def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return directory.read_directory_rows(spark, _table(data_dir, "directory_rows"))
+    return directory.read_directory_rows(utc(spark), _table(data_dir, "directory_rows"))
 
 
 def report_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.read_report_filters(spark, _table(data_dir, "report_filters"))
+    return filters.read_report_filters(utc(spark), _table(data_dir, "report_filters"))
 
 
 def ingestion(spark: SparkSession, data_dir: str) -> Ingestion:
@@ -79,7 +80,7 @@ def _star(spark, data_dir) -> Star:
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The folder's star schema as stored: ingested, published once per session to a
     warehouse under the checkpoint folder, read back with explicit schemas and cached."""
-    key = _key(spark, data_dir)
+    key = _key(utc(spark), data_dir)
     with _LOCK:
         found = _STORED.get(key)
         if found is None:
