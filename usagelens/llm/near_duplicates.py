@@ -10,7 +10,7 @@ sets.
 
 Texts with equal sets count as one class from the start.  Within a band's
 bucket, members are compared with the one that meets most others, not with each
-other.  Only those that stay unlinked to it are then compared with the rest, in
+other.  Only those that this leaves apart are then compared with the rest, in
 blocks.
 """
 
@@ -36,8 +36,9 @@ RATIO = 1.001
 #: Similarity in per cent from which documents are linked, and the least estimate that is worth verifying.
 LINKED_PERCENT = 75
 ESTIMATE = 0.6
-#: Members of a bucket that are compared with each other at once.
+#: Texts that are compared with as many others at once, and the shingles that are counted together.
 BLOCK = 256
+COLUMNS = 8192
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 32, (REGISTERS, 2), np.uint32) | np.uint32(1)
 
@@ -129,10 +130,15 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.mapInPandas(estimate, "a bigint, b bigint")
 
 
+def _texts_of(doc_ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that ``doc_ids`` names."""
+    needed = written(doc_ids.distinct(), "needed")
+    return written(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "texts")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that reach the threshold on the full sets of their texts."""
-    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
-    texts = written(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "texts")
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -147,55 +153,70 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInPandas(compare, "a bigint, b bigint")
 
 
-def _across(members: DataFrame, components: DataFrame, classes: DataFrame, most: int) -> DataFrame:
-    """Likely pairs within a bucket between classes in different components.
-
-    Members outside their leader's component are compared with all others of
-    the bucket, block by block.  Of each one's likely partners in a component
-    and block, the ``most`` likeliest are returned, with ``more`` if some were left out.
+def _common_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each set of ``a`` shares with each of ``b``."""
+    sets = a + b
+    found, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    repeated = times > 1  # a shingle of one set only is shared with none
+    place = np.cumsum(repeated) - 1
+    kept = repeated[column]
+    row, column = row[kept], place[column[kept]]
+    common = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, int(repeated.sum()), COLUMNS):
+        part = (column >= start) & (column < start + COLUMNS)
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += holds[:len(a)] @ holds[len(a):].T
+    return common.astype(np.int64)
+
+
+def _links_across(group: pd.DataFrame) -> pd.DataFrame | None:
+    """A link from each asking text to each other component of the block that holds a near-duplicate of it."""
+    asks = group["asks"].to_numpy()
+    sets = list(shingle_sets(group["text"]))
+    one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+    common = _common_shingles([sets[k] for k in one], [sets[k] for k in other])
+    sizes = np.array([len(s) for s in sets])
+    ids, components = group["doc_id"].to_numpy(), group["component"].to_numpy()
+    linked = 100 * common >= LINKED_PERCENT * (sizes[one][:, None] + sizes[other] - common)
+    linked &= components[one][:, None] != components[other]
+    a, b = np.nonzero(linked)
+    if not len(a):
+        return None
+    found = pd.DataFrame({"a": ids[one[a]], "b": ids[other[b]], "component": components[other[b]]})
+    return found.drop_duplicates(["a", "component"])[["a", "b"]]
+
+
+def _links_beyond_leaders(members: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between members of a bucket that their leader doesn't join.
+
+    Members outside their leader's component are compared on their full sets
+    with all others that meet this component in a bucket, block by block.
     """
     labels = components.toDF("doc_id", "component")
-    placed = members.where("size > 2").join(labels, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    leading = labels.toDF("leader", "main")
-    placed = placed.join(leading, "leader", "left").withColumn("open", F.col("component") != F.coalesce("main", "leader"))
-    mixed = placed.groupBy("band").agg(F.count_if("open").alias("n_open")).where("n_open > 0")
-    placed = placed.join(mixed, "band").join(classes.select("doc_id", "n_shingles", "registers"), "doc_id")
-    columns = ["band", "open_block", "block", "asks", "doc_id", "component", "n_shingles", "registers"]
-    open_blocks, blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("n_open", "size"))
+    met = members.where("size > 2").select("leader", "doc_id").distinct()
+    met = met.join(labels, "doc_id", "left").join(labels.toDF("leader", "hub"), "leader", "left")
+    met = met.select(F.coalesce("hub", "leader").alias("hub"), "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    met = written(met.distinct().withColumn("open", F.col("component") != F.col("hub")), "met")
+    sizes = met.groupBy("hub").agg(F.count_if("open").alias("n_open"), F.count("*").alias("n")).where("n_open > 0 and n > 2")
+    placed = written(met.join(sizes, "hub"), "beyond-leaders")
+    texts = _texts_of(placed.select("doc_id"), docs)
+    columns = ["hub", "open_block", "block", "asks", "doc_id", "component"]
+    open_blocks, blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("n_open", "n"))
     own = F.xxhash64("doc_id")
     asking = placed.where("open").select(
-        "*", F.pmod(own, open_blocks).cast("int").alias("open_block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.lit(True).alias("asks"),
+        "*", F.pmod(own, open_blocks).cast("int").alias("open_block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("asks"),
     )
     asked = placed.select(
         "*", F.pmod(own, blocks).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), open_blocks - 1)).alias("open_block"), F.lit(False).alias("asks"),
     )
-    rows = asking.select(*columns).unionByName(asked.select(*columns))
-    key = ["band", "open_block", "block"]
-
-    def likely(group: pd.DataFrame) -> pd.DataFrame | None:
-        asks = group["asks"].to_numpy()
-        values = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(-1, REGISTERS)
-        ids, parts, sizes = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        others = np.flatnonzero(~asks)
-        found = []
-        for one in np.flatnonzero(asks):
-            near = others[parts[others] != parts[one]]
-            if not len(near):
-                continue
-            score = likely_similarity(values[near], values[one], sizes[near], sizes[one])
-            near, score = near[score >= ESTIMATE], score[score >= ESTIMATE]
-            if len(near):
-                partners = pd.DataFrame({"b": ids[near], "component": parts[near], "score": score})
-                partners = partners.sort_values(["score", "b"], ascending=[False, True])
-                place = partners.groupby("component").cumcount()
-                found.append(partners[place < most].assign(a=ids[one], more=bool((place >= most).any())))
-        return pd.concat(found)[["a", "b", "more"]] if found else None
-
-    def groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = asking.select(*columns).unionByName(asked.select(*columns)).join(texts, "doc_id")
+    key = columns[:3]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None  # rows of a group that goes on in the next batch
         for batch in batches:
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -204,13 +225,12 @@ def _across(members: DataFrame, components: DataFrame, classes: DataFrame, most:
             last = (batch[key] == batch[key].iloc[-1]).all(axis=1)
             held = batch[last]
             for _, group in batch[~last].groupby(key, sort=False):
-                if (pairs := likely(group)) is not None:
-                    yield pairs
-        if held is not None and (pairs := likely(held)) is not None:
-            yield pairs
+                if group["asks"].nunique() == 2 and (links := _links_across(group)) is not None:
+                    yield links
+        if held is not None and held["asks"].nunique() == 2 and (links := _links_across(held)) is not None:
+            yield links
 
-    together = rows.repartition(*key).sortWithinPartitions(*key)
-    return together.mapInPandas(groups, "a bigint, b bigint, more boolean")
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -228,18 +248,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = written(_verified(written(_likely(pairs, classes), "pairs"), docs), "links")
     components = connected_components(links)
-    tested, most = pairs, 4
-    while True:
-        found = written(_across(members, components, classes, most), "across")
-        pairs = found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        known = tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        pairs = written(pairs.join(known, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
-            links = links.unionByName(written(_verified(pairs, docs), "links"))
-            components = connected_components(links)
-        if found.where("more").isEmpty():
-            break
-        tested, most = tested.unionByName(pairs), 8 * most
+    beyond = written(_links_beyond_leaders(members, components, docs), "links")
+    if not beyond.isEmpty():
+        # The components found so far stand for their links.
+        components = connected_components(beyond.unionByName(components.toDF("a", "b")))
     of_class = classes.select("fingerprint", F.col("doc_id").alias("first_doc")).join(
         components.toDF("first_doc", "component"), "first_doc", "left"
     ).select("fingerprint", F.coalesce("component", "first_doc").alias("component"))
