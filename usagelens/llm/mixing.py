@@ -129,7 +129,8 @@ def mix(
     ``levels`` names the tree's levels from the top and gives the SQL
     expression of each.  The mix has ``share`` times the tokens available, less
     if ``max_epochs`` runs over the texts can't give as many.  A leaf's last
-    document may exceed its budget; rows with the same doc_id are taken together.  With ``from_counts``
+    document may exceed its budget; rows with the same doc_id are taken together,
+    and a column ``epoch`` of ``docs`` is replaced.  With ``from_counts``
     the rows hold doc_id, levels and tokens only.
     """
     leaves, counted = selection(docs, levels, weights, share, max_epochs, seed)
@@ -137,7 +138,7 @@ def mix(
         rows, own = counted, F.struct(*levels)
     else:
         rows, own = docs, F.struct(*(F.expr(level).alias(name) for name, level in levels.items()))
-    columns = rows.columns
+    columns = [F.col(f"`{name}`") for name in rows.columns if name != "epoch"]
     ends = leaves.select(*(F.col(c).alias(f"mix_{c}") for c in ("leaf", "epochs", "last_place", "last_doc")))
     rows = rows.withColumn("mix_leaf", F.xxhash64(F.to_json(own))).join(ends, "mix_leaf")
     place = _in_order(F.col("mix_epochs"), seed)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.components import connected_components
 from usagelens.llm.shingles import shingle_sets
-from usagelens.llm.storage import written
+from usagelens.llm.storage import without, written
 
 #: Registers, those in a band, and the ratio of neighbouring exponents. Of pairs just at a similarity of 0.75, all but
 #: about five in a million agree in a band.
@@ -263,4 +263,4 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def first_of_each_class(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document has the least doc_id of its class of near-duplicates."""
     others = near_duplicate_classes(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(written(others, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, others)

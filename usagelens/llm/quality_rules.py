@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.storage import written
+from usagelens.llm.storage import without, written
 
 #: The code points that part words.
 SPACE = r"\x20\x09-\x0D"
@@ -208,4 +208,4 @@ def judge_documents(docs: DataFrame, least_words: int = 50, most_repeats: int =
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep; rows with the same doc_id share the worst verdict."""
     rejected = judge_documents(docs).where("not kept").select("doc_id")
-    return docs.join(written(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, rejected)

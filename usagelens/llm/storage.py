@@ -19,3 +19,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose doc_id isn't the first column of ``doc_ids``."""
+    dropped = written(doc_ids.toDF("dropped_id"), "dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
