@@ -31,13 +31,6 @@ def strip(s: str) -> str:
     return s.strip(_WS)
 
 
-def _reject_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(_name):
     raise ValueError("non-standard number")
 
@@ -47,7 +40,7 @@ def one_object(text):
     if text is None:
         return None
     try:
-        value = json.loads(strip(text), object_pairs_hook=_reject_dupes, parse_constant=_reject_constant)
+        value = json.loads(strip(text), parse_constant=_reject_constant)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

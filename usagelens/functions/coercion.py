@@ -34,7 +34,8 @@ def lenient_double(raw: Column) -> Column:
 
 def lenient_long(raw: Column) -> Column:
     """The lenient double truncated toward zero; NULL outside the 64-bit range."""
-    return lenient_double(raw).try_cast("bigint")
+    value = lenient_double(raw)
+    return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("bigint"))
 
 
 def pround(x: Column, places: int) -> Column:

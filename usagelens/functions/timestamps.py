@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])"
-    r"(?:\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(?:\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 

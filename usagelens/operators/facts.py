@@ -42,15 +42,18 @@ def _long_or(name: str, default):
 
 
 def api_request_rows(validated: DataFrame) -> DataFrame:
-    """Every valid api_request event, typed, repeats included."""
-    cost = F.greatest(F.coalesce(lenient_double(attr("cost_usd")), F.lit(0.0)), F.lit(0.0))
+    """Every valid api_request event, typed, repeats included.
+
+    A cost is 0 if it is negative, unreadable, or too large to store (1e12 or more).
+    """
+    cost = F.greatest(lenient_double(attr("cost_usd")), F.lit(0.0)).try_cast("decimal(18,6)")
     return _of_kind(validated, "api_request").select(
         "line_id",
         "position",
         "arrived_at",
         *_event_columns(),
         F.coalesce(attr("model"), F.lit("unknown")).alias("model"),
-        cost.cast("decimal(18,6)").alias("cost_usd"),
+        F.coalesce(cost, F.lit(0).cast("decimal(18,6)")).alias("cost_usd"),
         _long_or("duration_ms", 0).alias("duration_ms"),
         _long_or("input_tokens", 0).alias("input_tokens"),
         _long_or("output_tokens", 0).alias("output_tokens"),

@@ -475,22 +475,11 @@ def tool_mix_top_tools(mix: DataFrame, usage: DataFrame, k: int = 8) -> DataFram
 
 
 def tool_mix_matrix(top_mix: DataFrame, k: int = 8) -> DataFrame:
-    """The top-tools mix on a full practice-by-tool grid, missing pairs 0.
-
-    A pivot on the (at most ``k``) tool names fills the grid, and an unpivot
-    turns it back into rows.
-    """
-    tools = [r.tool_name for r in top_mix.select("tool_name").distinct().limit(k + 1).collect()]
-    if len(tools) > k:
-        raise ValueError(f"tool mix has more than {k} tools")
-    if not tools:
-        return top_mix.select("practice", "tool_name", F.col("cnt").cast("bigint"))
-    tools.sort()
-    wide = top_mix.groupBy("practice").pivot("tool_name", tools).agg(F.sum("cnt"))
-    cols = [f"_t{i}" for i in range(len(tools))]
-    wide = wide.select("practice", *[F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("bigint").alias(c) for t, c in zip(tools, cols)])
-    pairs = F.array(*[F.struct(F.lit(t).alias("tool_name"), F.col(c).alias("cnt")) for t, c in zip(tools, cols)])
-    return wide.select("practice", F.inline(pairs))
+    """The top-tools mix on a full practice-by-tool grid, missing pairs 0; there are at most ``k`` tools."""
+    tools = F.broadcast(top_mix.select("tool_name").distinct().limit(k))
+    grid = top_mix.select("practice").distinct().crossJoin(tools).withColumn("cnt", F.lit(0).cast("bigint"))
+    counted = grid.unionByName(top_mix.select("practice", "tool_name", F.col("cnt").cast("bigint")))
+    return counted.groupBy("practice", "tool_name").agg(F.sum("cnt").alias("cnt"))
 
 
 def _ordered_tools(usage: DataFrame, where: Column, order: list[Column], value: str) -> DataFrame:
@@ -685,3 +674,56 @@ def share_of_total(models: DataFrame, geo: DataFrame, status: DataFrame) -> Data
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
+
+
+def weekly_cost_by_practice(daily: DataFrame) -> DataFrame:
+    """The daily rollup by ISO week (Monday to Sunday; a week's year is its Thursday's) and practice."""
+    weekly = daily.groupBy(F.to_date(F.date_trunc("week", "date")).alias("week_start"), "practice").agg(
+        F.sum("total_cost").cast("double").alias("total_cost"), F.sum("total_requests").alias("total_requests")
+    )
+    return weekly.select(
+        "week_start",
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        "practice", "total_cost", "total_requests",
+    )
+
+
+def client_mix(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Sessions and their requests by the client values of the session; a value not reported is a group of its own.
+
+    Requests are counted per session before the join, so a busy session is one row there.
+    """
+    per_session = requests.groupBy("session_id").agg(F.count("*").alias("requests"))
+    return sessions.join(per_session, "session_id", "left").groupBy("terminal_type", "os_type", "service_version").agg(
+        F.count("*").alias("sessions"), F.coalesce(F.sum("requests"), F.lit(0)).alias("requests")
+    )
+
+
+def session_prompt_stats(prompts: DataFrame) -> DataFrame:
+    """Prompts of each session and the exact quartiles of their lengths."""
+    length = "prompt_length"
+    return prompts.groupBy("session_id").agg(
+        F.count("*").alias("prompts"),
+        F.min(length).alias("min_length"),
+        F.percentile(length, 0.25).alias("q1_length"),
+        F.percentile(length, 0.5).alias("median_length"),
+        F.percentile(length, 0.75).alias("q3_length"),
+        F.max(length).alias("max_length"),
+        F.avg(length).alias("avg_length"),
+    )
+
+
+def user_retention(sessions: DataFrame, employees: DataFrame) -> DataFrame:
+    """Active users by cohort (a user's first active week) and whole weeks since then."""
+    known = sessions.join(employees.select(F.col("email").alias("user_email")), "user_email", "left_semi")
+    week = F.to_date(F.date_trunc("week", "start_time"))
+    active = known.where("start_time is not null").select("user_email", week.alias("week")).distinct()
+    first = active.groupBy("user_email").agg(F.min("week").alias("cohort_week"))
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    weeks = active.join(first, "user_email").groupBy("cohort_week", offset).agg(F.count("*").alias("active_users"))
+    sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
+    share = F.col("active_users") / F.col("cohort_size") * 100
+    return weeks.join(sizes, "cohort_week").select(
+        "cohort_week", "week_offset", "active_users", "cohort_size", share.alias("retention_pct")
+    )

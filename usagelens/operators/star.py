@@ -129,15 +129,13 @@ def prefixed_filters(filters: DataFrame) -> DataFrame:
 
     Filter sets are configuration (a handful of saved views), so they are
     broadcast and evaluated inside each task rather than shuffled; a table
-    beyond ``MAX_FILTER_SETS`` rows is refused instead of broadcast blindly.
+    beyond ``MAX_FILTER_SETS`` rows is left for Spark to join as its size allows.
     An already prefixed table is returned as it is, so callers that match
     many reports check the size once.
     """
     if "f_date_from" in filters.columns:
         return filters
-    n = filters.limit(MAX_FILTER_SETS + 1).count()
-    if n > MAX_FILTER_SETS:
-        raise ValueError(f"more than {MAX_FILTER_SETS} saved filter sets; refusing to broadcast them")
+    small = filters.limit(MAX_FILTER_SETS + 1).count() <= MAX_FILTER_SETS
     renamed = filters.select(
         "filter_id",
         F.col("date_from").alias("f_date_from"),
@@ -146,7 +144,7 @@ def prefixed_filters(filters: DataFrame) -> DataFrame:
         F.col("levels").alias("f_levels"),
         F.col("models").alias("f_models"),
     )
-    return F.broadcast(renamed)
+    return F.broadcast(renamed) if small else renamed
 
 
 def with_filters(rows: DataFrame, filters: DataFrame, honor: tuple[str, ...], date_col: str = "date") -> DataFrame:

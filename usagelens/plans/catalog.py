@@ -35,7 +35,7 @@ from usagelens.plans.ingestion import (
 )
 from usagelens.sources import directory, filters, logs
 from usagelens.operators.star import Star
-from usagelens.session import utc
+from usagelens.session import configured
 from usagelens.sources.warehouse import Warehouse, new_run_folder
 
 APPEND_CUT = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -51,15 +51,15 @@ def _table(data_dir: str, name: str) -> str:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.read_log_lines(utc(spark), _table(data_dir, "log_lines"))
+    return logs.read_log_lines(configured(spark), _table(data_dir, "log_lines"))
 
 
 def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return directory.read_directory_rows(utc(spark), _table(data_dir, "directory_rows"))
+    return directory.read_directory_rows(configured(spark), _table(data_dir, "directory_rows"))
 
 
 def report_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.read_report_filters(utc(spark), _table(data_dir, "report_filters"))
+    return filters.read_report_filters(configured(spark), _table(data_dir, "report_filters"))
 
 
 def ingestion(spark: SparkSession, data_dir: str) -> Ingestion:
@@ -80,7 +80,7 @@ def _star(spark, data_dir) -> Star:
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The folder's star schema as stored: ingested, published once per session to a
     warehouse under the checkpoint folder, read back with explicit schemas and cached."""
-    key = _key(utc(spark), data_dir)
+    key = _key(configured(spark), data_dir)
     with _LOCK:
         found = _STORED.get(key)
         if found is None:
@@ -213,7 +213,7 @@ def api_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).employees
+    return dimensions.clean_employees(directory.read_employees(directory_rows(spark, data_dir)))
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +383,28 @@ def daily_cost_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_cost_by_model(_star(spark, data_dir).daily_cost_summary)
 
 
+def weekly_cost_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and requests per ISO week and practice, from the daily rollup."""
+    return reports.weekly_cost_by_practice(_star(spark, data_dir).daily_cost_summary)
+
+
+def client_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and requests by terminal type, operating system and client version."""
+    star = _star(spark, data_dir)
+    return reports.client_mix(star.sessions, star.api_requests)
+
+
+def session_prompt_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of prompts and distribution of their lengths in each session."""
+    return reports.session_prompt_stats(_star(spark, data_dir).user_prompts)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each starting week come back in later weeks."""
+    star = _star(spark, data_dir)
+    return reports.user_retention(star.sessions, star.employees)
+
+
 def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.model_kpis(_requests(spark, data_dir))
 
@@ -510,11 +532,11 @@ def session_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_practices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_practices(_star(spark, data_dir).employees)
+    return reports.distinct_practices(clean_employees(spark, data_dir))
 
 
 def distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_levels(_star(spark, data_dir).employees)
+    return reports.distinct_levels(clean_employees(spark, data_dir))
 
 
 # Statistics ------------------------------------------------------------------------

@@ -127,7 +127,11 @@ def _load(warehouse: Warehouse, version: str, validated: DataFrame) -> None:
     day_requests = star.api_requests.where(F.col("date").isin(dates))
     partial = Star(**{**{n: star.table(n) for n in star.names()}, "api_requests": day_requests})
     rollup = daily_cost_summary(attributed(request_partials(partial.api_requests), partial))
-    warehouse.replace_partitions("daily_cost_summary", rollup, version)
+    # A touched date may have no attributed request left, so its old rows must go
+    # too. The rollup has a row per day, model and practice: small enough to be
+    # written anew, once it is cut from the files that it replaces.
+    other_days = warehouse.read("daily_cost_summary", version).where(~F.col("date").isin(dates))
+    warehouse.overwrite("daily_cost_summary", other_days.unionByName(rollup).checkpoint(), version)
 
 
 def _bucket_rows(warehouse: Warehouse, table: str, version: str, buckets: list[int]) -> DataFrame:

@@ -7,10 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def utc(spark: SparkSession) -> SparkSession:
-    """The session with times read and written in UTC, as all tables have them."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+#: Times are in UTC in all tables; of a key repeated in a JSON object, the last value counts.
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def configured(spark: SparkSession) -> SparkSession:
+    """The session with the settings that the jobs' results depend on."""
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key) != value:
+            spark.conf.set(key, value)
     return spark
 
 

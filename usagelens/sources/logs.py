@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.session import configured
 from usagelens import schemas
 from usagelens.functions.jsontext import (
     json_object_fields,
@@ -42,6 +43,7 @@ def parse_log_batches(lines: DataFrame) -> DataFrame:
     # The parse sits in its own projection and rows are dropped by exploding
     # a zero- or one-element array, so each line is parsed exactly once
     # (a filter would be pushed below the projection and parse again).
+    configured(lines.sparkSession)
     documents = lines.select("line_id", "arrived_at", parse_json_document(F.col("text")).alias("_doc"))
     batch = json_object_fields(F.col("_doc"), "logStream: variant, logEvents: variant")
     parsed = documents.select("line_id", "arrived_at", F.explode(F.array_compact(F.array(batch))).alias("_batch"))
@@ -96,6 +98,7 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     (non-string values as JSON text, null values left out, empty when absent);
     ``body`` and ``scope_version`` default to ``""``.  Nothing is trimmed.
     """
+    configured(events.sparkSession)
     documents = events.select(
         "line_id", "position", "arrived_at", "event_id", parse_json_document(F.col("message")).alias("_doc")
     )

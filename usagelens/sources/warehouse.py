@@ -153,5 +153,5 @@ class Warehouse:
         self._write(rows, table, version or self._require_version(), mode="overwrite", dynamic=True)
 
     def overwrite(self, table: str, rows: DataFrame, version: str | None = None) -> None:
-        """Replace a small, unpartitioned table (the employee dimension)."""
+        """Replace a small table as a whole (the employee dimension, the daily rollup)."""
         self._write(rows, table, version or self._require_version(), mode="overwrite")
