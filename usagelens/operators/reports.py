@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DAY_NAMES
 from usagelens.functions.coercion import pround, ratio
-from usagelens.operators.star import Star, attributed, prefixed_filters, with_filters
+from usagelens.operators.star import DIMENSIONS, Star, attributed, prefixed_filters, with_filters
 
 Keys = tuple[str, ...]
 
@@ -325,6 +325,30 @@ def filtered_daily_metrics(star: Star, filters: DataFrame) -> DataFrame:
     return daily_metrics(req, err, by=("filter_id",))
 
 
+def filtered_costs(star: Star, filters: DataFrame) -> DataFrame:
+    """Cost of each day and of each session among the requests that a saved filter set keeps.
+
+    ``filter_id``, ``scope`` ('day' or 'session'), ``item`` (date or session_id) and ``total_cost``.
+    """
+    kept = filtered(attributed_requests(star), filters, DIMENSIONS)
+    items = F.array(
+        F.struct(F.lit("day").alias("scope"), F.date_format("date", "yyyy-MM-dd").alias("item")),
+        F.struct(F.lit("session").alias("scope"), F.col("session_id").alias("item")),
+    )
+    costs = kept.select("filter_id", "cost_usd", F.inline(items)).groupBy("filter_id", "scope", "item")
+    return costs.agg(_as_double(_cost()).alias("total_cost"))
+
+
+def filtered_daily_series(star: Star, filters: DataFrame) -> DataFrame:
+    """Daily cost and daily input plus output tokens of each saved filter set: ``filter_id, series, date, value``."""
+    kept = filtered(attributed_requests(star), filters, DIMENSIONS)
+    days = kept.groupBy("filter_id", "date").agg(
+        _as_double(_cost()).alias("cost"), _as_double(F.sum(F.col("input_tokens") + F.col("output_tokens"))).alias("tokens")
+    )
+    series = F.array(*(F.struct(F.lit(name).alias("series"), F.col(name).alias("value")) for name in ("cost", "tokens")))
+    return days.select("filter_id", "date", F.inline(series))
+
+
 # Errors ---------------------------------------------------------------------
 
 

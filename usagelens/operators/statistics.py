@@ -11,9 +11,7 @@ Medians and quartiles are exact, interpolated linearly at 0-based position
 ``(n - 1) p`` (so the median of an even count is the mean of the two middle
 values).  Two methods give the same numbers:
 
-* per group (``by`` columns, e.g. one daily series per model): Spark's
-  ``percentile`` / ``median`` aggregates, whose final merge holds one
-  group's values, which is bounded by the number of days;
+* per group (``by`` columns, e.g. one series per model): :func:`grouped_quantiles`;
 * one global series of any size (e.g. every session): :func:`exact_quantiles`,
   a distributed selection that never gathers the series in one task.
 """
@@ -154,12 +152,47 @@ def moving_average(
     return series.withColumn("moving_avg", F.avg(F.col(value)).over(w))
 
 
-def _medians(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    med = df.groupBy(*keys).agg(F.median(value).alias("_median"))
-    dev = _attach(df.select(*keys, value), med, keys).select(
-        *keys, "_median", F.abs(F.col(value) - F.col("_median")).alias("_dev")
+def grouped_quantiles(df: DataFrame, value: str, keys: list[str], probs: list[float], splits: int = 200) -> DataFrame:
+    """Exact quantiles of each group, however many values it has: the keys and an array ``_q``.
+
+    A sketch parts each group's distinct values into about ``splits`` ranges;
+    values are ranked within their range, on top of the counts of the ranges
+    before it.
+    """
+    counted = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    counted = counted.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    fractions = [i / splits for i in range(1, splits)]
+    groups = counted.groupBy(*keys).agg(
+        F.array_distinct(F.percentile_approx("_v", fractions, 10 * splits)).alias("_splits"), F.sum("_c").alias("_n")
+    )
+    ranged = counted.join(groups, keys).withColumn("_range", F.size(F.filter("_splits", lambda s: s < F.col("_v"))))
+    ranged = ranged.drop("_splits")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in_range"))
+    ranges = ranges.select(*keys, "_range", F.coalesce(F.sum("_in_range").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.join(ranges, [*keys, "_range"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(so_far))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    places = [(F.col("_n") - 1) * F.lit(p) for p in probs]
+    found = ranked.groupBy(*keys, "_n").agg(
+        *(at(F.floor(place)).alias(f"_low{i}") for i, place in enumerate(places)),
+        *(at(F.ceil(place)).alias(f"_high{i}") for i, place in enumerate(places)),
     )
-    return dev.groupBy(*keys, "_median").agg(F.median("_dev").alias("_mad"))
+    between = [
+        F.col(f"_low{i}") + (place - F.floor(place)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))
+        for i, place in enumerate(places)
+    ]
+    return found.select(*keys, F.array(*between).alias("_q"))
+
+
+def _medians(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    med = grouped_quantiles(df, value, keys, [0.5]).select(*keys, F.col("_q")[0].alias("_median"))
+    dev = _attach(df.select(*keys, value), med, keys).select(*keys, F.abs(F.col(value) - F.col("_median")).alias("_dev"))
+    mad = grouped_quantiles(dev, "_dev", keys, [0.5]).select(*keys, F.col("_q")[0].alias("_mad"))
+    return med.join(mad, keys)
 
 
 def _zscore(value: str) -> Column:
@@ -178,7 +211,7 @@ def modified_zscore(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
 
 
 def _quartiles(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    q = df.groupBy(*keys).agg(F.percentile(value, [0.25, 0.75]).alias("_q"))
+    q = grouped_quantiles(df, value, keys, [0.25, 0.75])
     return q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
 
 

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.config import STAR_TABLES
-from usagelens.operators import dimensions, facts, reports, statistics, validate
+from usagelens.operators import clusters, dimensions, facts, reports, statistics, validate
 from usagelens.operators.star import apply_filters as match_filters
 from usagelens.operators.star import enrich_facts as attribute_requests
-from usagelens.plans import dashboard, incremental
+from usagelens.operators.turns import prompt_turns as rebuild_turns
+from usagelens.plans import dashboard, incremental, reconciliation
 from usagelens.plans.ingestion import (
     Ingestion,
     events_per_type as count_events_per_type,
@@ -253,6 +254,12 @@ def rejection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_rejections(ingestion(spark, data_dir))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every line and event of each landed file; the rest goes to a quarantine table."""
+    validated = ingestion(spark, data_dir).validated
+    return reconciliation.reconcile(log_lines(spark, data_dir), validated, new_run_folder(spark, "reconciliation"))
+
+
 # Storage jobs --------------------------------------------------------------------
 
 
@@ -405,6 +412,16 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_retention(star.sessions, star.employees)
 
 
+def prompt_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every prompt set off in requests, cost, tool use, errors and time."""
+    return rebuild_turns(_star(spark, data_dir))
+
+
+def user_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Users grouped by what their sessions cost, how busy they are and which tools they use."""
+    return clusters.user_clusters(clusters.user_features(_requests(spark, data_dir), _tools(spark, data_dir)), k)
+
+
 def model_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.model_kpis(_requests(spark, data_dir))
 
@@ -631,6 +648,21 @@ def model_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.forecast(trend, by=("model",)).select("model", "h", "date", "forecast", "lower", "upper")
 
 
+def filtered_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost anomalies among days and among sessions for every saved filter set."""
+    costs = reports.filtered_costs(_star(spark, data_dir), report_filters(spark, data_dir))
+    flagged = statistics.flag_anomalies(costs, "total_cost", by=("filter_id", "scope"))
+    return flagged.select("filter_id", "scope", "item", "total_cost", "is_anomaly")
+
+
+def filtered_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day cost and token forecasts for every saved filter set."""
+    by = ("filter_id", "series")
+    series = reports.filtered_daily_series(_star(spark, data_dir), report_filters(spark, data_dir))
+    trend = statistics.linear_trend(series, "value", by=by)
+    return statistics.forecast(trend, by=by).select(*by, "h", "date", "forecast", "lower", "upper")
+
+
 def approx_session_cost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.approx_quantiles(session_cost_stats(spark, data_dir), "total_cost")
 

@@ -19,8 +19,10 @@ from usagelens.operators import dimensions, facts
 from usagelens.operators.reports import request_partials
 from usagelens.operators.star import Star, attributed, daily_cost_summary
 from usagelens.operators.validate import rejected_events, valid_events, validate_events
+from usagelens.session import configured
 from usagelens.sources.directory import read_employees
 from usagelens.sources.logs import decode_event_messages, explode_log_events, parse_log_batches
+from usagelens.sources.raw_files import read_directory_csv, read_jsonl_logs
 
 
 @dataclass(frozen=True)
@@ -179,3 +181,9 @@ def run_batch(warehouse, lines: DataFrame, directory_rows: DataFrame, prefix: st
     finally:
         ing.star.unpersist()
         ing.validated.unpersist()
+
+
+def load_raw_files(warehouse, log_folder: str, directory_folder: str, prefix: str = BODY_PREFIX) -> str:
+    """:func:`run_batch` over a folder of JSONL log files and one of CSV directory exports."""
+    spark = configured(warehouse.spark)
+    return run_batch(warehouse, read_jsonl_logs(spark, log_folder), read_directory_csv(spark, directory_folder), prefix)
