@@ -26,20 +26,22 @@ def start_log_stream(
     landing: str,
     warehouse: Warehouse,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     prefix: str = BODY_PREFIX,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingestion stream over ``landing``; files are taken oldest first.
+    """Start the ingestion stream over ``landing``; a micro-batch takes all files that have landed.
+
+    With ``files_per_batch`` it takes so many, oldest first; copies of an event
+    in different micro-batches then count in that order.
 
     With ``available_now`` the query drains what has landed and stops, which
     suits scheduled runs; otherwise it keeps polling.
     """
-    lines = (
-        spark.readStream.schema(schemas.LOG_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(schemas.LOG_LINES)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.parquet(landing)
 
     def load(batch: DataFrame, _epoch: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
