@@ -64,9 +64,13 @@ def _is_null(v: Column) -> Column:
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
+def _is_string(v: Column) -> Column:
+    return F.schema_of_variant(v) == "STRING"
+
+
 def variant_string(v: Column) -> Column:
     """The value of a JSON string, NULL for any other JSON type or absence."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+    return F.when(_is_string(v), F.variant_get(v, "$", "string"))
 
 
 def variant_text(v: Column) -> Column:
@@ -78,14 +82,28 @@ def variant_text(v: Column) -> Column:
     )
 
 
-def variant_map(v: Column) -> Column:
-    """An object as ``map<string,string>`` (values as in :func:`variant_text`, null values left out).
+def variant_map(v: Column, texts: Column) -> Column:
+    """An object as ``map<string,string>``: strings as they are, other values as their JSON text, null values left out.
 
-    Absent or non-object values give an empty map.
+    Absent or non-object values give an empty map.  A VARIANT forgets how a
+    number was written (``100.0``) and the order of keys, so the texts of values
+    that aren't strings come from ``texts``, the same object read as
+    ``map<string,string>``.  It is only evaluated where there are such values.
     """
     as_map = F.coalesce(
         F.try_variant_get(v, "$", "map<string,variant>"),
         F.create_map().cast("map<string,variant>"),
     )
     kept = F.map_filter(as_map, lambda _k, x: ~_is_null(x))
-    return F.transform_values(kept, lambda _k, x: variant_text(x))
+
+    def with_texts(entries: Column) -> Column:
+        def value(k: Column, x: Column) -> Column:
+            last = F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))
+            return F.when(_is_string(x), variant_text(x)).otherwise(F.coalesce(last["value"], variant_text(x)))
+
+        return F.transform_values(kept, value)
+
+    only_strings = F.forall(F.map_values(kept), _is_string)
+    return F.when(only_strings, F.transform_values(kept, lambda _k, x: variant_text(x))).otherwise(
+        F.transform(F.array(F.map_entries(texts)), with_texts)[0]
+    )

@@ -14,6 +14,7 @@ Jobs that store tables write under a fresh folder inside the session's
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 
 from pyspark import StorageLevel
@@ -32,11 +33,12 @@ from usagelens.plans.ingestion import (
     ingest,
     ingestion_report as report_ingestion,
     rejection_sample as sample_rejections,
+    run_batch,
     run_outputs,
 )
 from usagelens.sources import directory, filters, logs
 from usagelens.operators.star import Star
-from usagelens.session import configured
+from usagelens.session import configured, storage_root
 from usagelens.sources.warehouse import Warehouse, new_run_folder
 
 APPEND_CUT = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -85,18 +87,32 @@ def stored_star(spark: SparkSession, data_dir: str) -> Star:
     with _LOCK:
         found = _STORED.get(key)
         if found is None:
-            ing = ingestion(spark, data_dir)
-            warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
-            version = warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
+            warehouse, version = _publish(spark, data_dir)
             found = warehouse.star(version).persist()
             # The stored copy serves from now on; the computed tables need not stay cached.
-            ing.star.unpersist()
+            ingestion(spark, data_dir).star.unpersist()
             _STORED[key] = found
         return found
 
 
 def _key(spark, data_dir):
-    return (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"))
+    """What results are kept by: the session, the folder, and the input files that it holds now."""
+    tables = (log_lines(spark, data_dir), directory_rows(spark, data_dir))
+    files = tuple(sorted(name for table in tables for name in table.inputFiles()))
+    return (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), hash(files))
+
+
+def warehouse_of(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse of a folder's tables, under the checkpoint folder; the same in every session."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{storage_root(spark)}/usagelens/warehouse-{name}")
+
+
+def _publish(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
+    """Publish a new version of all tables of a folder."""
+    ing = ingestion(spark, data_dir)
+    warehouse = warehouse_of(spark, data_dir)
+    return warehouse, warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
 
 
 def _attributed_cached(spark, data_dir, kind: str, build) -> DataFrame:
@@ -263,10 +279,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Storage jobs --------------------------------------------------------------------
 
 
-def _row_counts(warehouse: Warehouse, with_dates: bool) -> DataFrame:
+def _row_counts(warehouse: Warehouse, version: str, with_dates: bool) -> DataFrame:
     parts = []
     for name in STAR_TABLES:
-        df = warehouse.read(name)
+        df = warehouse.read(name, version)
         if with_dates and "date" in df.columns:
             agg = df.agg(F.count(F.lit(1)).alias("row_count"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
         else:
@@ -283,22 +299,14 @@ def _row_counts(warehouse: Warehouse, with_dates: bool) -> DataFrame:
 
 
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the folder into a fresh warehouse (tables, rejected events, run report);
-    one row count per stored table."""
-    ing = ingestion(spark, data_dir)
-    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    warehouse.publish(ing.star, ing.session_meta, run_outputs(ing))
-    return _row_counts(warehouse, with_dates=False)
+    """Ingest the folder into its warehouse (tables, rejected events, run report), replacing
+    what an earlier run published; one row count per stored table."""
+    return _row_counts(*_publish(spark, data_dir), with_dates=False)
 
 
 def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a full refresh of the seven tables twice into one warehouse and read the
-    published version back with explicit schemas; the second refresh replaces the first."""
-    ing = ingestion(spark, data_dir)
-    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
-    warehouse.publish(ing.star, ing.session_meta)
-    warehouse.publish(ing.star, ing.session_meta)
-    return _row_counts(warehouse, with_dates=True)
+    """Publish a full refresh of the folder's tables and read it back with explicit schemas."""
+    return _row_counts(*_publish(spark, data_dir), with_dates=True)
 
 
 def _two_step_load(spark: SparkSession, data_dir: str, cut: dt.datetime = APPEND_CUT) -> Warehouse:
@@ -306,8 +314,7 @@ def _two_step_load(spark: SparkSession, data_dir: str, cut: dt.datetime = APPEND
     before = lines.where(F.col("arrived_at") < F.lit(cut))
     after = lines.where(F.col("arrived_at") >= F.lit(cut))
     warehouse = Warehouse(spark, new_run_folder(spark, "append"))
-    first = ingest(before, directory_rows(spark, data_dir), persist=False)
-    warehouse.publish(first.star, first.session_meta)
+    run_batch(warehouse, before, directory_rows(spark, data_dir))
     incremental.load_increment(warehouse, after)
     incremental.load_increment(warehouse, after)  # a replay adds nothing
     return warehouse

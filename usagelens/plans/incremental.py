@@ -6,13 +6,17 @@ within the increment and adds only ids it does not already store, so
 replaying an increment (or a restarted micro-batch) adds nothing twice.
 Late events are never dropped.
 
-Facts do not store the user, so sessions are rebuilt from the stored
-staging rows (``session_meta``) for every session the increment touches,
-and the daily rollup is recomputed for every date of the increment's
-requests and of all requests of touched sessions, since a late event can
-change a session's owner.  Only those session buckets and date partitions
-are replaced.  The touched sets are taken from the whole increment, before
-the anti-join, so a replay also repairs a partially written earlier attempt.
+Facts do not store the user, so the sessions that an increment touches are
+rebuilt from their stored staging rows (``session_meta``).  These rows also
+name the days on which the sessions have events.  Only those days of the
+prompts and requests are read, and only their part of the daily rollup is
+computed again, since a late event can change a session's owner.  What grows
+with the stored history is the check for known event ids, which reads one
+column.
+
+The touched sessions are taken from the whole increment, before the anti-join,
+and sessions that have staging rows but are missing count as touched.  So a
+replay also repairs what an interrupted attempt left.
 """
 
 from __future__ import annotations
@@ -58,7 +62,7 @@ def initialize(warehouse: Warehouse, directory_rows: DataFrame | None) -> str:
 
 def load_increment(warehouse: Warehouse, lines: DataFrame, prefix: str = BODY_PREFIX) -> None:
     """Append one increment of log lines to the published warehouse (idempotent)."""
-    version = warehouse._require_version()
+    version = warehouse.require_version()
     validated = validate_lines(lines, prefix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _load(warehouse, version, validated)
@@ -82,81 +86,58 @@ def unseen(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = ("event_id
 
 def _load(warehouse: Warehouse, version: str, validated: DataFrame) -> None:
     validated.count()  # materialize once; the appends below read it concurrently
+    meta = dimensions.session_meta(validated)
+    touched = meta.select("session_id").distinct()
+    bucket = session_bucket("session_id", warehouse.bucket_count(version))
+    buckets = sorted(r.bucket for r in touched.select(bucket.alias("bucket")).distinct().collect())
+    if not buckets:
+        return
 
     # 1. Facts: first arrival within the increment, then only unseen ids.
-    #    2. Staging rows of every valid event, keyed by (line_id, position).
+    #    Staging rows of every valid event, keyed by (line_id, position).
     #    The five appends touch different tables, so they run as concurrent jobs.
-    increment_requests = facts.first_arrival(facts.api_request_rows(validated))
-    appends = {}
-    for table, builder in facts.FACT_ROW_BUILDERS.items():
-        rows = increment_requests if table == "api_requests" else facts.first_arrival(builder(validated))
-        appends[table] = unseen(rows, warehouse.read(table, version))
-    meta = dimensions.session_meta(validated)
-    appends["session_meta"] = unseen(meta, warehouse.read("session_meta", version), ("line_id", "position"))
+    appends = {
+        table: unseen(facts.first_arrival(builder(validated)), warehouse.read(table, version))
+        for table, builder in facts.FACT_ROW_BUILDERS.items()
+    }
+    appends["session_meta"] = unseen(meta, warehouse.read_buckets("session_meta", version, buckets), ("line_id", "position"))
     with ThreadPoolExecutor(max_workers=warehouse.parallel_writes) as pool:
         futures = [pool.submit(warehouse.append, table, rows, version) for table, rows in appends.items()]
         for f in futures:
             f.result()
 
-    # 3. Sessions of every bucket the increment touches, rebuilt from all staging rows.
-    touched = meta.select("session_id").distinct()
-    buckets = sorted(
-        r.bucket
-        for r in touched.select(session_bucket("session_id", warehouse.session_buckets).alias("bucket"))
-        .distinct()
-        .collect()
-    )
-    if not buckets:
-        return
-    all_meta = _bucket_rows(warehouse, "session_meta", version, buckets)
-    prompts = warehouse.read("user_prompts", version)
-    prompts = prompts.join(all_meta.select("session_id").distinct(), "session_id", "left_semi")
-    # Rebuilt from the staging rows and prompts only, so the sessions table
-    # being replaced is not read by this job.
-    warehouse.replace_partitions("sessions", dimensions.sessions(all_meta, prompts), version)
-
-    # 4. Rollup dates: the increment's requests and all requests of touched sessions.
-    stored_requests = warehouse.read("api_requests", version)
-    session_dates = stored_requests.join(touched, "session_id", "left_semi").select("date")
-    dates = sorted(
-        r.date for r in increment_requests.select("date").union(session_dates).distinct().collect()
-    )
-    if not dates:
-        return
+    # 2. The touched sessions, rebuilt; the others of their buckets stay as they are.
+    staged = warehouse.read_buckets("session_meta", version, buckets)
+    stored = warehouse.read_buckets("sessions", version, buckets)
+    missing = staged.select("session_id").distinct().join(stored, "session_id", "left_anti")
+    touched = touched.union(missing).distinct().checkpoint()
+    staged = staged.join(touched, "session_id", "left_semi")
+    dates = sorted(r.date for r in staged.select("date").distinct().collect())
+    on_dates = F.col("date").isin(dates)
+    prompts = warehouse.read("user_prompts", version).where(on_dates).join(touched, "session_id", "left_semi")
+    others = stored.join(touched, "session_id", "left_anti")
+    # Cut from the files that it replaces.
+    warehouse.replace_buckets("sessions", others.unionByName(dimensions.sessions(staged, prompts)).checkpoint(), version)
+
+    # 3. The rollup of those days. A day may have no attributed request left, so
+    #    its old rows must go too. The rollup has a row per day, model and
+    #    practice: small enough to be written anew.
     star = warehouse.star(version)
-    day_requests = star.api_requests.where(F.col("date").isin(dates))
-    partial = Star(**{**{n: star.table(n) for n in star.names()}, "api_requests": day_requests})
-    rollup = daily_cost_summary(attributed(request_partials(partial.api_requests), partial))
-    # A touched date may have no attributed request left, so its old rows must go
-    # too. The rollup has a row per day, model and practice: small enough to be
-    # written anew, once it is cut from the files that it replaces.
-    other_days = warehouse.read("daily_cost_summary", version).where(~F.col("date").isin(dates))
-    warehouse.overwrite("daily_cost_summary", other_days.unionByName(rollup).checkpoint(), version)
-
-
-def _bucket_rows(warehouse: Warehouse, table: str, version: str, buckets: list[int]) -> DataFrame:
-    """Rows of the given session buckets only (partition pruning on ``bucket``)."""
-    from usagelens import schemas
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    path = f"{warehouse.root}/{version}/{table}"
-    schema = StructType(schemas.STORED[table].fields + [StructField("bucket", IntegerType(), True)])
-    df = warehouse.spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.where(F.col("bucket").isin(buckets)).drop("bucket")
+    day_requests = star.api_requests.where(on_dates)
+    rollup = daily_cost_summary(attributed(request_partials(day_requests), star))
+    warehouse.overwrite("daily_cost_summary", star.daily_cost_summary.where(~on_dates).unionByName(rollup), version)
 
 
 def upsert_employee_exports(warehouse: Warehouse, directory_rows: DataFrame) -> DataFrame:
     """Load directory exports one file at a time in file-name order, upserting by email.
 
-    Each export's cleaned rows replace stored rows with the same email; the
-    stored table is cut from its lineage (checkpointed) before it is
-    overwritten, so no job overwrites a path it reads.
+    Each export's cleaned rows replace stored rows with the same email.
     """
-    version = warehouse._require_version()
+    version = warehouse.require_version()
     rows = read_employees(directory_rows)
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     for name in files:
         stored = warehouse.read("employees", version)
         merged = dimensions.upsert_employees(stored, rows.where(F.col("source_file") == name))
-        warehouse.overwrite("employees", merged.checkpoint(eager=True), version)
+        warehouse.overwrite("employees", merged, version)
     return warehouse.read("employees", version)

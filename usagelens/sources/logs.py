@@ -100,12 +100,13 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     """
     configured(events.sparkSession)
     documents = events.select(
-        "line_id", "position", "arrived_at", "event_id", parse_json_document(F.col("message")).alias("_doc")
+        "line_id", "position", "arrived_at", "event_id", "message", parse_json_document(F.col("message")).alias("_doc")
     )
     message = json_object_fields(F.col("_doc"), "body: variant, attributes: variant, resource: variant, scope: variant")
     decoded = documents.select(
-        "line_id", "position", "arrived_at", "event_id", F.explode(F.array_compact(F.array(message))).alias("_m")
+        "line_id", "position", "arrived_at", "event_id", "message", F.explode(F.array_compact(F.array(message))).alias("_m")
     )
+    texts = F.from_json(strip_ws(F.col("message")), "attributes map<string,string>, resource map<string,string>")
     scope_version = F.try_variant_get(F.col("_m.scope"), "$.version", "variant")
     return decoded.select(
         "line_id",
@@ -113,8 +114,8 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
         "arrived_at",
         "event_id",
         F.coalesce(variant_text(F.col("_m.body")), F.lit("")).alias("body"),
-        variant_map(F.col("_m.attributes")).alias("attributes"),
-        variant_map(F.col("_m.resource")).alias("resource"),
+        variant_map(F.col("_m.attributes"), texts["attributes"]).alias("attributes"),
+        variant_map(F.col("_m.resource"), texts["resource"]).alias("resource"),
         F.coalesce(variant_text(scope_version), F.lit("")).alias("scope_version"),
     )
 

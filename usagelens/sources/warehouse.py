@@ -13,17 +13,23 @@ Layout under a root directory (on shared storage)::
 A full refresh writes a new version and marks it published only after all
 tables are complete, so readers never see a half-written refresh; readers
 take the greatest published version.  Incremental loads append to the facts
-of the published version and replace exactly the date partitions and
-session buckets they touch (dynamic partition overwrite).  Every table is
-read back with its explicit schema, so an empty table keeps its columns.
+of the published version and replace exactly the session buckets they touch
+(dynamic partition overwrite).  The small tables that they replace as a whole
+(employees and the daily rollup) go to a new folder beside the old one, which
+readers follow once it is complete, so a crash never loses a table.  Every
+table is read back with its explicit schema, so an empty table keeps its columns.
+
+Superseded versions and folders are left for the owner of the storage to remove.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -35,14 +41,23 @@ from usagelens.session import storage_root
 
 DATE_PARTITIONED = FACT_TABLES + ("daily_cost_summary",)
 BUCKETED = ("sessions", "session_meta")
-DEFAULT_SESSION_BUCKETS = 64
+#: Tables that are replaced as a whole, each time in a new folder.
+REPLACED_WHOLE = ("employees", "daily_cost_summary")
+#: Least number of session buckets, and the staging rows from which on there are more.
+LEAST_SESSION_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
 
 
-def session_bucket(col: str = "session_id", buckets: int = DEFAULT_SESSION_BUCKETS):
+def session_bucket(col: str, buckets: int):
     """Stable hash bucket of a session id (the partition of sessions and their staging rows)."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _stamp() -> str:
+    """A name that sorts by time."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run under the checkpoint root."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -50,13 +65,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Warehouse:
-    """The stored star schema under ``root``."""
+    """The stored star schema under ``root``.
+
+    A full refresh chooses the number of session buckets by the number of
+    events, unless ``session_buckets`` names it; increments keep it.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        session_buckets: int = DEFAULT_SESSION_BUCKETS,
+        session_buckets: int | None = None,
         parallel_writes: int = 4,
     ):
         self.spark = spark
@@ -69,18 +88,29 @@ class Warehouse:
     def _path(self, version: str, table: str) -> str:
         return f"{self.root}/{version}/{table}"
 
-    def published_version(self) -> str | None:
-        """The greatest published version, or None before the first refresh."""
-        marker = StructType([StructField("version", schemas.StringType(), True)])
+    def _greatest(self, column: str, markers: str) -> str | None:
+        """The greatest value of a column of small marker files, or None where there are none."""
         try:
-            rows = self.spark.read.schema(marker).parquet(f"{self.root}/*/_published").agg(F.max("version")).collect()
-        except Exception as exc:  # no version published yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return self.spark.read.schema(f"{column} string").parquet(markers).agg(F.max(column)).first()[0]
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        return rows[0][0]
 
-    def _require_version(self) -> str:
+    def published_version(self) -> str | None:
+        """The greatest published version, or None before the first refresh."""
+        return self._greatest("version", f"{self.root}/*/_published")
+
+    def bucket_count(self, version: str) -> int:
+        """The number of session buckets of a published version."""
+        return self.spark.read.schema("session_buckets int").parquet(self._path(version, "_published")).first()[0]
+
+    def _folder(self, version: str, table: str) -> str:
+        """Where a table is now."""
+        replaced = self._greatest("folder", self._path(version, f"_replaced/{table}/*")) if table in REPLACED_WHOLE else None
+        return self._path(version, replaced or table)
+
+    def require_version(self) -> str:
         v = self.published_version()
         if v is None:
             raise RuntimeError(f"no published warehouse version under {self.root}")
@@ -90,24 +120,32 @@ class Warehouse:
 
     def read(self, table: str, version: str | None = None) -> DataFrame:
         """A stored table with its explicit schema (partition columns restored in place)."""
-        v = version or self._require_version()
-        schema = schemas.STORED[table]
-        path = self._path(v, table)
+        v = version or self.require_version()
         if table in BUCKETED:
-            with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType(), True)])
-            df = self.spark.read.schema(with_bucket).option("basePath", path).parquet(path)
-            return df.select(*schema.fieldNames())
-        df = self.spark.read.schema(schema).parquet(path)
+            return self.read_buckets(table, v)
+        schema = schemas.STORED[table]
+        return self.spark.read.schema(schema).parquet(self._folder(v, table)).select(*schema.fieldNames())
+
+    def read_buckets(self, table: str, version: str, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the given session buckets (the others aren't read), or of all."""
+        schema, path = schemas.STORED[table], self._path(version, table)
+        with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType(), True)])
+        df = self.spark.read.schema(with_bucket).option("basePath", path).parquet(path)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
         return df.select(*schema.fieldNames())
 
     def star(self, version: str | None = None) -> Star:
-        v = version or self._require_version()
+        v = version or self.require_version()
         return Star(**{n: self.read(n, v) for n in Star.__dataclass_fields__})
 
     # Writing -----------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, version: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-        path = self._path(version, table)
+    def _write(
+        self, df: DataFrame, table: str, version: str, buckets: int | None = None, mode: str = "error",
+        dynamic: bool = False, folder: str | None = None,
+    ) -> None:
+        path = self._path(version, folder or table)
         schema = schemas.STORED[table]
         out = df.select(*schema.fieldNames())
         # ``rebalance`` groups rows of a partition value into few files while
@@ -116,7 +154,7 @@ class Warehouse:
         if table in DATE_PARTITIONED:
             writer = out.hint("rebalance", "date").write.partitionBy("date")
         elif table in BUCKETED:
-            out = out.withColumn("bucket", session_bucket("session_id", self.session_buckets))
+            out = out.withColumn("bucket", session_bucket("session_id", buckets or self.bucket_count(version)))
             writer = out.hint("rebalance", "bucket").write.partitionBy("bucket")
         else:
             writer = out.hint("rebalance").write
@@ -130,28 +168,33 @@ class Warehouse:
         ``extra`` adds run outputs stored beside the tables (rejected events,
         the run report).
         """
-        version = datetime.now(timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        version = "v" + _stamp()
+        buckets = self.session_buckets or max(LEAST_SESSION_BUCKETS, math.ceil(session_meta.count() / ROWS_PER_BUCKET))
         tables = {n: star.table(n) for n in star.names()}
         tables["session_meta"] = session_meta
         tables.update(extra or {})
         # Independent tables are written as concurrent Spark jobs; the version
         # is published only after every write has succeeded.
         with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
-            futures = [pool.submit(self._write, df, name, version) for name, df in tables.items()]
+            futures = [pool.submit(self._write, df, name, version, buckets) for name, df in tables.items()]
             for f in futures:
                 f.result()
-        marker = self.spark.range(1).select(F.lit(version).alias("version"))
-        marker.write.mode("overwrite").parquet(f"{self.root}/{version}/_published")
+        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(buckets).alias("session_buckets"))
+        marker.write.parquet(self._path(version, "_published"))
         return version
 
     def append(self, table: str, rows: DataFrame, version: str | None = None) -> None:
         """Append rows to a date-partitioned fact table or the staging rows."""
-        self._write(rows, table, version or self._require_version(), mode="append")
+        self._write(rows, table, version or self.require_version(), mode="append")
 
-    def replace_partitions(self, table: str, rows: DataFrame, version: str | None = None) -> None:
-        """Replace exactly the date partitions or session buckets present in ``rows``."""
-        self._write(rows, table, version or self._require_version(), mode="overwrite", dynamic=True)
+    def replace_buckets(self, table: str, rows: DataFrame, version: str | None = None) -> None:
+        """Replace exactly the session buckets present in ``rows``."""
+        self._write(rows, table, version or self.require_version(), mode="overwrite", dynamic=True)
 
     def overwrite(self, table: str, rows: DataFrame, version: str | None = None) -> None:
-        """Replace a small table as a whole (the employee dimension, the daily rollup)."""
-        self._write(rows, table, version or self._require_version(), mode="overwrite")
+        """Replace the employees or the daily rollup as a whole; ``rows`` may be derived from the table itself."""
+        version = version or self.require_version()
+        folder = f"{table}-{_stamp()}"
+        self._write(rows, table, version, folder=folder)
+        marker = self.spark.range(1).select(F.lit(folder).alias("folder"))
+        marker.write.parquet(self._path(version, f"_replaced/{table}/{folder}"))
