@@ -1,5 +1,6 @@
 """Single odd values must not stop a job or go unseen. All values are made up for the tests."""
 
+import dataclasses
 import datetime as dt
 import tempfile
 
@@ -11,7 +12,7 @@ from usagelens.functions.timestamps import event_time
 from usagelens.operators import reports
 from usagelens.plans import incremental
 from usagelens.plans.ingestion import ingest
-from usagelens.sources.logs import explode_log_events, parse_log_batches
+from usagelens.sources.logs import decode_event_messages, explode_log_events, parse_log_batches
 from usagelens.sources.warehouse import Warehouse
 
 EMPLOYEES = [("ana@example.com", "Ana", "Core", "L3", "North")]
@@ -23,6 +24,24 @@ def test_repeated_keys_keep_the_last_value(spark):
     assert [e.event_id for e in events] == ["b"]
 
 
+def test_values_that_are_no_strings_keep_their_json_text(spark):
+    attributes = '{"a": 100.0, "b": {"z": 1, "a": [true]}, "c": "x", "d": null, "e": 1, "e": 7.0}'
+    line = batch(("m", '{"attributes": %s, "resource": {"r": "100.0"}}' % attributes))
+    event = decode_event_messages(explode_log_events(parse_log_batches(lines_df(spark, [line])))).first()
+    assert event.attributes == {"a": "100.0", "b": '{"z":1,"a":[true]}', "c": "x", "e": "7.0"}
+    assert event.resource == {"r": "100.0"}
+
+
+def test_a_replay_restores_sessions_that_an_interrupted_load_lost(spark):
+    lines = lines_df(spark, [batch(("r1", message("api_request"))), batch(("r2", message("api_request", session="s2")))])
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="usagelens-lost-"), session_buckets=1)
+    done = ingest(lines, directory_df(spark, EMPLOYEES))
+    without_sessions = dataclasses.replace(done.star, sessions=done.star.sessions.limit(0))
+    warehouse.publish(without_sessions, done.session_meta)
+    incremental.load_increment(warehouse, lines.where("line_id = 1"))
+    assert sorted(r.session_id for r in warehouse.read("sessions").collect()) == ["s1", "s2"]
+
+
 def test_numbers_and_times_at_the_edge(spark):
     rows = spark.createDataFrame([("9223372036854775808",), ("-9223372036854775808",)], "raw string")
     assert [r[0] for r in rows.select(lenient_long(F.col("raw"))).collect()] == [None, -(2**63)]

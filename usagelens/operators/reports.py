@@ -186,12 +186,9 @@ def model_breakdown(requests: DataFrame, by: Keys = ()) -> DataFrame:
     )
 
 
-def model_kpis(requests: DataFrame) -> DataFrame:
+def model_kpis(requests: DataFrame, by: Keys = ()) -> DataFrame:
     """One row over the per-model breakdown; latency is the unweighted mean of model means."""
-    per_model = model_breakdown(requests).select(
-        "model", "request_count", "avg_duration_ms", F.col("total_cost")
-    )
-    return per_model.agg(
+    return model_breakdown(requests, by).groupBy(*by).agg(
         F.coalesce(F.sum("total_cost"), F.lit(0.0)).alias("total_cost"),
         F.coalesce(F.sum("request_count"), F.lit(0)).cast("bigint").alias("total_requests"),
         _rows().cast("bigint").alias("model_count"),
@@ -459,15 +456,16 @@ def tool_details(usage: DataFrame) -> DataFrame:
     return usage.withColumn("avg_duration_ms", pround(F.col("avg_duration_ms"), 0))
 
 
-def tool_kpis(usage: DataFrame) -> DataFrame:
+def tool_kpis(usage: DataFrame, by: Keys = ()) -> DataFrame:
     """One row: total decisions and results, pooled accept and success percentages (unrounded)."""
-    g = usage.agg(
+    g = usage.groupBy(*by).agg(
         F.coalesce(F.sum("total_decisions"), F.lit(0)).cast("bigint").alias("total_decisions"),
         F.coalesce(F.sum("total_results"), F.lit(0)).cast("bigint").alias("total_results"),
         F.coalesce(F.sum("accepted"), F.lit(0)).alias("_acc"),
         F.coalesce(F.sum("succeeded"), F.lit(0)).alias("_ok"),
     )
     return g.select(
+        *by,
         "total_decisions",
         "total_results",
         (_as_double(F.col("_acc")) / F.greatest(F.col("total_decisions"), F.lit(1)) * 100).alias("accept_rate"),
@@ -564,9 +562,9 @@ def practice_details(comparison: DataFrame) -> DataFrame:
     )
 
 
-def team_kpis(comparison: DataFrame) -> DataFrame:
+def team_kpis(comparison: DataFrame, by: Keys = ()) -> DataFrame:
     """One row: practices, and sums of users, sessions and cost."""
-    return comparison.agg(
+    return comparison.groupBy(*by).agg(
         _rows().cast("bigint").alias("practice_count"),
         F.coalesce(F.sum("active_users"), F.lit(0)).cast("bigint").alias("total_users"),
         F.coalesce(F.sum("total_sessions"), F.lit(0)).cast("bigint").alias("total_sessions"),

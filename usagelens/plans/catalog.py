@@ -676,4 +676,5 @@ def approx_session_cost_quartiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard report for every saved filter set, as one long table."""
-    return dashboard.dashboard_snapshot(_star(spark, data_dir), report_filters(spark, data_dir))
+    partials = [part(spark, data_dir) for part in (_requests, _errors, _tools)]
+    return dashboard.dashboard_snapshot(_star(spark, data_dir), *partials, report_filters(spark, data_dir))
