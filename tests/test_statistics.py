@@ -133,3 +133,11 @@ def test_exact_quantiles_match_numpy(spark, buckets):
     assert S.exact_quantiles(empty, "x", [0.5]) == (0, [None])
     one = spark.createDataFrame([(2.5,)], "x double")
     assert S.exact_quantiles(one, "x", [0.25, 0.75], buckets=buckets) == (1, [2.5, 2.5])
+
+
+def test_large_ranges_are_split_again(spark):
+    values = [(i * 7919 % 1000) ** 2 / 7 for i in range(1000)] + [5.0] * 500
+    counted = S._counted(spark.createDataFrame([(v,) for v in values], "v double"), F.col("v"))
+    ranks = [0, 3, 499, 700, 1499]
+    found = S._at_ranks(counted, ranks, buckets=4, ranked_at_once=20)
+    assert found == {rank: sorted(values)[rank] for rank in ranks}

@@ -37,91 +37,88 @@ from usagelens.config import (
 Keys = tuple[str, ...]
 _ALL = "_series_key"
 
+#: Ranges that a series is parted into at once, and the distinct values of a range that one task may rank.
+BUCKETS = 200
+RANKED_AT_ONCE = 1_000_000
 
-def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets: int | None = None) -> tuple[int, list]:
+
+def _counted(df: DataFrame, value: Column) -> DataFrame:
+    """The distinct numbers ``_v`` of a column and how often each occurs, ``_c``."""
+    numbers = df.select(value.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    return numbers.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets: int = BUCKETS) -> tuple[int, list]:
     """Exact quantiles of one numeric column, interpolated at 0-based position ``(n - 1) p``.
 
     Returns ``(n, [q for p in probs])`` (``None`` values when ``n`` is 0).
     A mergeable sketch (``percentile_approx``) proposes ``buckets`` split
     points, every value is counted into its bucket (binary search on the
-    splits), and only the buckets holding the wanted ranks are ranked
-    exactly, one window partition per bucket.  Each step is distributed and
-    its result bounded by ``buckets``; repeated values are counted once per
-    distinct value, so a value held by a third of all rows is one row.
-    By default there is about one bucket per 250,000 values (64 to 4,096),
-    which keeps each exactly ranked bucket small at any scale.
+    splits), and only the buckets holding the wanted ranks are ranked exactly,
+    one window partition per bucket.  A bucket that is still large is split
+    again.  Repeated values are counted once per distinct value, so a value held
+    by a third of all rows is one row.
     """
-    v = values.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    counted = _counted(values, F.col(value)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _select(v, probs, buckets)
+        return _quantiles(counted, probs, buckets)
     finally:
-        v.unpersist()
+        counted.unpersist()
 
 
-def _select(v: DataFrame, probs: list[float], buckets: int | None) -> tuple[int, list]:
+def _quantiles(counted: DataFrame, probs: list[float], buckets: int = BUCKETS) -> tuple[int, list]:
+    n = counted.agg(F.sum("_c")).first()[0]
+    if not n:
+        return 0, [None for _ in probs]
+    places = [(n - 1) * p for p in probs]
+    at = _at_ranks(counted, sorted({rank for x in places for rank in (math.floor(x), math.ceil(x))}), buckets)
+    return n, [at[math.floor(x)] + (x - math.floor(x)) * (at[math.ceil(x)] - at[math.floor(x)]) for x in places]
+
+
+def _at_ranks(counted: DataFrame, ranks: list[int], buckets: int, ranked_at_once: int = RANKED_AT_ONCE) -> dict[int, float]:
+    """The value at each 0-based rank of the counted values."""
     from pyspark.ml.feature import Bucketizer
 
-    n = v.count()
-    if n == 0:
-        return 0, [None for _ in probs]
-    if buckets is None:
-        buckets = min(4096, max(64, n // 250_000))
-    fracs = [i / buckets for i in range(1, buckets)]
-    head = v.agg(F.percentile_approx("_v", fracs, buckets * 10).alias("s")).first()
-    splits = [-math.inf] + sorted(set(head["s"])) + [math.inf]
-    binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(v)
-    counts = {int(r["_b"]): r["c"] for r in binned.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect()}
-    order = sorted(counts)
-    before, start = {}, 0
-    for b in order:
-        before[b] = start
-        start += counts[b]
-
-    def bucket_of(rank: int) -> int:
-        for b in order:
-            if before[b] <= rank < before[b] + counts[b]:
-                return b
-        raise AssertionError("rank outside the series")
-
-    ranks = sorted({r for p in probs for r in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
-    wanted = {r: bucket_of(r) for r in ranks}
-    spark = v.sparkSession
-    targets = spark.createDataFrame(
-        [(float(b), r - before[b]) for r, b in wanted.items()], "_b double, _offset long"
-    )
-    per_value = binned.where(F.col("_b").isin(sorted({float(b) for b in wanted.values()}))).groupBy("_b", "_v").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_value.withColumn("_upto", F.sum("_c").over(w))
-    hits = running.join(F.broadcast(targets), "_b").where(
-        (F.col("_upto") > F.col("_offset")) & (F.col("_upto") - F.col("_c") <= F.col("_offset"))
-    )
-    found = {(r["_b"], r["_offset"]): r["_v"] for r in hits.select("_b", "_offset", "_v").collect()}
-    at = {r: found[(float(b), r - before[b])] for r, b in wanted.items()}
-    out = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(at[lo] + (pos - lo) * (at[hi] - at[lo]))
-    return n, out
+    fractions = [i / buckets for i in range(1, buckets)]
+    splits = counted.agg(F.percentile_approx("_v", fractions, buckets * 10)).first()[0]
+    finite = sorted({x for x in splits if math.isfinite(x)})
+    binned = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol="_v", outputCol="_b").transform(counted)
+    sizes = binned.groupBy("_b").agg(F.sum("_c").alias("values"), F.count(F.lit(1)).alias("distinct"))
+    found: dict[int, float] = {}
+    targets, before = [], 0
+    for size in sorted(sizes.collect()):
+        inside = [rank for rank in ranks if before <= rank < before + size["values"]]
+        if inside and size["distinct"] > ranked_at_once:
+            part = binned.where(F.col("_b") == size["_b"]).select("_v", "_c")
+            within = _at_ranks(part, [rank - before for rank in inside], buckets, ranked_at_once)
+            found |= {before + rank: v for rank, v in within.items()}
+        else:
+            targets += [(size["_b"], before, rank) for rank in inside]
+        before += size["values"]
+    if targets:
+        wanted = counted.sparkSession.createDataFrame(targets, "_b double, _before long, _rank long")
+        so_far = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        near = binned.where(F.col("_b").isin(sorted({b for b, _, _ in targets}))).withColumn("_upto", F.sum("_c").over(so_far))
+        offset = F.col("_rank") - F.col("_before")
+        hits = near.join(F.broadcast(wanted), "_b").where((F.col("_upto") > offset) & (F.col("_upto") - F.col("_c") <= offset))
+        found |= {r["_rank"]: r["_v"] for r in hits.select("_rank", "_v").collect()}
+    return found
 
 
 def _global_stats(df: DataFrame, value: str, zscore: bool, quartiles: bool) -> dict:
     """Median, MAD and quartiles of one whole series by exact distributed selection."""
-    probs = [0.5] + ([0.25, 0.75] if quartiles else [])
-    n, q = exact_quantiles(df, value, probs)
-    stats = {"_median": q[0]}
-    if quartiles:
-        stats["q1"], stats["q3"] = q[1], q[2]
-    if zscore:
-        if n == 0:
-            stats["_mad"] = None
-        else:
-            dev = df.select(F.abs(F.col(value).cast("double") - F.lit(q[0])).alias("_dev"))
-            stats["_mad"] = exact_quantiles(dev, "_dev", [0.5])[1][0]
-    return stats
+    counted = _counted(df, F.col(value)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n, q = _quantiles(counted, [0.5] + ([0.25, 0.75] if quartiles else []))
+        stats = {"_median": q[0]}
+        if quartiles:
+            stats["q1"], stats["q3"] = q[1], q[2]
+        if zscore:
+            distance = F.abs(F.col("_v") - F.lit(q[0]))
+            stats["_mad"] = _quantiles(counted.groupBy(distance.alias("_v")).agg(F.sum("_c").alias("_c")), [0.5])[1][0] if n else None
+        return stats
+    finally:
+        counted.unpersist()
 
 
 def _with_literals(df: DataFrame, stats: dict) -> DataFrame:
