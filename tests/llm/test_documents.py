@@ -2,11 +2,13 @@
 
 import collections
 import itertools
+import os
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from usagelens.llm import mixing, near_duplicates, packing, personal_data, quality_ranking, quality_rules, token_files
 from usagelens.llm.tokens import WordEncoder, tokenizer_spec
@@ -113,23 +115,32 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(component.values()))
 
 
+def library_tokenizer(name):
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def test_encoder_equals_the_library():
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = WordEncoder(tokenizer_spec(name), keep=20)
+        encoder, library = WordEncoder(tokenizer_spec(name), keep=20), library_tokenizer(name)
         texts = [t or "" for t in ODD] + ["it's 'll done...", "<|endoftext|> a", " lead", "trail ", "Ä ö,ü 12 3"]
+        texts += ["one<|endoftext|>\n two <|startoftext|>", "<|ENDOFTEXT|> <|end"]
         for text, ids in zip(texts * 2, encoder.encode(texts) + encoder.encode(texts)):
-            assert memoryview(ids).cast("I").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_added_tokens_in_texts_have_one_id():
+    for name, end in (("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)):
+        assert WordEncoder(tokenizer_spec(name)).encode(["<|endoftext|>"]) == [end.to_bytes(4, "little")]
 
 
 def test_token_files_round_trip(docs):
-    spec = tokenizer_spec("byte_bpe_50k.json")
-    encoder = WordEncoder(spec)
+    spec, library = tokenizer_spec("byte_bpe_50k.json"), library_tokenizer("byte_bpe_50k.json")
     path = token_files.shared_folder(docs.sparkSession, "round-trip")
     token_files.write_token_files(docs, path, spec, end_id=2)
     got = {r.doc_id: r for r in token_files.read_token_files(docs.sparkSession, path, with_ids=True).collect()}
     start = 0
     for doc_id, text in sorted(texts_of(docs).items()):
-        ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+        ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert (got[doc_id].start, got[doc_id].n_tokens, got[doc_id].ids) == (start, len(ids), ids)
         start += len(ids)
 

@@ -40,7 +40,8 @@ class WordEncoder:
     after it.  A text may therefore be cut there, and the ids of its parts
     joined are the ids of the whole.  Parts repeat, so their ids are remembered.
     ``keep`` bounds the remembered parts; past it the memory starts afresh,
-    which changes speed only.  Special-token strings in a text are ordinary text.
+    which changes speed only.  Texts that hold an added token, such as the one for
+    the end of a text, are left to the tokenizer, which gives it its own id.
     """
 
     def __init__(self, spec: str, keep: int = 900_000):
@@ -48,12 +49,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.keep = keep
         self.known: dict[str, bytes] = {"": b""}
         normalizer = self.tokenizer.normalizer
         self.normal = normalizer.normalize_str if normalizer else str
+        # A token that is looked for in normalised text may be in any text.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = ["" if token.normalized and normalizer else token.content for token in added]
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         probe = self.split(self.normal(" Ab"))[0][0]
         self.space, self.lower = probe[:-2], probe.endswith("ab")
@@ -70,7 +73,10 @@ class WordEncoder:
         self._learn(new - odd)
         known, out = self.known, []
         for text, parts in zip(texts, cut):
-            if "\0" in text or (odd and not odd.isdisjoint(parts)):
+            if any(token in text for token in self.added):
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                out.append(struct.pack(f"<{len(ids)}I", *ids))
+            elif "\0" in text or (odd and not odd.isdisjoint(parts)):
                 out.append(b"".join(self._encode_parts(_BEFORE_SPACE.split(text))))
             else:
                 out.append(b"".join([known[p] for p in parts]))
