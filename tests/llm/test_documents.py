@@ -66,6 +66,16 @@ def test_junk_is_an_outlier(spark):
     assert all(row.kept == (row.doc_id < 1000) for row in judged)
 
 
+def test_junk_is_an_outlier_where_it_is_two_fifths_of_a_source(spark):
+    r = random.Random(3)
+    rows = [(k, sentence(r, 120), "en", "s", 0) for k in range(300)]
+    for k in range(200):  # made-up junk: some of the words end in signs
+        words = [w + "***" * (r.random() < 0.5) for w in sentence(r, 120).split()]
+        rows.append((1000 + k, " ".join(words), "en", "s", 0))
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(row.kept == (row.doc_id < 1000) for row in judged)
+
+
 def test_personal_data():
     # Made up for the test: addresses, numbers and accounts of nobody.
     text = "mail a.b@c.d.example, host 10.0.0.255 not 10.0.0.256; card 4111 1111 1111 1111, +1 (555) 010-9999"

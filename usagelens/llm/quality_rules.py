@@ -2,7 +2,7 @@
 
 Each text gives a vector of transformed statistics.  For every language and
 source the minimum-covariance-determinant method finds the centre and spread
-of the half to three quarters of texts that lie closest together, so that junk
+of the little more than half of texts that lie closest together, so that junk
 can't widen the estimate that should expose it.  Texts whose Mahalanobis
 distance from that centre is implausible are rejected.  Everything is built
 from SQL functions.
@@ -22,8 +22,8 @@ from usagelens.llm.storage import without, written
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-#: Share of a group's texts that its estimates rest on, and steps that concentrate them.
-CORE_SHARE = 0.75
+#: Share of a group's texts that its estimates rest on, and steps that concentrate them. The rest may all be junk.
+CORE_SHARE = 0.55
 STEPS = 3
 #: Texts that a language and source needs for estimates of its own; smaller ones share their language's.
 LEAST_TEXTS = 100
