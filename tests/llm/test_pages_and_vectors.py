@@ -15,6 +15,14 @@ def test_article_is_kept_without_what_surrounds_it():
     assert main_text.main_text(PAGE) == "Title\n\nFirst & bold line\n\nSecond\n\nThird"
 
 
+def test_names_that_only_contain_a_listed_word_drop_nothing():
+    article = "<article class='post comments-open'><h2 id='search'>Search</h2><section id='related-work'><p>Work</p></section></article>"
+    for around in ("site no-sidebar", "sidebar", "widget"):
+        page = f"<div class='{around}'><div class='banner'>{article}</div></div><div class='comments-area'>No</div>"
+        assert main_text.main_text(page) == "Search\n\nWork"
+    assert main_text.main_text("<div class='site no-sidebar'><p>Text</p><div class='cookie-banner'>No</div></div>") == "Text"
+
+
 def test_dense_lines_are_found_on_pages_without_an_article_element():
     text = "A sentence that goes on for quite a while, as those of articles do. " * 2
     page = f"<div><a href=a>One link</a></div><div><p>{text}</p><p>{text}</p></div><div class='sidebar'>x</div>"

@@ -9,6 +9,7 @@ ends, and the text between the two is kept.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections.abc import Iterator
@@ -50,10 +51,26 @@ _DROPPED_NAMES = set(
 #: Names that say header: dropped outside an article, but an article's own header holds its title.
 _HEADER_NAMES = {"header", "topbar"}
 _ARTICLE_NAMES = {"articlebody", "main"}
+#: Words that may stand beside these in one name, as in "comments-area". Others change what it says, as in "no-sidebar".
+_BESIDE_NAMES = set(
+    "area article articles bar block body bottom box button buttons container content desktop email entry form global "
+    "google inner item items left link links list main mobile page post posts primary right secondary section site slot "
+    "social stories text title top unit wrap wrapper".split()
+)
+_KNOWN_NAMES = _DROPPED_NAMES | _HEADER_NAMES | _BESIDE_NAMES
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_COMMENT_NAMES = {"comment", "comments", "disqus", "respond"}
+
+
+@functools.lru_cache(maxsize=10_000)
+def _words(name: str) -> frozenset[str]:
+    """The words of a name, or none if one of them isn't known."""
+    words = frozenset(w for w in re.split(r"[^a-z0-9]+", name) if w and not w.isdigit())
+    return words if words <= _KNOWN_NAMES else frozenset()
 
 
-def _kind(tag: str, attributes: str, in_article: bool) -> str:
-    """"drop", "article" or "" for an element."""
+def _kind(tag: str, attributes: str, in_article: bool, around_article: bool) -> str:
+    """"drop", "article" or "" for an element; articles and what is around them are not dropped by name."""
     if tag in _DROPPED or (tag == "header" and not in_article):
         return "drop"
     if attributes:
@@ -61,22 +78,30 @@ def _kind(tag: str, attributes: str, in_article: bool) -> str:
             return "drop"
         names = set()
         for name, *values in _NAMES.findall(attributes):
-            value = "".join(values).lower()
-            if name.lower() in ("role", "itemprop"):
-                if value in _ARTICLE_NAMES:
-                    return "article"
-            names.update(re.split(r"[^a-z0-9]+", value))
-        if tag not in ("html", "body", "main") and (
+            name, value = name.lower(), "".join(values).lower()
+            if name in ("role", "itemprop") and value in _ARTICLE_NAMES:
+                return "article"
+            if name == "class":
+                names.update(*map(_words, value.split()))
+            elif tag == "section":  # its id often repeats its heading
+                names.update(_words(value) & _COMMENT_NAMES if name in ("id", "aria-label") else _words(value))
+            elif tag not in _HEADINGS:
+                names.update(_words(value))
+        if not around_article and tag not in ("html", "body", "main", "article") and (
             names & _DROPPED_NAMES or (not in_article and names & _HEADER_NAMES)
         ):
             return "drop"
     return "article" if tag in ("article", "main") else ""
 
 
-def page_lines(page: str) -> list[tuple[str, int, int]]:
-    """(text, characters inside links, number of the enclosing article or 0) of each line of a page."""
+def page_lines(page: str, around: set[int]) -> list[tuple[str, int, int]]:
+    """(text, characters inside links, number of the enclosing article or 0) of each line of a page.
+
+    Elements that start at a place in ``around`` are not dropped by name.  The
+    places of dropped elements that turn out to hold an article are added to it.
+    """
     lines: list[tuple[str, int, int]] = []
-    stack: list[tuple[str, str, int]] = []  # tag, kind, article number
+    stack: list[tuple[str, str, int, int]] = []  # tag, kind, article number, place
     text: list[str] = []
     linked = in_link = dropping = article = articles = at = 0
 
@@ -91,7 +116,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     def close(depth: int) -> None:
         nonlocal dropping, article
         while len(stack) > depth:
-            _, kind, before = stack.pop()
+            _, kind, before, _ = stack.pop()
             if kind == "drop":
                 dropping -= 1
                 if not dropping:
@@ -122,12 +147,17 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
             close(len(stack) - 1)
         if tag in _VOID or m[4].endswith("/"):
             continue
-        kind = "" if dropping else _kind(tag, m[4], article > 0)
+        if dropping and (tag in ("article", "main") or "articlebody" in m[4].lower()):
+            for *_, place in reversed(stack):
+                if place in around:
+                    break
+                around.add(place)
+        kind = "" if dropping else _kind(tag, m[4], article > 0, m.start() in around)
         if kind == "drop":
             dropping += 1
             in_link = 0
         if kind or dropping or tag in _BLOCKS:
-            stack.append((tag, kind, article))
+            stack.append((tag, kind, article, m.start()))
         if kind == "article":
             articles += 1
             article = articles
@@ -146,7 +176,10 @@ def main_text(page: str | None) -> str:
     """
     if not page:
         return ""
-    lines = page_lines(page)
+    around: set[int] = set()
+    lines = page_lines(page, around)
+    if around and sum(len(line) for line, _, article in lines if article) < SURGE_CHARS:
+        lines = page_lines(page, around)  # the article itself was inside a dropped element
     sizes: dict[int, int] = {}
     for line, _, article in lines:
         if article and line:
