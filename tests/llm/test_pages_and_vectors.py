@@ -29,6 +29,21 @@ def test_dense_lines_are_found_on_pages_without_an_article_element():
     assert main_text.main_text(page) == f"{text.strip()}\n\n{text.strip()}"
 
 
+def test_inner_articles_are_part_of_the_one_around_them():
+    assert main_text.main_text("<main><h1>Title</h1><article><p>Text</p></article></main>") == "Title\n\nText"
+    body = "<div itemprop='articleBody'><p>Text</p></div>"
+    assert main_text.main_text(f"<article><h1>Title</h1>{body}<p>More</p>{body}</article>") == "Title\n\nText\n\nMore\n\nText"
+    several = "<main><h1>News</h1><article><p>Short</p></article><article><p>Longer text</p></article></main>"
+    assert main_text.main_text(several) == "Longer text"
+
+
+def test_links_inside_an_article_cut_nothing_off():
+    text = ("A sentence that goes on for quite a while, as those of articles do. " * 2).strip()
+    links = "<p><a href=a>Read this too</a></p>" * 4
+    page = f"<div>{links}<p>{text}</p>{links}<p>{text} {text}</p>{links}</div>"
+    assert main_text.main_text(page) == f"{text}\n\n{text} {text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut off <a hre"), (4, "u", "plain words"), (5, "u", "<" * 5000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("text", F.lit("clash"))

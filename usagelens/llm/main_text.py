@@ -3,8 +3,9 @@
 Markup is stripped so that each block element leaves one line.  Elements that
 never hold the article (menus, forms, scripts, adverts, reader comments and so
 on) leave an empty line.  Text lengths are summed over sliding windows of
-lines.  Where the sum surges the article begins, where it dives to nothing it
-ends, and the text between the two is kept.
+lines.  Where the sum surges a dense region begins, where it dives to nothing
+it ends.  The text of all dense regions is kept, since adverts and lists of
+links may part an article.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -94,6 +96,23 @@ def _kind(tag: str, attributes: str, in_article: bool, around_article: bool) ->
     return "article" if tag in ("article", "main") else ""
 
 
+def _whole_articles(lines: list[tuple[str, int, int]], outer: list[int]) -> list[tuple[str, int, int]]:
+    """``lines`` with an inner article counted as part of the one around it, unless that holds several.
+
+    ``outer`` has the number of the article around each article, or 0.
+    """
+    filled = {article for line, _, article in lines if line}
+    for article in range(len(outer) - 1, 0, -1):
+        if article in filled:
+            filled.add(outer[article])
+    inner = Counter(outer[article] for article in filled)
+    whole = [0]
+    for article in range(1, len(outer)):
+        around = outer[article]
+        whole.append(whole[around] if around and inner[around] == 1 else article)
+    return [(line, linked, whole[article]) for line, linked, article in lines]
+
+
 def page_lines(page: str, around: set[int]) -> list[tuple[str, int, int]]:
     """(text, characters inside links, number of the enclosing article or 0) of each line of a page.
 
@@ -103,7 +122,8 @@ def page_lines(page: str, around: set[int]) -> list[tuple[str, int, int]]:
     lines: list[tuple[str, int, int]] = []
     stack: list[tuple[str, str, int, int]] = []  # tag, kind, article number, place
     text: list[str] = []
-    linked = in_link = dropping = article = articles = at = 0
+    outer = [0]  # by article number, the article around it
+    linked = in_link = dropping = article = at = 0
 
     def end_line() -> None:
         nonlocal linked
@@ -158,13 +178,13 @@ def page_lines(page: str, around: set[int]) -> list[tuple[str, int, int]]:
             in_link = 0
         if kind or dropping or tag in _BLOCKS:
             stack.append((tag, kind, article, m.start()))
-        if kind == "article":
-            articles += 1
-            article = articles
+        if kind == "article" and (tag == "article" or not article):
+            outer.append(article)
+            article = len(outer) - 1
     if not dropping:
         text.append(page[at:])
         end_line()
-    return lines
+    return _whole_articles(lines, outer)
 
 
 def main_text(page: str | None) -> str:
@@ -195,21 +215,18 @@ def main_text(page: str | None) -> str:
     for k, weight in enumerate(weights):
         total += weight - (weights[k - WINDOW_LINES] if k >= WINDOW_LINES else 0)
         window.append(total)
-    regions: list[tuple[int, int, int]] = []
+    regions: list[tuple[int, int]] = []
     start = None
     for k, total in enumerate([*window, 0]):
         if start is None and total >= surge:
             start = max(0, k - WINDOW_LINES + 1)
         elif start is not None and total == 0:
-            regions.append((sum(weights[start:k]), start, k))
+            regions.append((start, k))
             start = None
-    if not regions:
-        return ""
-    if sizes:
-        first, last = regions[0][1], regions[-1][2]
-    else:
-        _, first, last = max(regions, key=lambda r: (r[0], -r[1]))
-    return "\n\n".join(line for (line, _, _), weight in zip(lines[first:last], weights[first:last]) if weight)
+    if sizes and regions:
+        regions = [(regions[0][0], regions[-1][1])]
+    kept = (k for start, end in regions for k in range(start, end) if weights[k])
+    return "\n\n".join(lines[k][0] for k in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
