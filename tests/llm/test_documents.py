@@ -125,6 +125,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(component.values()))
 
 
+def test_copies_without_a_doc_id_leave_the_others_linked(spark):
+    r = random.Random(7)
+    text = sentence(r, 100)
+    large = 2**60 + 1  # no float holds it
+    rows = [(None, text), (large, text), (large + 1, text), (large + 2, text + " more"), (None, text), (5, sentence(r, 100))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    got = collections.Counter((row.doc_id, row.component_id) for row in near_duplicates.near_duplicate_classes(table).collect())
+    assert got == {(None, None): 2, (large, large): 1, (large + 1, large): 1, (large + 2, large): 1, (5, 5): 1}
+    kept = near_duplicates.first_of_each_class(table).collect()
+    assert collections.Counter(row.doc_id for row in kept) == {None: 2, large: 1, 5: 1}
+
+
 def library_tokenizer(name):
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 

@@ -70,7 +70,10 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, and for texts with words the fingerprint of their set and its registers."""
+    """doc_id, n_shingles, and for texts with words the fingerprint of their set and its registers.
+
+    A null doc_id travels as a flag: pandas would turn all ids beside it into floats.
+    """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,14 +84,17 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 rows = iter(registers(filled)) if filled else iter(())
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy(),
+                    "unnamed": part["unnamed"].to_numpy(),
                     "n_shingles": [len(s) for s in sets],
                     "fingerprint": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                     "registers": [next(rows).tobytes() if len(s) else None for s in sets],
                 })
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id bigint, n_shingles bigint, fingerprint binary, registers binary"
+    flagged = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnull("doc_id").alias("unnamed"), "text")
+    sketches = flagged.mapInPandas(
+        sketch, "doc_id bigint, unnamed boolean, n_shingles bigint, fingerprint binary, registers binary"
     )
+    return sketches.withColumn("doc_id", F.when(~F.col("unnamed"), F.col("doc_id"))).drop("unnamed")
 
 
 def _bands(classes: DataFrame) -> DataFrame:
@@ -236,11 +242,12 @@ def _links_beyond_leaders(members: DataFrame, components: DataFrame, docs: DataF
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the least doc_id that links lead to) of each document.
 
-    Null texts and texts without words have no shingles and no links.
+    Null texts and texts without words have no shingles and no links.  Rows
+    without a doc_id take no part in the search; their component_id is null.
     """
     sketches = written(_sketches(docs), "sketches")
     classes = written(
-        sketches.where("fingerprint is not null").groupBy("fingerprint")
+        sketches.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
         .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first")).select("fingerprint", "first.*"),
         "classes",
     )
@@ -256,11 +263,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         components.toDF("first_doc", "component"), "first_doc", "left"
     ).select("fingerprint", F.coalesce("component", "first_doc").alias("component"))
     return sketches.select("doc_id", "n_shingles", "fingerprint").join(of_class, "fingerprint", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id", "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     )
 
 
 def first_of_each_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document has the least doc_id of its class of near-duplicates."""
+    """The rows of ``docs`` whose document has the least doc_id of its class of near-duplicates.
+
+    Rows without a doc_id are kept.
+    """
     others = near_duplicate_classes(docs).where("doc_id <> component_id").select("doc_id")
     return without(docs, others)
