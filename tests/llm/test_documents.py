@@ -198,6 +198,12 @@ def test_shortage_goes_to_siblings_first(spark):
     assert {(r.domain, r.source): round(r.budget) for r in budgets} == {("x", "a"): 10, ("x", "b"): 190, ("y", "a"): 200}
 
 
+def test_texts_without_spaces_count_by_their_length(spark):
+    texts = [None, "", "two words", "\u6f22\u5b57" * 50, "\u0e44\u0e17\u0e22" * 10]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert [r.n for r in table.select(mixing.word_count().alias("n")).collect()] == [1, 1, 2, 101, 31]
+
+
 def test_mix_repeats_small_sources_and_keeps_columns(spark):
     rows = [(k, "one two three four", "en", "big" if k >= 100 else "small", 0) for k in range(1000)]
     table = spark.createDataFrame(rows, SCHEMA).withColumn("a.b", F.lit(1)).withColumn("tokens", F.lit("clash"))

@@ -19,12 +19,18 @@ from usagelens.llm.storage import written
 
 #: Slots that a leaf's order is counted in, so that no task needs a whole leaf.
 SLOTS = 4096
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def word_count(text: str = "text") -> Column:
-    """Words of a text, as a measure of its tokens; null and empty texts count as one, as their end is a token."""
+    """Words of a text, as a measure of its tokens; null and empty texts count as one, as their end is a token.
+
+    Each character of a script without spaces counts as a word.
+    """
     text = F.coalesce(F.col(text), F.lit(""))
-    return F.greatest(F.lit(1), F.char_length(text) - F.char_length(F.translate(text, " \n\t", "")) + 1).cast("bigint")
+    unspaced = F.char_length(F.regexp_replace(text, f"[^{UNSPACED}]+", ""))
+    return (F.char_length(text) - F.char_length(F.translate(text, " \n\t", "")) + unspaced + 1).cast("bigint")
 
 
 def _share_out(nodes: DataFrame, parent: Sequence[str], weight: Column) -> DataFrame:
