@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm import (
+    digest_index,
     main_text,
     mixing,
     near_duplicates,
@@ -17,6 +18,7 @@ from usagelens.llm import (
     url_filter,
     vector_search,
 )
+from usagelens.llm.storage import shared_folder
 from usagelens.llm.tokens import tokenizer_spec
 
 #: Verdicts for hosts and paths that hold whatever the blocklist says.
@@ -113,3 +115,9 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of a training mix with four fifths of the corpus's tokens, once for each epoch that takes them."""
     return mixing.mix(_table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS, from_counts=True)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with equal texts, by an index of digests that this run starts."""
+    index = digest_index.DigestIndex(spark, shared_folder(spark, "digest-index"))
+    return digest_index.deduplicate(_table(spark, folder, "documents"), index)
