@@ -44,6 +44,32 @@ def test_links_inside_an_article_cut_nothing_off():
     assert main_text.main_text(page) == f"{text}\n\n{text} {text}"
 
 
+def test_a_head_that_is_never_closed_ends_at_the_first_block():
+    assert main_text.main_text("<html><head><title>T</title><meta x><body><article><p>Text</p></article>") == "Text"
+    assert main_text.main_text("<head><title>T</title><article><p>Text</p></article>") == "Text"
+
+
+def test_only_the_attribute_named_hidden_hides():
+    for attributes in ("data-title='The hidden cost'", 'style="overflow: hidden ;"', "title='hidden'", "data-url=http://x/", "hiddenx"):
+        assert main_text.main_text(f"<article {attributes}><p>A <a title='A hidden gem'>link</a></p></article>") == "A link"
+    for attributes in ("hidden", "class=x hidden=''", "aria-hidden=true", "style='color: red; display : none'"):
+        assert main_text.main_text(f"<article><p>Text</p><div {attributes}><p>No</p></div></article>") == "Text"
+
+
+def test_ids_of_pages_stay_as_they_are(spark):
+    large = 2**60 + 1  # no float holds it
+    pages = spark.createDataFrame([(None, "u", "a"), (large, "u", "b")], "page_id bigint, url string, html string").coalesce(1)
+    assert {(r.page_id, r.text) for r in main_text.extract_main_text(pages).collect()} == {(None, "a"), (large, "b")}
+
+
+def test_vectors_without_an_id_take_no_part(spark):
+    large = 2**60 + 1
+    rows = [(None, [9.0]), (large, [1.0]), (5, [2.0]), (6, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1)
+    got = vector_search.top_products(vectors, F.col("vec_id") == 5, k=3).collect()
+    assert [(r.rank, r.vec_id) for r in sorted(got, key=lambda r: r.rank)] == [(1, 6), (2, large)]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article><p>cut off <a hre"), (4, "u", "plain words"), (5, "u", "<" * 5000)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("text", F.lit("clash"))

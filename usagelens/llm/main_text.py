@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Lines in a window, and the window length of text at which the article is taken to begin
 #: on a page without an <article> or <main> element.
@@ -29,8 +30,11 @@ _TAG = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+#: A slash that closes an element at once; one at the end of an unquoted value is part of it.
+_CLOSED = re.compile(r"(?:^|[\s\"'])/$")
+_NAMES = {"class", "id", "role", "itemprop", "aria-label"}
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
@@ -76,11 +80,13 @@ def _kind(tag: str, attributes: str, in_article: bool, around_article: bool) ->
     if tag in _DROPPED or (tag == "header" and not in_article):
         return "drop"
     if attributes:
-        if _HIDDEN.search(attributes):
-            return "drop"
         names = set()
-        for name, *values in _NAMES.findall(attributes):
-            name, value = name.lower(), "".join(values).lower()
+        found = [(name.lower(), "".join(values).lower()) for name, *values in _ATTRIBUTE.findall(attributes)]
+        if any(name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and _NOT_SHOWN.search(value)) for name, value in found):
+            return "drop"
+        for name, value in found:
+            if name not in _NAMES:
+                continue
             if name in ("role", "itemprop") and value in _ARTICLE_NAMES:
                 return "article"
             if name == "class":
@@ -163,9 +169,9 @@ def page_lines(page: str, around: set[int]) -> list[tuple[str, int, int]]:
             if depth is not None:
                 close(depth)
             continue
-        if tag in _BLOCKS and stack and stack[-1][0] == "p":
+        if tag in _BLOCKS and stack and stack[-1][0] in ("p", "head"):  # they end here if nothing closed them
             close(len(stack) - 1)
-        if tag in _VOID or m[4].endswith("/"):
+        if tag in _VOID or _CLOSED.search(m[4]):
             continue
         if dropping and (tag in ("article", "main") or "articlebody" in m[4].lower()):
             for *_, place in reversed(stack):
@@ -230,7 +236,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars (code points) of each page's main text, one row per row of ``pages``."""
+    """page_id, url, text and n_chars (code points) of each page's main text, one row per row of ``pages``.
+
+    page_id and url stay as they are, null too; a null page has an empty text.
+    """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -239,6 +248,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 "page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts],
             })
 
-    columns = pages.select("page_id", "url", "html")
-    ids = columns.schema["page_id"].dataType.simpleString()
-    return columns.mapInPandas(extract, f"page_id {ids}, url string, text string, n_chars bigint")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
+    columns = pages.select(F.col("page_id").cast("string"), "url", "html")
+    texts = columns.mapInPandas(extract, "page_id string, url string, text string, n_chars bigint")
+    return texts.withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))

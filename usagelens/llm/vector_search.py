@@ -187,12 +187,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     Ties go to the smaller vec_id; a query with fewer than ``k`` other vectors
     has all of them.  Vectors that are null, empty, or hold null or non-finite components
-    take no part.  Every block of queries meets every block of vectors, and
+    take no part, nor do those without a vec_id.  Every block of queries meets every block of vectors, and
     only ``k`` rows for each query leave a block.
     """
     value = F.col("embedding")
     finite = F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    usable = vectors.select("vec_id", F.col("embedding")).where(value.isNotNull() & (F.size(value) > 0) & finite)
+    usable = vectors.select("vec_id", F.col("embedding")).where(F.col("vec_id").isNotNull() & value.isNotNull() & (F.size(value) > 0) & finite)
     queries = _blocks(usable.where(is_query).repartition(1 + usable.where(is_query).count() // BLOCK_QUERIES), BLOCK_QUERIES, "query")
     rows = _blocks(usable, BLOCK_VECTORS, "row")
     pairs = written(rows, "index").crossJoin(written(queries, "queries"))
