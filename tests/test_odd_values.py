@@ -18,6 +18,10 @@ from usagelens.sources.warehouse import Warehouse
 EMPLOYEES = [("ana@example.com", "Ana", "Core", "L3", "North")]
 
 
+def one_event(spark, text):
+    return explode_log_events(parse_log_batches(lines_df(spark, [batch(("m", text))])))
+
+
 def test_repeated_keys_keep_the_last_value(spark):
     line = '{"logEvents": [], "logEvents": [{"id": "a", "id": "b", "message": "{}"}]}'
     events = explode_log_events(parse_log_batches(lines_df(spark, [line]))).collect()
@@ -32,6 +36,30 @@ def test_values_that_are_no_strings_keep_their_json_text(spark):
     assert event.resource == {"r": "100.0"}
 
 
+def test_numbers_stay_as_they_were_written(spark):
+    numbers = '{"a": 1.50, "b": 1e3, "c": 12345678901234567890.10, "d": "1.50", "e": [1.50, "2.0", {"f": -0.0}], "g": "\\\\\\" 1.0"}'
+    line = batch(("i", '{"attributes": %s}' % numbers)).replace('"id": "i"', '"id": 100.0')
+    line = line.replace("[{", '[7.0, {"id": "s"}, {"id": null}, {}, {"id": {"k": 1.50}}, {', 1)
+    events = explode_log_events(parse_log_batches(lines_df(spark, [line])))
+    assert [(e.position, e.event_id) for e in events.collect()] == [(1, "s"), (2, ""), (3, ""), (4, '{"k":1.50}'), (5, "100.0")]
+    assert decode_event_messages(events).first().attributes == {
+        "a": "1.50", "b": "1e3", "c": "12345678901234567890.10", "d": "1.50", "e": '[1.50,"2.0",{"f":-0.0}]', "g": '\\" 1.0',
+    }
+
+
+def test_strings_and_numbers_of_any_size_are_kept(spark):
+    digits, deep = "1" * 2000, "[" * 400 + "]" * 400
+    event = decode_event_messages(one_event(spark, '{"attributes": {"n": %s, "deep": %s}}' % (digits, deep))).first()
+    assert event.attributes == {"n": digits, "deep": deep}
+    event = decode_event_messages(one_event(spark, '{"attributes": {"prompt": "%s"}}' % ("x" * 21_000_000)))
+    assert event.select(F.length(F.col("attributes")["prompt"])).first()[0] == 21_000_000
+
+
+def test_text_that_is_almost_json_is_no_batch(spark):
+    bad = ["{'a': 1}", '{"a": NaN}', '{"a": 1} {}', '{"a": 1', "[1]", "null", "", '{"a": %s}' % ("[" * 5000 + "]" * 5000), '{"a": 01}', '{"a": "tab\there"}']
+    assert parse_log_batches(lines_df(spark, bad)).count() == 0
+
+
 def test_a_replay_restores_sessions_that_an_interrupted_load_lost(spark):
     lines = lines_df(spark, [batch(("r1", message("api_request"))), batch(("r2", message("api_request", session="s2")))])
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="usagelens-lost-"), session_buckets=1)

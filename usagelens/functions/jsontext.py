@@ -1,8 +1,13 @@
 """String and JSON (Variant) expressions.
 
-JSON is decoded with ``try_parse_json`` into Spark's VARIANT type, which is
-strict about syntax (truncation, single quotes, bare NaN) and keeps each
+JSON is decoded with ``from_json`` into Spark's VARIANT type, which keeps each
 value's JSON type, so a string can be told apart from a number or an object.
+The options make it strict about syntax (truncation, single quotes, bare NaN)
+and lift the parser's limits on long strings and numbers.  Values nested over a
+thousand deep stay malformed, since they would exhaust a task's stack.
+
+A VARIANT forgets how a number was written.  Where that matters, numbers are
+first turned into marked strings in the JSON text, see :func:`exact_texts`.
 """
 
 from __future__ import annotations
@@ -21,6 +26,19 @@ WHITE_SPACE = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
+PARSER = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+# A number in JSON text, after anything but numbers since the last one; strings are skipped whole.
+# All loops are possessive, so they need no stack however long the text is.
+_NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'
+# The noncharacter U+FDD0, which texts that are exchanged never hold.
+_MARK = "\ufdd0"
+
 # Appended after a document so that trailing text is caught: the parser
 # stops at the end of the first value, so ``[doc,"\u0000"]`` only yields a
 # second element equal to the NUL sentinel when ``doc`` is exactly one value.
@@ -36,9 +54,30 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+def strip_document(text: Column) -> Column:
+    """:func:`strip_ws` for long texts: trimming allocates eight times a text's size, so it is left out if both ends are visible."""
+    ends = (F.contains(F.lit(WHITE_SPACE), end(text, F.lit(1))) for end in (F.left, F.right))
+    return F.when(next(ends) | next(ends), strip_ws(text)).otherwise(text)
+
+
 def parse_json_document(text: Column) -> Column:
     """``text`` wrapped as ``[text,"\u0000"]`` and parsed (VARIANT), NULL when malformed."""
-    return F.try_parse_json(F.concat(F.lit("["), strip_ws(text), F.lit("," + _SENTINEL_JSON + "]")))
+    return F.from_json(F.concat(F.lit("["), strip_document(text), F.lit("," + _SENTINEL_JSON + "]")), "variant", PARSER)
+
+
+def exact_texts(text: Column, schema: str) -> Column:
+    """A JSON object read as strings: those of the document as they are, all other values as their JSON text.
+
+    ``schema`` is a DDL field list of strings, arrays of strings or maps to
+    strings.  Numbers stand as marked strings in the values, so that ``1.50``
+    and ``1e3`` stay as they were written; :func:`unmarked` removes the marks.
+    """
+    return F.from_json(F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"'), schema, PARSER)
+
+
+def unmarked(value: Column) -> Column:
+    """A value of :func:`exact_texts` as JSON text, with its numbers as they were written."""
+    return F.regexp_replace(value, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")
 
 
 def json_object_fields(document: Column, fields: str) -> Column:
@@ -64,13 +103,14 @@ def _is_null(v: Column) -> Column:
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def _is_string(v: Column) -> Column:
+def is_string(v: Column) -> Column:
+    """Whether a VARIANT is a JSON string."""
     return F.schema_of_variant(v) == "STRING"
 
 
 def variant_string(v: Column) -> Column:
     """The value of a JSON string, NULL for any other JSON type or absence."""
-    return F.when(_is_string(v), F.variant_get(v, "$", "string"))
+    return F.when(is_string(v), F.variant_get(v, "$", "string"))
 
 
 def variant_text(v: Column) -> Column:
@@ -85,9 +125,8 @@ def variant_text(v: Column) -> Column:
 def variant_map(v: Column, texts: Column) -> Column:
     """An object as ``map<string,string>``: strings as they are, other values as their JSON text, null values left out.
 
-    Absent or non-object values give an empty map.  A VARIANT forgets how a
-    number was written (``100.0``) and the order of keys, so the texts of values
-    that aren't strings come from ``texts``, the same object read as
+    Absent or non-object values give an empty map.  The texts of values that
+    aren't strings come from ``texts``, the same object by :func:`exact_texts` as
     ``map<string,string>``.  It is only evaluated where there are such values.
     """
     as_map = F.coalesce(
@@ -99,11 +138,11 @@ def variant_map(v: Column, texts: Column) -> Column:
     def with_texts(entries: Column) -> Column:
         def value(k: Column, x: Column) -> Column:
             last = F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))
-            return F.when(_is_string(x), variant_text(x)).otherwise(F.coalesce(last["value"], variant_text(x)))
+            return F.when(is_string(x), variant_text(x)).otherwise(F.coalesce(unmarked(last["value"]), variant_text(x)))
 
         return F.transform_values(kept, value)
 
-    only_strings = F.forall(F.map_values(kept), _is_string)
+    only_strings = F.forall(F.map_values(kept), is_string)
     return F.when(only_strings, F.transform_values(kept, lambda _k, x: variant_text(x))).otherwise(
         F.transform(F.array(F.map_entries(texts)), with_texts)[0]
     )

@@ -2,7 +2,7 @@
 
 Each line of a landed JSONL file is one log batch ``{..., "logEvents": [...]}``;
 each event's ``message`` is a second JSON document inside a string.  Both
-levels are decoded on the JVM with ``try_parse_json`` in one narrow stage:
+levels are decoded on the JVM, by ``from_json`` to VARIANT, in one narrow stage:
 no shuffle happens until deduplication.
 
 Arrival order is ``(arrived_at, line_id)`` for lines and
@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from usagelens.session import configured
 from usagelens import schemas
 from usagelens.functions.jsontext import (
+    PARSER,
+    exact_texts,
+    is_string,
     json_object_fields,
     parse_json_document,
-    strip_ws,
+    strip_document,
+    unmarked,
     variant_map,
     variant_string,
     variant_text,
@@ -35,28 +39,29 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_log_batches(lines: DataFrame) -> DataFrame:
     """Lines that hold exactly one JSON object, with their ``logEvents`` elements.
 
-    Columns: ``line_id, arrived_at, log_stream, events`` where ``events`` is
-    the array of elements, each ``struct<id: variant, message: variant>`` for
-    a JSON object and NULL for any other element, or NULL when ``logEvents``
-    is absent, null or not an array.
+    Columns: ``line_id, arrived_at, log_stream, events, elements`` where
+    ``events`` is the array of elements, each ``struct<id: variant, message:
+    variant>`` for a JSON object and NULL for any other element, or NULL when
+    ``logEvents`` is absent, null or not an array.  ``elements`` has the
+    elements' JSON texts if an id isn't a string, else NULL.
     """
     # The parse sits in its own projection and rows are dropped by exploding
     # a zero- or one-element array, so each line is parsed exactly once
     # (a filter would be pushed below the projection and parse again).
     configured(lines.sparkSession)
-    documents = lines.select("line_id", "arrived_at", parse_json_document(F.col("text")).alias("_doc"))
+    documents = lines.select("line_id", "arrived_at", "text", parse_json_document(F.col("text")).alias("_doc"))
     batch = json_object_fields(F.col("_doc"), "logStream: variant, logEvents: variant")
-    parsed = documents.select("line_id", "arrived_at", F.explode(F.array_compact(F.array(batch))).alias("_batch"))
+    parsed = documents.select("line_id", "arrived_at", "text", F.explode(F.array_compact(F.array(batch))).alias("_batch"))
     elements = F.try_variant_get(F.col("_batch.logEvents"), "$", "array<variant>")
     events = F.transform(
         elements, lambda e: F.try_variant_get(e, "$", "struct<id: variant, message: variant>")
     )
-    return parsed.select(
-        "line_id",
-        "arrived_at",
-        variant_string(F.col("_batch.logStream")).alias("log_stream"),
-        events.alias("events"),
+    found = parsed.select(
+        "line_id", "arrived_at", "text", variant_string(F.col("_batch.logStream")).alias("log_stream"), events.alias("events")
     )
+    rewritten = F.exists("events", lambda e: ~F.coalesce(is_string(e["id"]), F.lit(True)))
+    texts = F.when(rewritten, exact_texts(strip_document(F.col("text")), "logEvents array<string>")["logEvents"])
+    return found.select("line_id", "arrived_at", "log_stream", "events", texts.alias("elements"))
 
 
 def read_log_batches(lines: DataFrame) -> DataFrame:
@@ -79,13 +84,15 @@ def explode_log_events(batches: DataFrame) -> DataFrame:
     when it is a JSON string, else NULL.  The epoch timestamp is not used.
     """
     exploded = batches.select(
-        "line_id", "arrived_at", F.posexplode("events").alias("position", "_event")
+        "line_id", "arrived_at", "elements", F.posexplode("events").alias("position", "_event")
     ).where(F.col("_event").isNotNull())
+    as_written = unmarked(F.from_json(F.get("elements", F.col("position")), "id string", PARSER)["id"])
+    own_id = F.when(is_string(F.col("_event.id")), variant_string(F.col("_event.id"))).otherwise(as_written)
     return exploded.select(
         "line_id",
         F.col("position").cast("int").alias("position"),
         "arrived_at",
-        F.coalesce(variant_text(F.col("_event.id")), F.lit("")).alias("event_id"),
+        F.coalesce(own_id, F.lit("")).alias("event_id"),
         variant_string(F.col("_event.message")).alias("message"),
     )
 
@@ -106,7 +113,7 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     decoded = documents.select(
         "line_id", "position", "arrived_at", "event_id", "message", F.explode(F.array_compact(F.array(message))).alias("_m")
     )
-    texts = F.from_json(strip_ws(F.col("message")), "attributes map<string,string>, resource map<string,string>")
+    texts = exact_texts(strip_document(F.col("message")), "attributes map<string,string>, resource map<string,string>")
     scope_version = F.try_variant_get(F.col("_m.scope"), "$.version", "variant")
     return decoded.select(
         "line_id",
@@ -133,5 +140,4 @@ __all__ = [
     "explode_log_events",
     "decode_event_messages",
     "decoded_events",
-    "strip_ws",
 ]
