@@ -74,6 +74,16 @@ def test_per_group_statistics_are_independent(spark):
     assert single.is_anomaly is False
 
 
+def test_daily_series_give_the_same_flags_as_series_of_any_size(spark):
+    r = np.random.default_rng(8)
+    rows = [(m, D0 + dt.timedelta(days=k), v) for m in "abc" for k, v in enumerate([*r.exponential(5, 40).tolist(), 200.0, None])]
+    table = spark.createDataFrame(rows + [("d", D0, None)], "model string, date date, value double")
+    for by in ((), ("model",)):
+        daily, any_size = (S.flag_anomalies(table, "value", by=by, daily=d).orderBy("model", "date").collect() for d in (True, False))
+        assert [r.is_anomaly for r in daily] == [r.is_anomaly for r in any_size] and any(r.is_anomaly for r in daily)
+        assert [r.zscore for r in daily] == pytest.approx([r.zscore for r in any_size])
+
+
 def test_moving_average_rows(spark):
     out = S.moving_average(series(spark, range(20), gap_every=3), "value").orderBy("date").collect()
     avgs = [r.moving_avg for r in out]
@@ -126,9 +136,10 @@ def test_exact_quantiles_match_numpy(spark, buckets):
     values = list(rng.exponential(3.0, 3000).round(3)) + [7.5] * 1500 + list(rng.integers(0, 5, 500).astype(float))
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    n, got = S.exact_quantiles(df, "x", probs, buckets=buckets)
-    assert n == len(values)
-    assert got == pytest.approx(list(np.quantile(values, probs)), rel=1e-12, abs=1e-12)
+    for ranked_at_once in (10, S.RANKED_AT_ONCE):
+        n, got = S.exact_quantiles(df, "x", probs, buckets, ranked_at_once)
+        assert n == len(values)
+        assert got == pytest.approx(list(np.quantile(values, probs)), rel=1e-12, abs=1e-12)
     empty = spark.createDataFrame([], "x double")
     assert S.exact_quantiles(empty, "x", [0.5]) == (0, [None])
     one = spark.createDataFrame([(2.5,)], "x double")

@@ -9,11 +9,15 @@ the row position of the trend), which are per-day rows.
 
 Medians and quartiles are exact, interpolated linearly at 0-based position
 ``(n - 1) p`` (so the median of an even count is the mean of the two middle
-values).  Two methods give the same numbers:
+values).  Three methods give the same numbers:
 
-* per group (``by`` columns, e.g. one series per model): :func:`grouped_quantiles`;
+* series with a value a day (``daily``), which are short however much data there
+  is: one aggregation that sorts a series' values;
+* groups of any size (``by`` columns, e.g. the sessions of each saved filter
+  set): :func:`grouped_quantiles`;
 * one global series of any size (e.g. every session): :func:`exact_quantiles`,
-  a distributed selection that never gathers the series in one task.
+  which counts the distinct values once and selects from these counts, without
+  gathering a large series in one task.
 """
 
 from __future__ import annotations
@@ -48,11 +52,13 @@ def _counted(df: DataFrame, value: Column) -> DataFrame:
     return numbers.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets: int = BUCKETS) -> tuple[int, list]:
+def exact_quantiles(
+    values: DataFrame, value: str, probs: list[float], buckets: int = BUCKETS, ranked_at_once: int = RANKED_AT_ONCE
+) -> tuple[int, list]:
     """Exact quantiles of one numeric column, interpolated at 0-based position ``(n - 1) p``.
 
     Returns ``(n, [q for p in probs])`` (``None`` values when ``n`` is 0).
-    A mergeable sketch (``percentile_approx``) proposes ``buckets`` split
+    Up to ``ranked_at_once`` distinct values are ranked by one task.  Beyond, a mergeable sketch (``percentile_approx``) proposes ``buckets`` split
     points, every value is counted into its bucket (binary search on the
     splits), and only the buckets holding the wanted ranks are ranked exactly,
     one window partition per bucket.  A bucket that is still large is split
@@ -61,17 +67,25 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float], buckets:
     """
     counted = _counted(values, F.col(value)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _quantiles(counted, probs, buckets)
+        return _quantiles(counted, probs, buckets, ranked_at_once)
     finally:
         counted.unpersist()
 
 
-def _quantiles(counted: DataFrame, probs: list[float], buckets: int = BUCKETS) -> tuple[int, list]:
-    n = counted.agg(F.sum("_c")).first()[0]
+def _quantiles(
+    counted: DataFrame, probs: list[float], buckets: int = BUCKETS, ranked_at_once: int = RANKED_AT_ONCE
+) -> tuple[int, list]:
+    n, distinct = counted.agg(F.sum("_c"), F.count(F.lit(1))).first()
     if not n:
         return 0, [None for _ in probs]
     places = [(n - 1) * p for p in probs]
-    at = _at_ranks(counted, sorted({rank for x in places for rank in (math.floor(x), math.ceil(x))}), buckets)
+    ranks = sorted({rank for x in places for rank in (math.floor(x), math.ceil(x))})
+    if distinct <= ranked_at_once:
+        so_far = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        upto = counted.select("_v", F.sum("_c").over(so_far).alias("_upto"))
+        at = dict(zip(ranks, upto.agg(*(F.min(F.when(F.col("_upto") > rank, F.col("_v"))) for rank in ranks)).first()))
+    else:
+        at = _at_ranks(counted, ranks, buckets, ranked_at_once)
     return n, [at[math.floor(x)] + (x - math.floor(x)) * (at[math.ceil(x)] - at[math.floor(x)]) for x in places]
 
 
@@ -138,7 +152,7 @@ def _attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     For a single series the statistics are one row, so they are broadcast.
     """
     side = F.broadcast(stats) if keys == [_ALL] else stats
-    return df.join(side, keys, "inner")
+    return df.join(side, keys, "left")
 
 
 def moving_average(
@@ -185,11 +199,37 @@ def grouped_quantiles(df: DataFrame, value: str, keys: list[str], probs: list[fl
     return found.select(*keys, F.array(*between).alias("_q"))
 
 
-def _medians(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    med = grouped_quantiles(df, value, keys, [0.5]).select(*keys, F.col("_q")[0].alias("_median"))
-    dev = _attach(df.select(*keys, value), med, keys).select(*keys, F.abs(F.col(value) - F.col("_median")).alias("_dev"))
-    mad = grouped_quantiles(dev, "_dev", keys, [0.5]).select(*keys, F.col("_q")[0].alias("_mad"))
-    return med.join(mad, keys)
+def _daily_stats(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """Median, quartiles and median absolute deviation of short series: one sorted array each."""
+
+    def at(values: Column, p: float) -> Column:
+        place = (F.size(values) - 1) * F.lit(p)
+        low, high = (F.get(values, end(place).cast("int")) for end in (F.floor, F.ceil))
+        return low + (place - F.floor(place)) * (high - low)
+
+    number = F.col(value).cast("double")
+    values = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(~F.isnan(number), number))).alias("_vs"))
+    found = values.select(*keys, "_vs", *(at(F.col("_vs"), p).alias(name) for p, name in ((0.5, "_median"), (0.25, "q1"), (0.75, "q3"))))
+    away = F.sort_array(F.transform("_vs", lambda v: F.abs(v - F.col("_median"))))
+    return found.withColumn("_vs", away).select(*keys, "_median", at(F.col("_vs"), 0.5).alias("_mad"), "q1", "q3")
+
+
+def _grouped_stats(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """The same for series of any size."""
+    q = F.col("_q")
+    found = grouped_quantiles(df, value, keys, [0.5, 0.25, 0.75]).select(*keys, q[0].alias("_median"), q[1].alias("q1"), q[2].alias("q3"))
+    dev = _attach(df.select(*keys, value), found, keys).select(*keys, F.abs(F.col(value) - F.col("_median")).alias("_dev"))
+    mad = grouped_quantiles(dev, "_dev", keys, [0.5]).select(*keys, q[0].alias("_mad"))
+    return found.join(mad, keys)
+
+
+def _with_stats(series: DataFrame, value: str, by: Keys, daily: bool, zscore: bool = True, quartiles: bool = True) -> DataFrame:
+    """The rows with ``_median``, ``_mad``, ``q1`` and ``q3`` of their series."""
+    if not by and not daily:
+        return _with_literals(series, _global_stats(series, value, zscore, quartiles))
+    df, keys = _group(series, by)
+    stats = (_daily_stats if daily else _grouped_stats)(df, value, keys)
+    return _attach(df, stats, keys).drop(_ALL)
 
 
 def _zscore(value: str) -> Column:
@@ -197,19 +237,10 @@ def _zscore(value: str) -> Column:
     return F.when(F.col("_mad") == 0, F.lit(0.0)).otherwise(z)
 
 
-def modified_zscore(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
+def modified_zscore(series: DataFrame, value: str, by: Keys = (), daily: bool = False) -> DataFrame:
     """Add ``zscore = 0.6745 (x - median) / MAD``; 0 everywhere when MAD is 0."""
-    if not by:
-        out = _with_literals(series, _global_stats(series, value, zscore=True, quartiles=False))
-        return out.withColumn("zscore", _zscore(value)).drop("_median", "_mad")
-    df, keys = _group(series, by)
-    out = _attach(df, _medians(df, value, keys), keys).withColumn("zscore", _zscore(value))
-    return out.drop("_median", "_mad", _ALL)
-
-
-def _quartiles(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
-    q = grouped_quantiles(df, value, keys, [0.25, 0.75])
-    return q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    out = _with_stats(series, value, by, daily, quartiles=False).withColumn("zscore", _zscore(value))
+    return out.drop("_median", "_mad", "q1", "q3")
 
 
 def _outside_fences(value: str) -> Column:
@@ -219,30 +250,18 @@ def _outside_fences(value: str) -> Column:
     return (F.col(value) < low) | (F.col(value) > high)
 
 
-def iqr_outliers(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
+def iqr_outliers(series: DataFrame, value: str, by: Keys = (), daily: bool = False) -> DataFrame:
     """Add ``q1, q3`` and ``is_outlier``: strictly outside ``[q1 - 1.5 iqr, q3 + 1.5 iqr]``."""
-    if not by:
-        stats = _global_stats(series, value, zscore=False, quartiles=True)
-        out = _with_literals(series, {"q1": stats["q1"], "q3": stats["q3"]})
-        return out.withColumn("is_outlier", _outside_fences(value))
-    df, keys = _group(series, by)
-    out = _attach(df, _quartiles(df, value, keys), keys).withColumn("is_outlier", _outside_fences(value))
-    return out.drop(_ALL)
+    out = _with_stats(series, value, by, daily, zscore=False)
+    return out.withColumn("is_outlier", _outside_fences(value)).drop("_median", "_mad")
 
 
-def flag_anomalies(series: DataFrame, value: str, by: Keys = ()) -> DataFrame:
+def flag_anomalies(series: DataFrame, value: str, by: Keys = (), daily: bool = False) -> DataFrame:
     """Add ``zscore`` and ``is_anomaly``: |z| > 3.5 or outside the IQR fences, both tails."""
-    if by:
-        df, keys = _group(series, by)
-        stats = _medians(df, value, keys).join(_quartiles(df, value, keys), keys)
-        out = _attach(df, stats, keys)
-    else:
-        out = _with_literals(series, _global_stats(series, value, zscore=True, quartiles=True))
+    out = _with_stats(series, value, by, daily)
     z = _zscore(value)
     flagged = (F.abs(z) > F.lit(ZSCORE_THRESHOLD)) | _outside_fences(value)
-    return out.withColumn("zscore", z).withColumn("is_anomaly", flagged).drop(
-        "_median", "_mad", "q1", "q3", _ALL
-    )
+    return out.withColumn("zscore", z).withColumn("is_anomaly", flagged).drop("_median", "_mad", "q1", "q3")
 
 
 def anomaly_counts(flagged: DataFrame, scope: str) -> DataFrame:

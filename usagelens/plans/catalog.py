@@ -577,7 +577,7 @@ def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modified_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     series = _daily(spark, data_dir).select("date", "total_cost")
-    return statistics.modified_zscore(series, "total_cost").select("date", "total_cost", "zscore")
+    return statistics.modified_zscore(series, "total_cost", daily=True).select("date", "total_cost", "zscore")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,14 +587,14 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     series = daily_cost_by_model(spark, data_dir)
-    return statistics.flag_anomalies(series, "cost", by=("model",)).select(
+    return statistics.flag_anomalies(series, "cost", by=("model",), daily=True).select(
         "model", "date", "cost", "zscore", "is_anomaly"
     )
 
 
 def daily_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     series = _daily(spark, data_dir).select("date", "total_cost", "total_requests", "active_users")
-    return statistics.flag_anomalies(series, "total_cost").select(
+    return statistics.flag_anomalies(series, "total_cost", daily=True).select(
         "date", "total_cost", "total_requests", "active_users", "is_anomaly"
     )
 

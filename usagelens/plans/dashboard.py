@@ -59,7 +59,7 @@ def dashboard_snapshot(star: Star, requests: DataFrame, errors: DataFrame, tools
     attempts = kept(attempts, "date").groupBy("filter_id", "attempt").agg(F.sum("count").alias("count"))
 
     def anomalies(series: DataFrame, key: str) -> DataFrame:
-        return statistics.flag_anomalies(series.select("filter_id", key, "total_cost"), "total_cost", by=BY).drop("total_cost")
+        return statistics.flag_anomalies(series.select("filter_id", key, "total_cost"), "total_cost", by=BY, daily=key == "date").drop("total_cost")
 
     tokens = F.col("total_input_tokens") + F.col("total_output_tokens")
     values = F.array(
