@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.config import STAR_TABLES
-from usagelens.operators import clusters, dimensions, facts, reports, statistics, validate
+from usagelens.operators import blocklist, clusters, dimensions, facts, reports, statistics, validate
 from usagelens.operators.star import apply_filters as match_filters
 from usagelens.operators.star import enrich_facts as attribute_requests
 from usagelens.operators.turns import prompt_turns as rebuild_turns
@@ -678,3 +678,9 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard report for every saved filter set, as one long table."""
     partials = [part(spark, data_dir) for part in (_requests, _errors, _tools)]
     return dashboard.dashboard_snapshot(_star(spark, data_dir), *partials, report_filters(spark, data_dir))
+
+
+def url_blocklist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages and hosts that each rule and each list of the blocklist would block."""
+    pages, rules = (configured(spark).read.parquet(_table(data_dir, name)) for name in ("pages", "url_blocklist"))
+    return blocklist.url_blocklist_report(pages, rules)

@@ -2,7 +2,7 @@
 
 Each ``.sql`` file sits beside the code of the query it checks and reads the
 input tables as views named ``log_lines``, ``directory_rows`` and
-``report_filters``.  A file may refer to another query as ``{name}``;
+``report_filters`` (the blocklist report: ``pages`` and ``url_blocklist``).  A file may refer to another query as ``{name}``;
 :func:`reference_sql` fills it in.  ``validated_events`` is the shared
 building block: the two JSON levels decoded with DuckDB's JSON functions and
 every event validated, independently of the Spark code.  The tests compare
@@ -80,6 +80,7 @@ _OPERATORS = (
     "share_of_total",
     "tool_mix_top_tools",
     "tool_mix_matrix",
+    "url_blocklist_report",
 )
 _SOURCES = ("read_employees", "read_log_batches")
 _PLANS = ("run_ingestion", "write_warehouse", "stored_facts")
