@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int) -> Data
 
     A document is its ids followed by ``end_id``; a null text counts as empty.
     ``ids_crc32`` is the checksum of the piece's ids as little-endian unsigned
-    32-bit integers.
+    32-bit integers.  ``doc_id`` stays as it is, null too.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -46,8 +46,10 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int) -> Data
                     rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    schema = "doc_id string, piece int, start bigint, length bigint, ids_crc32 bigint"
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
@@ -99,7 +101,7 @@ def _packed(capacity: int, last: bool):
     """Packs one partition; its unfilled bins stay open if it has a gap and isn't the last round."""
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["doc_id", "piece"], ignore_index=True)
+        part = part.sort_values("row", ignore_index=True)
         lengths = part["length"].tolist()
         own = pd.Series(best_fit_decreasing(lengths, capacity))
         filled = part["length"].groupby(own).transform("sum")
@@ -114,36 +116,41 @@ def _packed(capacity: int, last: bool):
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` with sequence_id, offset and certified.
+    """``pieces``, a stored table, with sequence_id, offset and certified.
 
     Every piece is placed once, sequences have no gaps before their end, and
     no piece is longer than ``capacity``.  ``certified`` says that the piece's
     partition used as few sequences as its lower bound.
     """
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    schema = pieces.select(*columns, F.lit(0).cast("bigint").alias("part")).schema.simpleString()[7:-1].replace(":", " ")
-    schema = schema.replace(",", ", ") + ", bin bigint, offset bigint, certified boolean, open boolean"
-    rest, done = pieces.select(*columns), []
+    schema = (
+        "doc_id string, piece int, start bigint, length bigint, ids_crc32 bigint, row bigint, part bigint,"
+        " bin bigint, offset bigint, certified boolean, open boolean"
+    )
+    # Partitions are dealt by row, so that pieces of a repeated doc_id spread like all others.
+    rest = pieces.select(*columns, F.monotonically_increasing_id().alias("row"))
+    rest, done = rest.withColumn("doc_id", F.col("doc_id").cast("string")), []
     for turn in range(EXCHANGES + 1):
         n = rest.count()
         parts = max(1, round(n / PARTITION_PIECES))
         last = turn == EXCHANGES or (turn > 0 and parts == 1)
-        dealt = rest.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(parts)))
+        dealt = rest.withColumn("part", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(parts)))
         packed = written(dealt.groupBy("part").applyInPandas(_packed(capacity, last), schema), "packing")
         sequence = (F.lit(turn) + (EXCHANGES + 1) * (F.col("part") + parts * F.col("bin"))).alias("sequence_id")
         done.append(packed.where("not open").select(*columns, sequence, "offset", "certified"))
         if last:
             break
-        rest = packed.where("open").select(*columns)
+        rest = packed.where("open").select(*columns, "row")
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out
+    return out.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document's tokens goes; see ``token_pieces`` and ``pack_pieces``.
 
-    An empty table gives an empty result; repeated documents are packed as often as they occur.
+    An empty table gives an empty result; repeated documents are packed as often as they occur,
+    and those with a null doc_id like all others.
     """
     return pack_pieces(written(token_pieces(docs, spec, end_id, capacity), "pieces"), capacity)

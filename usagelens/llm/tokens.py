@@ -6,7 +6,7 @@ import functools
 import os
 import re
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 # Symbols that start a token of their own after a letter; the apostrophe, which may join "'s" to a word, is left out.
 _SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -32,6 +32,23 @@ def word_encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
+class _UnsafeCut(Exception):
+    """A part was cut beside more white space, where joined ids may differ from those of the whole."""
+
+
+class _Parts(dict):
+    """The ids of text parts, each learned when it is first looked up, unless ``before`` has it."""
+
+    def __init__(self, learn: Callable[[str], bytes], before: dict[str, bytes]):
+        super().__init__({"": b""})
+        self.learn, self.before = learn, before
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.before.get(part)
+        self[part] = ids = self.learn(part) if ids is None else ids
+        return ids
+
+
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
@@ -39,8 +56,8 @@ class WordEncoder:
     newline between two visible characters, nor between a letter and a symbol
     after it.  A text may therefore be cut there, and the ids of its parts
     joined are the ids of the whole.  Parts repeat, so their ids are remembered.
-    ``keep`` bounds the remembered parts; past it the memory starts afresh,
-    which changes speed only.  Texts that hold an added token, such as the one for
+    ``keep`` bounds the remembered parts: past half of it, those that weren't used
+    since the last time are forgotten, which changes speed only.  Texts that hold an added token, such as the one for
     the end of a text, are left to the tokenizer, which gives it its own id.
     """
 
@@ -51,7 +68,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = self.tokenizer.model
         self.keep = keep
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = _Parts(self._learned, {})
+        self.tails: dict[str, bytes] = {"": b""}
         normalizer = self.tokenizer.normalizer
         self.normal = normalizer.normalize_str if normalizer else str
         # A token that is looked for in normalised text may be in any text.
@@ -61,49 +79,41 @@ class WordEncoder:
         probe = self.split(self.normal(" Ab"))[0][0]
         self.space, self.lower = probe[:-2], probe.endswith("ab")
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; a null or empty text has none."""
-        texts = [t or "" for t in texts]
-        cut = [t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts]
-        if len(self.known) > self.keep:
-            self.known = {"": b""}
-        new = set().union(*cut).difference(self.known)
-        # A part with space at its end or after its first character was cut at an unsafe place.
-        odd = {p for p in new if p[1:2].isspace() or p[-1:].isspace()}
-        self._learn(new - odd)
-        known, out = self.known, []
-        for text, parts in zip(texts, cut):
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, one text at a time; a null or empty text has none."""
+        for text in texts:
+            text = text or ""
+            if len(self.known) > self.keep / 2:
+                self.known.before = {}
+                self.known, self.tails = _Parts(self._learned, self.known), {"": b""}
             if any(token in text for token in self.added):
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out.append(struct.pack(f"<{len(ids)}I", *ids))
-            elif "\0" in text or (odd and not odd.isdisjoint(parts)):
-                out.append(b"".join(self._encode_parts(_BEFORE_SPACE.split(text))))
+                yield struct.pack(f"<{len(ids)}I", *ids)
+            elif "\0" in text:
+                yield self._joined(_BEFORE_SPACE.split(text))
             else:
-                out.append(b"".join([known[p] for p in parts]))
-        return out
-
-    def _learn(self, parts: Iterable[str]) -> None:
-        known, tokenize, rest = self.known, self.model.tokenize, []
-        tails: dict[str, bytes] = {}
-        for part in parts:
-            word = part.rstrip(_SYMBOLS)
-            letters = word[1:] if word[:1] == " " else word
-            if letters.isascii() and letters.isalpha():
-                tail = part[len(word):]
-                if tail not in tails:
-                    tails[tail] = self._encode_parts([tail])[0] if tail else b""
-                plain = (self.space if word[0] == " " else "") + (letters.lower() if self.lower else letters)
-                found = [t.id for t in tokenize(plain)]
-                known[part] = struct.pack(f"<{len(found)}I", *found) + tails[tail]
-            else:
-                rest.append(part)
-        known.update(zip(rest, self._encode_parts(rest)))
-
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+                try:
+                    parts = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+                    yield b"".join(map(self.known.__getitem__, parts))
+                except _UnsafeCut:
+                    yield self._joined(_BEFORE_SPACE.split(text))
+
+    def _learned(self, part: str) -> bytes:
+        word = part.rstrip(_SYMBOLS)
+        letters = word[1:] if word[:1] == " " else word
+        if letters.isascii() and letters.isalpha():
+            tail = part[len(word):]
+            if tail not in self.tails:
+                self.tails[tail] = self._joined([tail])
+            plain = (self.space if word[0] == " " else "") + (letters.lower() if self.lower else letters)
+            ids = [t.id for t in self.model.tokenize(plain)]
+            return struct.pack(f"<{len(ids)}I", *ids) + self.tails[tail]
+        if part[1:2].isspace() or part[-1:].isspace():
+            raise _UnsafeCut
+        return self._joined([part])
+
+    def _joined(self, parts: list[str]) -> bytes:
         """The library's own steps one by one, which spares it the offsets that nobody reads."""
         normal, split, tokenize = self.normal, self.split, self.model.tokenize
-        out = []
-        for part in parts:
-            found = [t.id for word, _ in split(normal(part)) for t in tokenize(word)]
-            out.append(struct.pack(f"<{len(found)}I", *found))
-        return out
+        ids = [t.id for part in parts for word, _ in split(normal(part)) for t in tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
