@@ -5,6 +5,8 @@ import itertools
 import os
 import random
 import re
+import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 from usagelens.llm import mixing, near_duplicates, packing, personal_data, quality_ranking, quality_rules, token_files
 from usagelens.llm.tokens import WordEncoder, tokenizer_spec
 
+LARGE = 2**60 + 1  # no float holds it
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ODD = [None, "", "   \n\n ", "word", "two words", "a  b\n\nc \n d\te", "x" * 50_000, "same line\nsame line\nsame line", "\0 \u2028 é e\u0301"]
 
@@ -146,13 +149,13 @@ def test_encoder_equals_the_library():
         encoder, library = WordEncoder(tokenizer_spec(name), keep=20), library_tokenizer(name)
         texts = [t or "" for t in ODD] + ["it's 'll done...", "<|endoftext|> a", " lead", "trail ", "Ä ö,ü 12 3"]
         texts += ["one<|endoftext|>\n two <|startoftext|>", "<|ENDOFTEXT|> <|end"]
-        for text, ids in zip(texts * 2, encoder.encode(texts) + encoder.encode(texts)):
+        for text, ids in zip(texts * 2, encoder.encode(texts * 2), strict=True):
             assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_added_tokens_in_texts_have_one_id():
     for name, end in (("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)):
-        assert WordEncoder(tokenizer_spec(name)).encode(["<|endoftext|>"]) == [end.to_bytes(4, "little")]
+        assert list(WordEncoder(tokenizer_spec(name)).encode(["<|endoftext|>"])) == [end.to_bytes(4, "little")]
 
 
 def test_token_files_round_trip(docs):
@@ -164,9 +167,33 @@ def test_token_files_round_trip(docs):
     for doc_id, text in sorted(texts_of(docs).items()):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert (got[doc_id].start, got[doc_id].n_tokens, got[doc_id].ids) == (start, len(ids), ids)
+        assert got[doc_id].ids_crc32 == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         start += len(ids)
 
 
+def test_token_files_keep_null_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 100)
+    rows = [(None, "no id")] * 3 + [(LARGE, "large"), (LARGE + 1, "larger")] + [(7, "again and again")] * 3200
+    got = token_files.store_and_read(spark.createDataFrame(rows, "doc_id bigint, text string"), tokenizer_spec("byte_bpe_50k.json")).collect()
+    assert collections.Counter(r.doc_id for r in got) == {None: 3, LARGE: 1, LARGE + 1: 1, 7: 3200}
+    got.sort(key=lambda r: r.start)
+    assert [r.start for r in got] == [0, *itertools.accumulate(r.n_tokens for r in got[:-1])]
+    assert [r.doc_id for r in got] == [None] * 3 + [7] * 3200 + [LARGE, LARGE + 1]
+
+
+def test_pieces_equal_the_librarys_ids(docs):
+    library, large = library_tokenizer("word_bpe_49k.json"), docs.limit(1).withColumn("doc_id", F.lit(LARGE))
+    table = docs.unionByName(large).unionByName(large.withColumn("doc_id", F.lit(None).cast("bigint")))
+    want = collections.Counter()
+    for row in table.select("doc_id", "text").collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids + [0]
+        for piece, start in enumerate(range(0, len(ids), 300)):
+            own = ids[start:start + 300]
+            want[row.doc_id, piece, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))] += 1
+    packed = packing.pack_documents(table, tokenizer_spec("word_bpe_49k.json"), capacity=300).collect()
+    assert collections.Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == want
+
+
 def test_sequences_hold_every_piece_once(docs):
     packed = packing.pack_documents(docs, tokenizer_spec("word_bpe_49k.json"), capacity=300).collect()
     sequences = collections.defaultdict(list)
@@ -221,6 +248,8 @@ def test_scores_agree_with_held_out_labels(spark):
     scores = quality_ranking.score_documents(table, labels.where("doc_id < 200")).where("doc_id >= 200").collect()
     assert sum((s.score >= 0.5) == (s.doc_id % 4 != 0) for s in scores) >= 0.97 * len(scores)
     assert {s.score for s in quality_ranking.score_documents(table, labels.limit(0)).collect()} == {0.5}
+    no_ids = table.limit(2).withColumn("doc_id", F.when(F.col("doc_id") == 0, LARGE))
+    assert {s.doc_id for s in quality_ranking.score_documents(no_ids, labels).collect()} == {None, LARGE}
 
 
 def test_empty_tables(docs):

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ BLOCK_IDS = 1_000_000
 
 #: Bytes that each of the four ranks of a control byte takes.
 _LENGTHS = np.array([[(control >> (2 * k) & 3) + 1 for k in range(4)] for control in range(256)], np.uint8)
-_BLOCK = "first_doc bigint, doc_ids binary, n_tokens binary, ranked_ids binary, control binary, data binary"
+_BLOCK = "block bigint, null_docs bigint, doc_ids binary, n_tokens binary, ranked_ids binary, control binary, data binary"
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -50,54 +51,60 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def encode_block(doc_ids: list[int], ids: list[bytes]) -> tuple[int, bytes, bytes, bytes, bytes, bytes]:
-    """One block row: its documents, their numbers of ids, the ids by rank, control and data bytes."""
+def encode_block(doc_ids: list[str | None], ids: list[bytes]) -> tuple[int, bytes, bytes, bytes, bytes, bytes]:
+    """A block: its documents, their numbers of ids, the ids by rank, control and data bytes.
+
+    Null doc_ids come first, so their number says which they are.
+    """
     flat = np.frombuffer(b"".join(ids), "<u4")
-    found, places, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(found), np.uint32)
-    rank[order] = np.arange(len(found))
-    control, data = encode_ranks(rank[places])
+    counts = np.bincount(flat)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)].astype("<u4")
+    rank = np.empty(len(counts), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+    control, data = encode_ranks(rank[flat])
     sizes = np.array([len(i) // 4 for i in ids], "<i8")
-    return (
-        int(doc_ids[0]), np.array(doc_ids, "<i8").tobytes(), sizes.tobytes(),
-        found[order].astype("<u4").tobytes(), control, data,
-    )
+    numbers = np.array([int(i or 0) for i in doc_ids], "<i8")
+    return doc_ids.count(None), numbers.tobytes(), sizes.tobytes(), by_rank.tobytes(), control, data
 
 
-def decode_block(doc_ids: bytes, n_tokens: bytes, ranked_ids: bytes, control: bytes, data: bytes):
+def decode_block(null_docs: int, doc_ids: bytes, n_tokens: bytes, ranked_ids: bytes, control: bytes, data: bytes):
     """(document, its ids) of each document of a block."""
     sizes = np.frombuffer(n_tokens, "<i8")
     flat = np.frombuffer(ranked_ids, "<u4")[decode_ranks(control, data, int(sizes.sum()))]
-    return zip(np.frombuffer(doc_ids, "<i8").tolist(), np.split(flat, np.cumsum(sizes)[:-1]))
+    numbers = [None] * null_docs + np.frombuffer(doc_ids, "<i8")[null_docs:].tolist()
+    return zip(numbers, np.split(flat, np.cumsum(sizes)[:-1]))
 
 
 def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> None:
-    """Writes the ids of every document, each followed by ``end_id``, in ascending doc_id order.
+    """Writes the ids of every document, each followed by ``end_id``, in ascending doc_id order, null first.
 
-    A null text counts as empty.  Texts are put in order before they become
-    ids, so the order costs one shuffle and no document is encoded twice.
+    A null text counts as empty, and rows with the same doc_id are kept one after
+    another.  Texts are put in order before they become ids, so the order costs
+    one shuffle and no document is encoded twice.
     """
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(spec)
+        # Tasks hold ascending ranges, so their numbers put the blocks in order.
+        block = TaskContext.get().partitionId() << 32
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.iloc[start:start + 500]
-                encoded = [i + end for i in encoder.encode(some["text"])]
-                doc_ids += some["doc_id"].tolist()
-                ids += encoded
-                held += sum(map(len, encoded)) // 4
+            for doc_id, encoded in zip(batch["doc_id"], encoder.encode(batch["text"])):
+                doc_ids.append(doc_id)
+                ids.append(encoded + end)
+                held += len(encoded) // 4 + 1
                 if held >= BLOCK_IDS:
-                    yield pd.DataFrame([encode_block(doc_ids, ids)], columns=names)
+                    yield pd.DataFrame([(block, *encode_block(doc_ids, ids))], columns=names)
+                    block += 1
                     doc_ids, ids, held = [], [], 0
         if doc_ids:
-            yield pd.DataFrame([encode_block(doc_ids, ids)], columns=names)
+            yield pd.DataFrame([(block, *encode_block(doc_ids, ids))], columns=names)
 
     names = [column.split()[0] for column in _BLOCK.split(", ")]
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
+    ordered = ordered.select(F.col("doc_id").cast("string"), "text")
     ordered.mapInPandas(blocks, _BLOCK).write.option("compression", "zstd").parquet(path)
 
 
@@ -111,29 +118,30 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({
-                "first_doc": batch["first_doc"],
+                "block": batch["block"],
                 "block_ids": [int(np.frombuffer(n, "<i8").sum()) for n in batch["n_tokens"]],
             })
 
     # One narrow row for each million ids: few enough to be summed in order by one task.
-    sizes = stored.select("first_doc", "n_tokens").mapInPandas(lengths, "first_doc bigint, block_ids bigint")
-    before = F.sum("block_ids").over(Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select("first_doc", F.coalesce(before, F.lit(0)).alias("block_start"))
+    sizes = stored.select("block", "n_tokens").mapInPandas(lengths, "block bigint, block_ids bigint")
+    before = F.sum("block_ids").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("block", F.coalesce(before, F.lit(0)).alias("block_start"))
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block in batch.itertuples(index=False):
                 at, rows = block.block_start, []
                 for doc_id, ids in decode_block(
-                    block.doc_ids, block.n_tokens, block.ranked_ids, block.control, block.data
+                    block.null_docs, block.doc_ids, block.n_tokens, block.ranked_ids, block.control, block.data
                 ):
-                    rows.append((doc_id, at, len(ids), zlib.crc32(ids.tobytes()), ids if with_ids else None))
+                    own = (None if doc_id is None else str(doc_id), at, len(ids), zlib.crc32(ids))
+                    rows.append((*own, ids) if with_ids else own)
                     at += len(ids)
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
-                yield out if with_ids else out.drop(columns="ids")
+                yield pd.DataFrame(rows, columns=columns)
 
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids
-    return stored.join(starts, "first_doc").mapInPandas(documents, schema)
+    schema = "doc_id string, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<bigint>" * with_ids
+    columns = [column.split()[0] for column in schema.split(", ")]
+    return stored.join(starts, "block").mapInPandas(documents, schema).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def store_and_read(docs: DataFrame, spec: str, end_id: int = 2) -> DataFrame:
