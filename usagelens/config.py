@@ -77,7 +77,3 @@ FORECAST_MIN_ROWS = 8
 
 # Dashboard day names, index 0 is Sunday.
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
-
-# Saved dashboard filter sets are configuration, so up to this many are
-# broadcast to every task; Spark joins a larger table as its size allows.
-MAX_FILTER_SETS = 10_000

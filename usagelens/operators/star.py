@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.config import MAX_FILTER_SETS
 from usagelens.operators.dimensions import session_owners
 
 
@@ -125,18 +125,10 @@ def filter_condition(honor: tuple[str, ...] = DIMENSIONS, date_col: str = "date"
 
 
 def prefixed_filters(filters: DataFrame) -> DataFrame:
-    """The filter sets with ``f_`` column names, size-checked and marked for broadcast.
-
-    Filter sets are configuration (a handful of saved views), so they are
-    broadcast and evaluated inside each task rather than shuffled; a table
-    beyond ``MAX_FILTER_SETS`` rows is left for Spark to join as its size allows.
-    An already prefixed table is returned as it is, so callers that match
-    many reports check the size once.
-    """
+    """The filter sets with ``f_`` column names (an already prefixed table is returned as it is)."""
     if "f_date_from" in filters.columns:
         return filters
-    small = filters.limit(MAX_FILTER_SETS + 1).count() <= MAX_FILTER_SETS
-    renamed = filters.select(
+    return filters.select(
         "filter_id",
         F.col("date_from").alias("f_date_from"),
         F.col("date_to").alias("f_date_to"),
@@ -144,17 +136,62 @@ def prefixed_filters(filters: DataFrame) -> DataFrame:
         F.col("levels").alias("f_levels"),
         F.col("models").alias("f_models"),
     )
-    return F.broadcast(renamed) if small else renamed
+
+
+#: The list that restricts each dimension, in the order in which filter sets are indexed.
+LISTS = {"model": "f_models", "practice": "f_practices", "level": "f_levels"}
+#: Longest closed date range, in months, that is indexed by its months.
+INDEXED_MONTHS = 24
+_ANY = "any"
+
+
+def _value(dimension: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{dimension}:"), value)
+
+
+def _month(date: Column) -> Column:
+    return F.concat(F.lit("month:"), F.date_format(date, "yyyy-MM"))
+
+
+def indexed_filters(filters: DataFrame, honor: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """The filter sets by the values they can match, in column ``f_key``.
+
+    A set is filed under each value of its first honored list; without one,
+    under the months of its date range; a set that has neither, or an open or
+    very long range, under one key that every row has.  A row has one key of
+    each kind, so it meets a set at most once, and only sets that share a key
+    are compared with it.
+    """
+    start, end = F.col("f_date_from"), F.col("f_date_to")
+    keys = F.array(F.lit(_ANY))
+    if "date" in honor:
+        months = F.sequence(F.trunc(start, "MM"), F.trunc(end, "MM"), F.expr("interval 1 month"))
+        keys = (
+            F.when(start > end, F.array().cast("array<string>"))
+            .when(F.months_between(end, start) <= INDEXED_MONTHS, F.transform(months, _month))
+            .otherwise(keys)
+        )
+    for dimension, allowed in reversed(LISTS.items()):
+        if dimension in honor:
+            values = F.transform(F.array_distinct(allowed), partial(_value, dimension))
+            keys = F.when(F.size(allowed) > 0, values).otherwise(keys)
+    return prefixed_filters(filters).withColumn("f_key", F.explode(keys))
 
 
 def with_filters(rows: DataFrame, filters: DataFrame, honor: tuple[str, ...], date_col: str = "date") -> DataFrame:
     """Each row once per filter set that keeps it, with that set's ``filter_id``.
 
     ``filters`` is the saved filter table or its :func:`prefixed_filters` form.
+    Rows meet the sets through :func:`indexed_filters`, by equality of keys, so
+    Spark broadcasts the index where it is small and shuffles it where it isn't.
     """
-    f = prefixed_filters(filters)
-    kept = rows.join(f, filter_condition(honor, date_col), "inner")
-    return kept.drop("f_date_from", "f_date_to", "f_practices", "f_levels", "f_models")
+    keys = [F.lit(_ANY)]
+    keys += [_value(d, F.col(d)) for d in LISTS if d in honor]
+    if "date" in honor:
+        keys.append(_month(F.col(date_col)))
+    keyed = rows.withColumn("_key", F.explode(F.array(*keys)))
+    kept = keyed.join(indexed_filters(filters, honor), (F.col("_key") == F.col("f_key")) & filter_condition(honor, date_col))
+    return kept.drop("_key", "f_key", "f_date_from", "f_date_to", "f_practices", "f_levels", "f_models")
 
 
 def apply_filters(enriched_requests: DataFrame, filters: DataFrame) -> DataFrame:
