@@ -12,6 +12,7 @@ def spark():
         .appName("usagelens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")  # texts of tens of millions of characters are tested
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

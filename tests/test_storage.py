@@ -141,10 +141,49 @@ def test_plans_prune_and_stay_on_the_jvm(spark, root):
     wh.publish(full.star, full.session_meta)
     stored = wh.read("api_requests").where(F.col("date") == F.lit(dt.date(2026, 10, 5))).select("event_id", "cost_usd")
     plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan and "ReadSchema: struct<event_id:string,cost_usd:decimal(18,6)>" in plan
+    partitions = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "isnotnull(date" in partitions and "ReadSchema: struct<event_id:string,cost_usd:decimal(18,6)>" in plan
     from usagelens.operators import reports as R
 
     star = wh.star()
     for df in (R.model_breakdown(R.attributed_requests(star)), R.tool_usage(R.attributed_tools(star)), full.validated):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_an_increment_is_visible_whole_or_not_at_all(spark, root, monkeypatch):
+    lines, directory = lines_df(spark, _lines()), directory_df(spark, EMPLOYEES)
+    full = ingest(lines, directory, persist=False)
+    before = ingest(lines.where("line_id < 4"), directory, persist=False)
+    wh = Warehouse(spark, root, session_buckets=4)
+    first = wh.publish(before.star, before.session_meta)
+    rest = lines.where("line_id >= 4")
+
+    def lost(*_):
+        raise RuntimeError("executors lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental, "daily_cost_summary", lost)
+        with pytest.raises(RuntimeError):
+            incremental.load_increment(wh, rest)
+    # The facts were written, but no reader sees them.
+    _same_star(wh.star(), before.star)
+    incremental.load_increment(wh, rest)
+    _same_star(wh.star(), full.star)
+    # A report that started on the earlier version ends on it.
+    _same_star(wh.star(first), before.star)
+
+
+def test_a_load_reads_only_the_id_files_of_its_own_ids(spark, root):
+    done = ingest(lines_df(spark, _lines()), directory_df(spark, EMPLOYEES), persist=False)
+    wh = Warehouse(spark, root)
+    wh.publish(done.star, done.session_meta)
+    ids = wh.read("event_ids")
+    assert {(r.fact_table, r.event_id) for r in ids.collect()} == {
+        (t, r.event_id) for t in FACT_TABLES for r in wh.read(t).collect()
+    }
+    [bucket] = incremental._buckets(ids.where("event_id = 'r1'"), "event_id", wh.snapshot().id_buckets)
+    part = wh.read_buckets("event_ids", None, [bucket])
+    assert "r1" in {r.event_id for r in part.collect()}
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]

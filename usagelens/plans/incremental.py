@@ -6,23 +6,22 @@ within the increment and adds only ids it does not already store, so
 replaying an increment (or a restarted micro-batch) adds nothing twice.
 Late events are never dropped.
 
+Stored event ids are kept in an index split by their hash; a load reads only
+the parts that its own ids fall into.
+
 Facts do not store the user, so the sessions that an increment touches are
 rebuilt from their stored staging rows (``session_meta``).  These rows also
 name the days on which the sessions have events.  Only those days of the
 prompts and requests are read, and only their part of the daily rollup is
-computed again, since a late event can change a session's owner.  What grows
-with the stored history is the check for known event ids, which reads one
-column.
+computed again, since a late event can change a session's owner.
 
-The touched sessions are taken from the whole increment, before the anti-join,
-and sessions that have staging rows but are missing count as touched.  So a
-replay also repairs what an interrupted attempt left.
+All tables of an increment become visible at once.  An interrupted load leaves
+the published version as it was and can be run again.  Sessions that have
+staging rows but are missing count as touched.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from usagelens.operators.reports import request_partials
 from usagelens.operators.star import Star, attributed, daily_cost_summary
 from usagelens.plans.ingestion import validate_lines
 from usagelens.sources.directory import read_employees
-from usagelens.sources.warehouse import Warehouse, session_bucket
+from usagelens.sources.warehouse import Snapshot, Warehouse, hash_bucket
 
 
 def initialize(warehouse: Warehouse, directory_rows: DataFrame | None) -> str:
@@ -61,11 +60,11 @@ def initialize(warehouse: Warehouse, directory_rows: DataFrame | None) -> str:
 
 
 def load_increment(warehouse: Warehouse, lines: DataFrame, prefix: str = BODY_PREFIX) -> None:
-    """Append one increment of log lines to the published warehouse (idempotent)."""
-    version = warehouse.require_version()
+    """Add one increment of log lines to the published warehouse, as a new version (idempotent)."""
+    base = warehouse.snapshot()
     validated = validate_lines(lines, prefix).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _load(warehouse, version, validated)
+        _load(warehouse, base, validated)
     finally:
         validated.unpersist()
 
@@ -75,7 +74,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = ("event_id
 
     The stored keys are first narrowed to those the increment has (a semi
     join whose small side, the increment's keys, can be broadcast, so the
-    stored history is scanned but not shuffled); the anti join then runs
+    stored keys are scanned but not shuffled); the anti join then runs
     against that small set.
     """
     keys = list(key)
@@ -84,48 +83,52 @@ def unseen(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = ("event_id
     return rows.join(already, keys, "left_anti")
 
 
-def _load(warehouse: Warehouse, version: str, validated: DataFrame) -> None:
-    validated.count()  # materialize once; the appends below read it concurrently
+def _buckets(rows: DataFrame, column: str, buckets: int) -> list[int]:
+    """The hash buckets that the rows fall into."""
+    return sorted(r.bucket for r in rows.select(hash_bucket(column, buckets).alias("bucket")).distinct().collect())
+
+
+def _load(warehouse: Warehouse, base: Snapshot, validated: DataFrame) -> None:
+    validated.count()  # materialize once; the writes below read it concurrently
     meta = dimensions.session_meta(validated)
     touched = meta.select("session_id").distinct()
-    bucket = session_bucket("session_id", warehouse.bucket_count(version))
-    buckets = sorted(r.bucket for r in touched.select(bucket.alias("bucket")).distinct().collect())
+    buckets = _buckets(touched, "session_id", base.session_buckets)
     if not buckets:
         return
+    new = warehouse.next_snapshot(base)
 
     # 1. Facts: first arrival within the increment, then only unseen ids.
     #    Staging rows of every valid event, keyed by (line_id, position).
-    #    The five appends touch different tables, so they run as concurrent jobs.
-    appends = {
-        table: unseen(facts.first_arrival(builder(validated)), warehouse.read(table, version))
+    events = validated.where(F.col("rejection_reason").isNull())
+    known = warehouse.read_buckets("event_ids", base, _buckets(events, "event_id", base.id_buckets))
+    added = {
+        table: unseen(facts.first_arrival(builder(validated)), known.where(F.col("fact_table") == table))
         for table, builder in facts.FACT_ROW_BUILDERS.items()
     }
-    appends["session_meta"] = unseen(meta, warehouse.read_buckets("session_meta", version, buckets), ("line_id", "position"))
-    with ThreadPoolExecutor(max_workers=warehouse.parallel_writes) as pool:
-        futures = [pool.submit(warehouse.append, table, rows, version) for table, rows in appends.items()]
-        for f in futures:
-            f.result()
+    added["session_meta"] = unseen(meta, warehouse.read_buckets("session_meta", base, buckets), ("line_id", "position"))
+    warehouse.write(added, new)
+    warehouse.write_event_ids(new)
 
     # 2. The touched sessions, rebuilt; the others of their buckets stay as they are.
-    staged = warehouse.read_buckets("session_meta", version, buckets)
-    stored = warehouse.read_buckets("sessions", version, buckets)
+    staged = warehouse.read_buckets("session_meta", new, buckets)
+    stored = warehouse.read_buckets("sessions", base, buckets)
     missing = staged.select("session_id").distinct().join(stored, "session_id", "left_anti")
-    touched = touched.union(missing).distinct().checkpoint()
+    touched = touched.union(missing).distinct()
     staged = staged.join(touched, "session_id", "left_semi")
     dates = sorted(r.date for r in staged.select("date").distinct().collect())
     on_dates = F.col("date").isin(dates)
-    prompts = warehouse.read("user_prompts", version).where(on_dates).join(touched, "session_id", "left_semi")
+    prompts = warehouse.read("user_prompts", new).where(on_dates).join(touched, "session_id", "left_semi")
     others = stored.join(touched, "session_id", "left_anti")
-    # Cut from the files that it replaces.
-    warehouse.replace_buckets("sessions", others.unionByName(dimensions.sessions(staged, prompts)).checkpoint(), version)
+    warehouse.write({"sessions": others.unionByName(dimensions.sessions(staged, prompts))}, new)
+    new = new.moving(buckets)
 
     # 3. The rollup of those days. A day may have no attributed request left, so
     #    its old rows must go too. The rollup has a row per day, model and
     #    practice: small enough to be written anew.
-    star = warehouse.star(version)
-    day_requests = star.api_requests.where(on_dates)
-    rollup = daily_cost_summary(attributed(request_partials(day_requests), star))
-    warehouse.overwrite("daily_cost_summary", star.daily_cost_summary.where(~on_dates).unionByName(rollup), version)
+    star = warehouse.star(new)
+    rollup = daily_cost_summary(attributed(request_partials(star.api_requests.where(on_dates)), star))
+    warehouse.write({"daily_cost_summary": star.daily_cost_summary.where(~on_dates).unionByName(rollup)}, new)
+    warehouse.commit(new.replacing("daily_cost_summary"))
 
 
 def upsert_employee_exports(warehouse: Warehouse, directory_rows: DataFrame) -> DataFrame:
@@ -133,11 +136,9 @@ def upsert_employee_exports(warehouse: Warehouse, directory_rows: DataFrame) ->
 
     Each export's cleaned rows replace stored rows with the same email.
     """
-    version = warehouse.require_version()
     rows = read_employees(directory_rows)
     files = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     for name in files:
-        stored = warehouse.read("employees", version)
-        merged = dimensions.upsert_employees(stored, rows.where(F.col("source_file") == name))
-        warehouse.overwrite("employees", merged, version)
-    return warehouse.read("employees", version)
+        merged = dimensions.upsert_employees(warehouse.read("employees"), rows.where(F.col("source_file") == name))
+        warehouse.overwrite("employees", merged)
+    return warehouse.read("employees")

@@ -153,6 +153,9 @@ SESSION_META = _schema(
     ("service_version", StringType()),
 )
 
+# The ids of all stored facts, so that a load finds those it already has.
+EVENT_IDS = _schema(("fact_table", StringType()), ("event_id", StringType()))
+
 # Rejected events with the reason of their first failed check.
 REJECTED_EVENTS = _schema(
     ("line_id", LongType()),
@@ -181,6 +184,7 @@ STORED = {
     "sessions": SESSIONS,
     "daily_cost_summary": DAILY_COST_SUMMARY,
     "session_meta": SESSION_META,
+    "event_ids": EVENT_IDS,
     "rejected_events": REJECTED_EVENTS,
     "ingestion_report": INGESTION_REPORT,
 }

@@ -1,25 +1,21 @@
-"""Parquet storage of the star schema.
+"""Parquet storage of the star schema, in versions that readers see whole.
 
 Layout under a root directory (on shared storage)::
 
-    <root>/<version>/<table>/date=YYYY-MM-DD/...   facts and the daily rollup
-    <root>/<version>/sessions/bucket=N/...         sessions, hashed by session_id
-    <root>/<version>/session_meta/bucket=N/...     staging rows of every valid event
-    <root>/<version>/employees/...
-    <root>/<version>/rejected_events/              events that failed validation, with reasons
-    <root>/<version>/ingestion_report/             the run's counts
-    <root>/<version>/_published/                   written last
-
-A full refresh writes a new version and marks it published only after all
-tables are complete, so readers never see a half-written refresh; readers
-take the greatest published version.  Incremental loads append to the facts
-of the published version and replace exactly the session buckets they touch
-(dynamic partition overwrite).  The small tables that they replace as a whole
-(employees and the daily rollup) go to a new folder beside the old one, which
-readers follow once it is complete, so a crash never loses a table.  Every
-table is read back with its explicit schema, so an empty table keeps its columns.
-
-Superseded versions and folders are left for the owner of the storage to remove.
+    <root>/<refresh>/<table>/load=<version>/date=YYYY-MM-DD/...   facts and the daily rollup
+    <root>/<refresh>/<table>/load=<version>/bucket=N/...          sessions, their staging rows, event ids
+    <root>/<refresh>/<table>/load=<version>/...                   employees, rejected events, the run's report
+    <root>/_versions/version=<version>/...                        what the version consists of; written last
+
+A refresh writes every table anew.  An increment adds its rows to the facts, the
+staging rows and the event ids, and writes the session buckets and whole tables
+that it changes in folders of its own.  Either becomes visible with one small
+file, the version's manifest, so readers never see new facts beside an old
+rollup.  What an interrupted load left is in no manifest and isn't read.
+Earlier versions stay readable.  One writer at a time is assumed.
+
+Every table is read back with its explicit schema, so an empty table keeps its
+columns.  Old files are left for the owner of the storage to remove.
 """
 
 from __future__ import annotations
@@ -27,12 +23,14 @@ from __future__ import annotations
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from usagelens import schemas
 from usagelens.config import FACT_TABLES
@@ -40,16 +38,19 @@ from usagelens.operators.star import Star
 from usagelens.session import storage_root
 
 DATE_PARTITIONED = FACT_TABLES + ("daily_cost_summary",)
-BUCKETED = ("sessions", "session_meta")
-#: Tables that are replaced as a whole, each time in a new folder.
-REPLACED_WHOLE = ("employees", "daily_cost_summary")
-#: Least number of session buckets, and the staging rows from which on there are more.
-LEAST_SESSION_BUCKETS = 64
+#: Tables stored in hash buckets, with the column that is hashed.
+BUCKETED = {"sessions": "session_id", "session_meta": "session_id", "event_ids": "event_id"}
+#: Tables that increments only add rows to.
+APPENDED = FACT_TABLES + ("session_meta", "event_ids")
+#: Least number of buckets, and the events in each from which on there are more.
+LEAST_BUCKETS = 64
 ROWS_PER_BUCKET = 2_000_000
+#: The partition column that names the load which wrote a row.
+LOAD = StructField("load", StringType(), True)
 
 
-def session_bucket(col: str, buckets: int):
-    """Stable hash bucket of a session id (the partition of sessions and their staging rows)."""
+def hash_bucket(col: str, buckets: int) -> Column:
+    """Stable hash bucket of an id."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -64,11 +65,43 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/usagelens/{purpose}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What a version consists of (its manifest)."""
+
+    version: str
+    refresh: str
+    session_buckets: int
+    id_buckets: int
+    #: The loads whose rows count in the appended tables.
+    loads: tuple[str, ...]
+    #: The load that last wrote each table that is replaced whole.
+    whole: dict[str, str]
+    #: The load that last wrote each session bucket, where that isn't the refresh.
+    moved: dict[int, str]
+
+    def buckets(self, table: str) -> int:
+        return self.id_buckets if table == "event_ids" else self.session_buckets
+
+    def replacing(self, table: str) -> Snapshot:
+        """With this version's own copy of a whole table."""
+        return replace(self, whole={**self.whole, table: self.version})
+
+    def moving(self, buckets: list[int]) -> Snapshot:
+        """With this version's own copy of some session buckets."""
+        return replace(self, moved={**self.moved, **dict.fromkeys(buckets, self.version)})
+
+
+MANIFEST = (
+    "refresh string, session_buckets int, id_buckets int, loads array<string>, whole map<string, string>, moved map<int, string>"
+)
+
+
 class Warehouse:
     """The stored star schema under ``root``.
 
-    A full refresh chooses the number of session buckets by the number of
-    events, unless ``session_buckets`` names it; increments keep it.
+    A full refresh chooses the number of buckets by the number of events, unless
+    ``session_buckets`` names that of the sessions; increments keep them.
     """
 
     def __init__(
@@ -83,32 +116,17 @@ class Warehouse:
         self.session_buckets = session_buckets
         self.parallel_writes = parallel_writes
 
-    # Paths and versions ------------------------------------------------------
-
-    def _path(self, version: str, table: str) -> str:
-        return f"{self.root}/{version}/{table}"
+    # Versions ----------------------------------------------------------------
 
-    def _greatest(self, column: str, markers: str) -> str | None:
-        """The greatest value of a column of small marker files, or None where there are none."""
+    def published_version(self) -> str | None:
+        """The latest published version, or None before the first refresh.  Only lists the manifests."""
         try:
-            return self.spark.read.schema(f"{column} string").parquet(markers).agg(F.max(column)).first()[0]
+            files = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/_versions").inputFiles()
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-
-    def published_version(self) -> str | None:
-        """The greatest published version, or None before the first refresh."""
-        return self._greatest("version", f"{self.root}/*/_published")
-
-    def bucket_count(self, version: str) -> int:
-        """The number of session buckets of a published version."""
-        return self.spark.read.schema("session_buckets int").parquet(self._path(version, "_published")).first()[0]
-
-    def _folder(self, version: str, table: str) -> str:
-        """Where a table is now."""
-        replaced = self._greatest("folder", self._path(version, f"_replaced/{table}/*")) if table in REPLACED_WHOLE else None
-        return self._path(version, replaced or table)
+        return max((f.rsplit("/version=", 1)[1].split("/")[0] for f in files), default=None)
 
     def require_version(self) -> str:
         v = self.published_version()
@@ -116,85 +134,106 @@ class Warehouse:
             raise RuntimeError(f"no published warehouse version under {self.root}")
         return v
 
+    def snapshot(self, version: str | Snapshot | None = None) -> Snapshot:
+        """The manifest of a version, by default of the latest."""
+        if isinstance(version, Snapshot):
+            return version
+        version = version or self.require_version()
+        m = self.spark.read.schema(MANIFEST).parquet(f"{self.root}/_versions/version={version}").first()
+        return Snapshot(version, m.refresh, m.session_buckets, m.id_buckets, tuple(m.loads), m.whole, m.moved)
+
+    def next_snapshot(self, base: Snapshot) -> Snapshot:
+        """A version that will add to ``base``; readers see it after :meth:`commit`."""
+        version = "v" + _stamp()
+        return replace(base, version=version, loads=(*base.loads, version))
+
+    def commit(self, done: Snapshot) -> str:
+        """Make a version visible, all its tables at once."""
+        row = (done.refresh, done.session_buckets, done.id_buckets, list(done.loads), done.whole, done.moved)
+        self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.parquet(f"{self.root}/_versions/version={done.version}")
+        return done.version
+
     # Reading -----------------------------------------------------------------
 
-    def read(self, table: str, version: str | None = None) -> DataFrame:
+    def read(self, table: str, version: str | Snapshot | None = None) -> DataFrame:
         """A stored table with its explicit schema (partition columns restored in place)."""
-        v = version or self.require_version()
+        at = self.snapshot(version)
         if table in BUCKETED:
-            return self.read_buckets(table, v)
+            return self.read_buckets(table, at)
+        schema, path = schemas.STORED[table], f"{self.root}/{at.refresh}/{table}"
+        if table in APPENDED:
+            stored = self.spark.read.schema(StructType(schema.fields + [LOAD])).parquet(path)
+            return stored.where(F.col("load").isin(*at.loads)).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(f"{path}/load={at.whole[table]}").select(*schema.fieldNames())
+
+    def read_buckets(self, table: str, version: str | Snapshot | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the given hash buckets (the others aren't read), or of all."""
+        at = self.snapshot(version)
         schema = schemas.STORED[table]
-        return self.spark.read.schema(schema).parquet(self._folder(v, table)).select(*schema.fieldNames())
-
-    def read_buckets(self, table: str, version: str, buckets: list[int] | None = None) -> DataFrame:
-        """Rows of the given session buckets (the others aren't read), or of all."""
-        schema, path = schemas.STORED[table], self._path(version, table)
-        with_bucket = StructType(schema.fields + [StructField("bucket", IntegerType(), True)])
-        df = self.spark.read.schema(with_bucket).option("basePath", path).parquet(path)
+        with_parts = StructType(schema.fields + [LOAD, StructField("bucket", IntegerType(), True)])
+        df = self.spark.read.schema(with_parts).parquet(f"{self.root}/{at.refresh}/{table}")
+        if table in APPENDED:
+            df = df.where(F.col("load").isin(*at.loads))
+        elif at.moved:
+            place = F.concat_ws("/", "load", F.col("bucket").cast("string"))
+            unmoved = (F.col("load") == at.refresh) & ~F.col("bucket").isin(*at.moved)
+            df = df.where(unmoved | place.isin(*(f"{load}/{bucket}" for bucket, load in at.moved.items())))
+        else:
+            df = df.where(F.col("load") == at.refresh)
         if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
+            df = df.where(F.col("bucket").isin(*buckets))
         return df.select(*schema.fieldNames())
 
-    def star(self, version: str | None = None) -> Star:
-        v = version or self.require_version()
-        return Star(**{n: self.read(n, v) for n in Star.__dataclass_fields__})
+    def star(self, version: str | Snapshot | None = None) -> Star:
+        at = self.snapshot(version)
+        return Star(**{n: self.read(n, at) for n in Star.__dataclass_fields__})
 
     # Writing -----------------------------------------------------------------
 
-    def _write(
-        self, df: DataFrame, table: str, version: str, buckets: int | None = None, mode: str = "error",
-        dynamic: bool = False, folder: str | None = None,
-    ) -> None:
-        path = self._path(version, folder or table)
-        schema = schemas.STORED[table]
-        out = df.select(*schema.fieldNames())
+    def write(self, tables: dict[str, DataFrame], into: Snapshot) -> None:
+        """Write tables, or what a load adds to them, as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
+            futures = [pool.submit(self._write, df, name, into) for name, df in tables.items()]
+            for f in futures:
+                f.result()
+
+    def _write(self, df: DataFrame, table: str, into: Snapshot) -> None:
+        out = df.select(*schemas.STORED[table].fieldNames())
         # ``rebalance`` groups rows of a partition value into few files while
         # adaptive execution splits a very large date (or bucket) over several
         # writer tasks, so one busy day does not end up in a single task.
         if table in DATE_PARTITIONED:
             writer = out.hint("rebalance", "date").write.partitionBy("date")
         elif table in BUCKETED:
-            out = out.withColumn("bucket", session_bucket("session_id", buckets or self.bucket_count(version)))
+            out = out.withColumn("bucket", hash_bucket(BUCKETED[table], into.buckets(table)))
             writer = out.hint("rebalance", "bucket").write.partitionBy("bucket")
         else:
             writer = out.hint("rebalance").write
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode(mode).parquet(path)
+        writer.parquet(f"{self.root}/{into.refresh}/{table}/load={into.version}")
+
+    def write_event_ids(self, into: Snapshot) -> None:
+        """Index the ids of the facts that this version has written."""
+        added = replace(into, loads=(into.version,))
+        ids = [self.read(t, added).select(F.lit(t).alias("fact_table"), "event_id") for t in FACT_TABLES]
+        self._write(reduce(DataFrame.unionByName, ids), "event_ids", into)
 
     def publish(self, star: Star, session_meta: DataFrame, extra: dict[str, DataFrame] | None = None) -> str:
-        """Write a complete new version of every table, then mark it published.
+        """Write every table anew, then publish them as one version.
 
         ``extra`` adds run outputs stored beside the tables (rejected events,
         the run report).
         """
         version = "v" + _stamp()
-        buckets = self.session_buckets or max(LEAST_SESSION_BUCKETS, math.ceil(session_meta.count() / ROWS_PER_BUCKET))
-        tables = {n: star.table(n) for n in star.names()}
-        tables["session_meta"] = session_meta
-        tables.update(extra or {})
-        # Independent tables are written as concurrent Spark jobs; the version
-        # is published only after every write has succeeded.
-        with ThreadPoolExecutor(max_workers=self.parallel_writes) as pool:
-            futures = [pool.submit(self._write, df, name, version, buckets) for name, df in tables.items()]
-            for f in futures:
-                f.result()
-        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(buckets).alias("session_buckets"))
-        marker.write.parquet(self._path(version, "_published"))
-        return version
-
-    def append(self, table: str, rows: DataFrame, version: str | None = None) -> None:
-        """Append rows to a date-partitioned fact table or the staging rows."""
-        self._write(rows, table, version or self.require_version(), mode="append")
-
-    def replace_buckets(self, table: str, rows: DataFrame, version: str | None = None) -> None:
-        """Replace exactly the session buckets present in ``rows``."""
-        self._write(rows, table, version or self.require_version(), mode="overwrite", dynamic=True)
-
-    def overwrite(self, table: str, rows: DataFrame, version: str | None = None) -> None:
-        """Replace the employees or the daily rollup as a whole; ``rows`` may be derived from the table itself."""
-        version = version or self.require_version()
-        folder = f"{table}-{_stamp()}"
-        self._write(rows, table, version, folder=folder)
-        marker = self.spark.range(1).select(F.lit(folder).alias("folder"))
-        marker.write.parquet(self._path(version, f"_replaced/{table}/{folder}"))
+        buckets = max(LEAST_BUCKETS, math.ceil(session_meta.count() / ROWS_PER_BUCKET))
+        tables = {n: star.table(n) for n in star.names()} | {"session_meta": session_meta} | (extra or {})
+        whole = {n: version for n in tables if n not in APPENDED and n not in BUCKETED}
+        new = Snapshot(version, version, self.session_buckets or buckets, buckets, (version,), whole, {})
+        self.write(tables, new)
+        self.write_event_ids(new)
+        return self.commit(new)
+
+    def overwrite(self, table: str, rows: DataFrame) -> str:
+        """Publish a version with a whole table replaced; ``rows`` may be derived from the table itself."""
+        new = self.next_snapshot(self.snapshot()).replacing(table)
+        self._write(rows, table, new)
+        return self.commit(new)
