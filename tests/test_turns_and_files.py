@@ -12,7 +12,7 @@ from usagelens.operators.statistics import grouped_quantiles
 from usagelens.plans import catalog
 from usagelens.plans.ingestion import load_raw_files, validate_lines
 from usagelens.plans.reconciliation import reconcile
-from usagelens.sources.raw_files import parse_directory_csv, read_jsonl_logs
+from usagelens.sources.raw_files import read_directory_csv, read_jsonl_logs
 from usagelens.sources.warehouse import Warehouse
 
 
@@ -153,6 +153,21 @@ def test_raw_files_load_in_file_order(spark, tmp_path):
     }
 
 
-def test_directory_csv_cells_survive():
-    content = '﻿location,email\r\n" a\r\nb ","x@example.com"\r\n'.encode()
-    assert parse_directory_csv(content) == [["x@example.com", None, None, None, " a\r\nb "]]
+def test_directory_csv_cells_survive(spark, tmp_path):
+    content = '\ufefflocation,email\r\n" a\r\nb ","x@example.com"\r\n'.encode()
+    (tmp_path / "a +%20,1.csv").write_bytes(content)
+    (tmp_path / "b.csv").write_text('email,location,email\nold,"say ""hi"", twice\n\nthen go",y@example.com\n  ,\n')
+    (tmp_path / "c.csv").write_text('email,location,email\nold,Z,z@example.com\n')
+    (tmp_path / "d.csv").write_text("")
+    (tmp_path / "e.csv").write_bytes(b"email,full_name\rv@example.com,V\rw@example.com\r")
+    (tmp_path / "f.csv").write_bytes(b"full_name,email\r\nU,u@example.com\r\n")
+    rows = read_directory_csv(spark, str(tmp_path)).orderBy("row_id").collect()
+    assert [(r.source_file.rsplit("/", 1)[1], r.email, r.full_name, r.location) for r in rows] == [
+        ("a +%20,1.csv", "x@example.com", None, " a\r\nb "),
+        ("b.csv", "y@example.com", None, 'say "hi", twice\n\nthen go'),
+        ("b.csv", None, None, None),
+        ("c.csv", "z@example.com", None, "Z"),
+        ("e.csv", "v@example.com", "V", None),
+        ("e.csv", "w@example.com", None, None),
+        ("f.csv", "u@example.com", "U", None),
+    ]
