@@ -102,12 +102,14 @@ class WordEncoder:
         word = part.rstrip(_SYMBOLS)
         letters = word[1:] if word[:1] == " " else word
         if letters.isascii() and letters.isalpha():
-            tail = part[len(word):]
-            if tail not in self.tails:
-                self.tails[tail] = self._joined([tail])
+            if len(word) < len(part):
+                tail = part[len(word):]
+                if tail not in self.tails:
+                    self.tails[tail] = self._joined([tail])
+                return self.known[word] + self.tails[tail]
             plain = (self.space if word[0] == " " else "") + (letters.lower() if self.lower else letters)
             ids = [t.id for t in self.model.tokenize(plain)]
-            return struct.pack(f"<{len(ids)}I", *ids) + self.tails[tail]
+            return struct.pack(f"<{len(ids)}I", *ids)
         if part[1:2].isspace() or part[-1:].isspace():
             raise _UnsafeCut
         return self._joined([part])
