@@ -8,6 +8,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -252,6 +253,20 @@ def test_scores_agree_with_held_out_labels(spark):
     assert {s.doc_id for s in quality_ranking.score_documents(no_ids, labels).collect()} == {None, LARGE}
 
 
+def test_all_labelled_documents_count_in_the_model(spark, monkeypatch):
+    monkeypatch.setattr(quality_ranking, "GROUP", 50)
+    width = len(quality_ranking.text_features(""))
+    # Few are bad, and one in ten labels is wrong.
+    rows = [(str(k), [float(k % 100)] + [0.0] * (width - 1), k % 100 >= 5 and k % 10 != 7) for k in range(1000)]
+    labelled = spark.createDataFrame(rows, "doc_id string, features array<float>, good boolean")
+    model = quality_ranking.fit(labelled)
+    scores = model.score(np.array([features for _, features, _ in rows]))
+    assert model.centre[0] == pytest.approx(49.5)
+    assert abs((scores < 0.5).sum() - sum(not good for *_, good in rows)) <= 10  # ten documents share each value
+    rare = labelled.withColumn("good", F.col("doc_id") != "3")
+    assert np.abs(quality_ranking.fit(rare).weights).max() > 0
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     spec = tokenizer_spec("word_bpe_49k.json")
