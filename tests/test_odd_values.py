@@ -11,7 +11,7 @@ from usagelens.functions.coercion import lenient_long
 from usagelens.functions.timestamps import event_time
 from usagelens.operators import reports
 from usagelens.plans import incremental
-from usagelens.plans.ingestion import ingest
+from usagelens.plans.ingestion import ingest, spread
 from usagelens.sources.logs import decode_event_messages, explode_log_events, parse_log_batches
 from usagelens.sources.warehouse import Warehouse
 
@@ -122,3 +122,30 @@ def test_weeks_prompts_clients_and_retention(spark):
     staff = spark.createDataFrame([("u",), ("v",)], "email string")
     monday = dt.date(2026, 10, 5)
     assert {tuple(r) for r in reports.user_retention(sessions, staff).collect()} == {(monday, 0, 2, 2, 100.0), (monday, 1, 1, 2, 50.0)}
+
+
+def test_plain_messages_read_in_one_step_are_read_as_all_others(spark):
+    # Made up for the test: the last member of each second message sends it the general way.
+    plain = [
+        '{"body": "a\\n\\u00e9\\ud83d\\ude00", "attributes": {"k": "1", "": "x\\"y"}, "resource": {}, "scope": {"version": "2"}',
+        '{"attributes": {"k": "1", "k": "2"}, "resource": {"r": "s"}, "other": {"a": "b"}', '{"body": ""', '{"scope": {"name": "n"}',
+    ]
+    odd = ['{"body": {"a": "b"}}', '{"attributes": "text"}', '{"scope": "text"}', '{"body": "a"} {}', '{"body": "\t"}', '{"body": "\\x"}', '{"body": "a",}']
+    texts = [text for start in plain for text in (start + "}", start + ', "n": 1}')] + odd
+    events = spark.createDataFrame([(k, 0, None, "", t) for k, t in enumerate(texts)], "line_id long, position int, arrived_at timestamp, event_id string, message string")
+    found = {r.line_id: r[4:] for r in decode_event_messages(events).collect()}
+    for k in range(0, 2 * len(plain), 2):
+        assert found[k] == found[k + 1]
+    assert found[2][1] == {"k": "2"}
+    assert {k - 2 * len(plain): found[k] for k in found if k >= 2 * len(plain)} == {
+        0: ('{"a":"b"}', {}, {}, ""), 1: ("", {}, {}, ""), 2: ("", {}, {}, ""),
+    }
+
+
+def test_lines_of_one_row_group_are_decoded_by_many_tasks(spark):
+    text = F.concat(*(F.sha2(F.concat("line_id", F.lit(f"-{k}")), 512) for k in range(10)))
+    lines = spark.range(20_000).withColumnRenamed("id", "line_id").coalesce(1).withColumn("text", text)
+    # As many parts as there are tasks, nearly all empty.
+    lines = lines.union(spark.range(100).select("id", F.lit("")).limit(0).repartition(64))
+    parts = spread(lines).select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    assert max(r["count"] for r in parts) < 20_000

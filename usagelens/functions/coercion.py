@@ -19,6 +19,9 @@ _DIGITS = r"[0-9]+(?:_[0-9]+)*"
 LENIENT_NUMBER_PATTERN = (
     rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 )
+#: How nearly all numbers are written; Spark reads these as they are, without trimming.
+_PLAIN_LONG = r"^[0-9]{1,15}\z"
+_PLAIN_DOUBLE = r"^[0-9]{1,15}(?:\.[0-9]{1,30})?\z"
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -29,13 +32,15 @@ def lenient_double(raw: Column) -> Column:
         text.rlike(LENIENT_NUMBER_PATTERN),
         F.regexp_replace(text, "_", "").try_cast("double"),
     )
-    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+    finite = F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+    return F.when(raw.rlike(_PLAIN_DOUBLE), raw.try_cast("double")).otherwise(finite)
 
 
 def lenient_long(raw: Column) -> Column:
     """The lenient double truncated toward zero; NULL outside the 64-bit range."""
     value = lenient_double(raw)
-    return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("bigint"))
+    whole = F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("bigint"))
+    return F.when(raw.rlike(_PLAIN_LONG), raw.try_cast("bigint")).otherwise(whole)
 
 
 def pround(x: Column, places: int) -> Column:

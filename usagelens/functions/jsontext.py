@@ -39,6 +39,20 @@ _NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9e
 # The noncharacter U+FDD0, which texts that are exchanged never hold.
 _MARK = "\ufdd0"
 
+# An object whose members are strings or objects of strings, each where an event message has it.
+# Names are short and without escapes.  As above, all loops are possessive.
+_WS = r"[ \t\n\r]*+"
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_NAME = rf'"[^"\\\x00-\x1f]{{0,1000}}+"{_WS}:{_WS}'
+
+
+def _object(member: str) -> str:
+    return rf"\{{{_WS}(?:{member}{_WS}(?:,{_WS}{member}{_WS})*+)?+\}}"
+
+
+_MISPLACED = rf'(?!"body"{_WS}:{_WS}\{{|"(?:attributes|resource|scope)"{_WS}:{_WS}")'
+PLAIN_MESSAGE = rf"^{_WS}{_object(f'{_MISPLACED}{_NAME}(?:{_STRING}|{_object(_NAME + _STRING)})')}{_WS}\z"
+
 # Appended after a document so that trailing text is caught: the parser
 # stops at the end of the first value, so ``[doc,"\u0000"]`` only yields a
 # second element equal to the NUL sentinel when ``doc`` is exactly one value.
@@ -80,6 +94,21 @@ def unmarked(value: Column) -> Column:
     return F.regexp_replace(value, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")
 
 
+def plain_message(text: Column) -> Column:
+    """An event message that holds only strings, read in one step; NULL for any other text.
+
+    Nearly all messages are such.  Without numbers, nulls and deeper values,
+    Spark's typed reader gives what the general way by VARIANT does, for a fraction of the time.
+    """
+    schema = "body string, attributes map<string,string>, resource map<string,string>, scope struct<version:string>"
+    return F.when(text.rlike(PLAIN_MESSAGE), F.from_json(text, schema, PARSER))
+
+
+def has_repeated_keys(entries: Column) -> Column:
+    """Whether a map read by Spark's typed reader, which keeps all members, has a key twice."""
+    return F.coalesce(F.size(F.array_distinct(F.map_keys(entries))) < F.size(entries), F.lit(False))
+
+
 def json_object_fields(document: Column, fields: str) -> Column:
     """The object parsed by :func:`parse_json_document`, when the text was exactly one JSON object.
 

@@ -20,27 +20,25 @@ EVENT_TIME_PATTERN = (
 def event_time(raw: Column) -> dict[str, Column]:
     """Expressions ``valid``, ``timestamp``, ``date`` and ``hour`` for a raw timestamp string."""
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(raw, EVENT_TIME_PATTERN, i)
+    def number(start: int, length: int) -> Column:
+        return F.substring(raw, start, length).cast("int")
 
     shaped = F.coalesce(raw.rlike(EVENT_TIME_PATTERN), F.lit(False))
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    zone = F.when(part(8) == "Z", F.lit("UTC")).otherwise(part(8))
-    instant = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        zone,
-    )
+    # All parts but the fraction have their places.
+    utc = F.endswith(raw, F.lit("Z"))
+    fraction = F.substring(F.regexp_extract(raw, r"^.{19}\.([0-9]+)", 1), 1, 6)
+    seconds = F.concat(F.substring(raw, 18, 2), F.lit("."), F.rpad(fraction, 6, "0")).cast("decimal(8,6)")
+    zone = F.when(utc, F.lit("UTC")).otherwise(F.right(raw, F.lit(6)))
+    instant = F.try_make_timestamp(number(1, 4), number(6, 2), number(9, 2), number(12, 2), number(15, 2), seconds, zone)
     ts = F.when(shaped, instant)
-    valid = ts.isNotNull()
+    return {"timestamp": ts} | as_written(raw, ts)
+
+
+def as_written(raw: Column, timestamp: Column) -> dict[str, Column]:
+    """``valid``, ``date`` and ``hour`` of a raw timestamp string whose instant is known (NULL if it isn't valid)."""
+    valid = timestamp.isNotNull()
     return {
         "valid": valid,
-        "timestamp": ts,
         "date": F.when(valid, F.to_date(F.substring(raw, 1, 10))),
         "hour": F.when(valid, F.substring(raw, 12, 2).cast("int")),
     }

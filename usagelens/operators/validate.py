@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import BODY_PREFIX, EVENT_KIND_TABLES, NUMERIC_ATTRIBUTES
 from usagelens.functions.coercion import lenient_double, lenient_long
-from usagelens.functions.timestamps import event_time
+from usagelens.functions.timestamps import as_written, event_time
 
 
 def attr(name: str):
@@ -44,13 +44,16 @@ def coerce_attributes(decoded: DataFrame) -> DataFrame:
 
 def derive_event_time(decoded: DataFrame) -> DataFrame:
     """Add ``raw_timestamp, timestamp_valid, timestamp, date, hour`` from ``event.timestamp``."""
-    raw = attr("event.timestamp")
-    parts = event_time(raw)
-    return decoded.select(
-        "*",
-        raw.alias("raw_timestamp"),
+    raw = F.col("raw_timestamp")
+    # In a projection of its own, the instant is computed once.
+    timed = decoded.select("*", attr("event.timestamp").alias("raw_timestamp"))
+    timed = timed.select("*", event_time(raw)["timestamp"].alias("timestamp"))
+    parts = as_written(raw, F.col("timestamp"))
+    return timed.select(
+        *decoded.columns,
+        "raw_timestamp",
         parts["valid"].alias("timestamp_valid"),
-        parts["timestamp"].alias("timestamp"),
+        "timestamp",
         parts["date"].alias("date"),
         parts["hour"].alias("hour"),
     )

@@ -12,7 +12,7 @@ index of the event in its batch, counting every element.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.session import configured
@@ -20,9 +20,11 @@ from usagelens import schemas
 from usagelens.functions.jsontext import (
     PARSER,
     exact_texts,
+    has_repeated_keys,
     is_string,
     json_object_fields,
     parse_json_document,
+    plain_message,
     strip_document,
     unmarked,
     variant_map,
@@ -106,25 +108,37 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     ``body`` and ``scope_version`` default to ``""``.  Nothing is trimmed.
     """
     configured(events.sparkSession)
-    documents = events.select(
-        "line_id", "position", "arrived_at", "event_id", "message", parse_json_document(F.col("message")).alias("_doc")
-    )
+    own = ("line_id", "position", "arrived_at", "event_id")
+    # Each step has its own projection, so that it runs once per row.
+    read = events.select(*own, "message", plain_message(F.col("message")).alias("_plain"))
+    repeated = has_repeated_keys(F.col("_plain.attributes")) | has_repeated_keys(F.col("_plain.resource"))
+    read = read.select(*own, "message", F.when(~repeated, F.col("_plain")).alias("_plain"))
+    documents = read.select("*", F.when(F.col("_plain").isNull(), parse_json_document(F.col("message"))).alias("_doc"))
     message = json_object_fields(F.col("_doc"), "body: variant, attributes: variant, resource: variant, scope: variant")
-    decoded = documents.select(
-        "line_id", "position", "arrived_at", "event_id", "message", F.explode(F.array_compact(F.array(message))).alias("_m")
-    )
+    documents = documents.select(*own, "message", "_plain", message.alias("_m"))
+
+    def result(body: Column, attributes: Column, resource: Column, scope_version: Column) -> Column:
+        return F.struct(
+            F.coalesce(body, F.lit("")).alias("body"),
+            F.coalesce(attributes, _no_entries()).alias("attributes"),
+            F.coalesce(resource, _no_entries()).alias("resource"),
+            F.coalesce(scope_version, F.lit("")).alias("scope_version"),
+        )
+
     texts = exact_texts(strip_document(F.col("message")), "attributes map<string,string>, resource map<string,string>")
-    scope_version = F.try_variant_get(F.col("_m.scope"), "$.version", "variant")
-    return decoded.select(
-        "line_id",
-        "position",
-        "arrived_at",
-        "event_id",
-        F.coalesce(variant_text(F.col("_m.body")), F.lit("")).alias("body"),
-        variant_map(F.col("_m.attributes"), texts["attributes"]).alias("attributes"),
-        variant_map(F.col("_m.resource"), texts["resource"]).alias("resource"),
-        F.coalesce(variant_text(scope_version), F.lit("")).alias("scope_version"),
+    plain = result(*(F.col(f"_plain.{field}") for field in ("body", "attributes", "resource", "scope.version")))
+    general = result(
+        variant_text(F.col("_m.body")),
+        variant_map(F.col("_m.attributes"), texts["attributes"]),
+        variant_map(F.col("_m.resource"), texts["resource"]),
+        variant_text(F.try_variant_get(F.col("_m.scope"), "$.version", "variant")),
     )
+    found = F.when(F.col("_plain").isNotNull(), plain).when(F.col("_m").isNotNull(), general)
+    return documents.select(*own, F.explode(F.array_compact(F.array(found))).alias("_found")).select(*own, "_found.*")
+
+
+def _no_entries() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def decoded_events(spark: SparkSession, log_lines_path: str) -> DataFrame:
