@@ -143,9 +143,11 @@ def explode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _decoded(spark, data_dir).select(
-        "line_id", "position", "event_id", "body", "attributes", "resource", "scope_version"
+    """The decoded events, with the keys of both maps in order."""
+    attributes, resource = (
+        F.map_from_entries(F.sort_array(F.map_entries(name))).alias(name) for name in ("attributes", "resource")
     )
+    return _decoded(spark, data_dir).select("line_id", "position", "event_id", "body", attributes, resource, "scope_version")
 
 
 def read_employees(spark: SparkSession, data_dir: str) -> DataFrame:
