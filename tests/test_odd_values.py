@@ -147,5 +147,5 @@ def test_lines_of_one_row_group_are_decoded_by_many_tasks(spark):
     lines = spark.range(20_000).withColumnRenamed("id", "line_id").coalesce(1).withColumn("text", text)
     # As many parts as there are tasks, nearly all empty.
     lines = lines.union(spark.range(100).select("id", F.lit("")).limit(0).repartition(64))
-    parts = spread(lines).select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
-    assert max(r["count"] for r in parts) < 20_000
+    parts = spread(lines).groupBy(F.spark_partition_id()).agg(F.count("*").alias("lines"), F.max("text")).collect()
+    assert max(r.lines for r in parts) < 20_000
