@@ -142,6 +142,20 @@ def test_plain_messages_read_in_one_step_are_read_as_all_others(spark):
     }
 
 
+def test_named_keys_are_read_as_in_the_whole_maps(spark):
+    # Made up for the test: messages of strings, then others, faulty ones too.
+    texts = [
+        '{"body": "b", "attributes": {"a.b": "1", "a.b": "x\\u00e9", "c": ""}, "resource": {"r": "s"}, "scope": {}}', '{"body": "b"}',
+        '{"attributes": {"a.b": 1.50, "c": null}, "resource": {"r": {"s": [1]}}}', '{"attributes": {"a.b": {"c": "d"}}, "resource": "r"}',
+        '{"attributes": {"z": "\\x", "a.b": "1"}}', '{"attributes": {"z": "\t", "a.b": "1"}}', '{"attributes": {"a.b": "1"}} {}',
+    ]
+    events = spark.createDataFrame([(k, 0, None, "", t) for k, t in enumerate(texts)], "line_id long, position int, arrived_at timestamp, event_id string, message string")
+    whole = {r.line_id: (r.body, r.attributes.get("a.b"), r.attributes.get("c"), r.resource.get("r")) for r in decode_event_messages(events).collect()}
+    named = decode_event_messages(events, ("a.b", "c"), ("r",)).collect()
+    assert {r.line_id: (r.body, *r.attributes, *r.resource) for r in named} == whole
+    assert sorted(whole) == [0, 1, 2, 3] and whole[0] == ("b", "xé", "", "s") and whole[2][1] == "1.50"
+
+
 def test_lines_of_one_row_group_are_decoded_by_many_tasks(spark):
     text = F.concat(*(F.sha2(F.concat("line_id", F.lit(f"-{k}")), 512) for k in range(10)))
     lines = spark.range(20_000).withColumnRenamed("id", "line_id").coalesce(1).withColumn("text", text)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 # White space stripped at both ends of a field: tab, line feed, vertical
 # tab, form feed, carriage return, the information separators U+001C to
@@ -39,19 +40,20 @@ _NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9e
 # The noncharacter U+FDD0, which texts that are exchanged never hold.
 _MARK = "\ufdd0"
 
-# An object whose members are strings or objects of strings, each where an event message has it.
-# Names are short and without escapes.  As above, all loops are possessive.
-_WS = r"[ \t\n\r]*+"
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
-_NAME = rf'"[^"\\\x00-\x1f]{{0,1000}}+"{_WS}:{_WS}'
+# An event message as nearly all are: body is a string, the other parts are objects of strings, and
+# there is nothing else.  This is only the structure; the reader finds faults inside strings.
+# Groups are repeated possessively, so they need no stack, and runs of characters are what Java matches fastest.
+_WS = r"[ \t\n\r]*"
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
 
 def _object(member: str) -> str:
     return rf"\{{{_WS}(?:{member}{_WS}(?:,{_WS}{member}{_WS})*+)?+\}}"
 
 
-_MISPLACED = rf'(?!"body"{_WS}:{_WS}\{{|"(?:attributes|resource|scope)"{_WS}:{_WS}")'
-PLAIN_MESSAGE = rf"^{_WS}{_object(f'{_MISPLACED}{_NAME}(?:{_STRING}|{_object(_NAME + _STRING)})')}{_WS}\z"
+_STRINGS = _object(rf'"[^"\\]*"{_WS}:{_WS}{_STRING}')
+_PART = rf'"(?:body"{_WS}:{_WS}{_STRING}|(?:attributes|resource|scope)"{_WS}:{_WS}{_STRINGS})'
+PLAIN_MESSAGE = rf"^{_WS}{_object(_PART)}{_WS}\z"
 
 # Appended after a document so that trailing text is caught: the parser
 # stops at the end of the first value, so ``[doc,"\u0000"]`` only yields a
@@ -94,14 +96,23 @@ def unmarked(value: Column) -> Column:
     return F.regexp_replace(value, f'"{_MARK}([^"]*)"|^{_MARK}', "$1")
 
 
-def plain_message(text: Column) -> Column:
+def plain_message(text: Column, attributes: DataType, resource: DataType) -> Column:
     """An event message that holds only strings, read in one step; NULL for any other text.
 
     Nearly all messages are such.  Without numbers, nulls and deeper values,
     Spark's typed reader gives what the general way by VARIANT does, for a fraction of the time.
+    ``attributes`` and ``resource`` are read as the given types, maps or structs of strings.
     """
-    schema = "body string, attributes map<string,string>, resource map<string,string>, scope struct<version:string>"
-    return F.when(text.rlike(PLAIN_MESSAGE), F.from_json(text, schema, PARSER))
+    schema = (
+        StructType()
+        .add("body", "string")
+        .add("attributes", attributes)
+        .add("resource", resource)
+        .add("scope", StructType().add("version", "string"))
+        .add("_fault", "string")
+    )
+    read = F.from_json(text, schema, PARSER | {"columnNameOfCorruptRecord": "_fault"})
+    return F.when(text.rlike(PLAIN_MESSAGE), read)
 
 
 def has_repeated_keys(entries: Column) -> Column:

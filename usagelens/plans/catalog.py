@@ -82,13 +82,15 @@ def _star(spark, data_dir) -> Star:
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The folder's star schema as stored: ingested, published once per session to a
-    warehouse under the checkpoint folder, read back with explicit schemas and cached."""
+    warehouse under the checkpoint folder and read back with explicit schemas.
+
+    It isn't cached: a report reads only the columns it needs from the stored files."""
     key = _key(configured(spark), data_dir)
     with _LOCK:
         found = _STORED.get(key)
         if found is None:
             warehouse, version = _publish(spark, data_dir)
-            found = warehouse.star(version).persist()
+            found = warehouse.star(version)
             # The stored copy serves from now on; the computed tables need not stay cached.
             ingestion(spark, data_dir).star.unpersist()
             _STORED[key] = found

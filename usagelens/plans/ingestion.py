@@ -53,23 +53,14 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines if lines.isStreaming else lines.repartition("line_id")
 
 
-def _only(map_col: str, keys: tuple[str, ...]):
-    wanted = F.array(*[F.lit(k) for k in keys])
-    return F.map_filter(map_col, lambda k, _v: F.array_contains(wanted, k)).alias(map_col)
-
-
 def validate_lines(lines: DataFrame, prefix: str = BODY_PREFIX) -> DataFrame:
     """Decode and validate every event of the given log lines (one narrow stage).
 
-    The attribute and resource maps keep only the keys the stored tables are
+    ``attributes`` and ``resource`` hold only the keys the stored tables are
     built from, so prompt text and other free text never reach storage.
     """
-    decoded = decode_event_messages(explode_log_events(parse_log_batches(spread(lines))))
-    validated = validate_events(decoded, prefix)
-    others = [c for c in validated.columns if c not in ("attributes", "resource", "scope_version")]
-    return validated.select(
-        *others, _only("attributes", USED_ATTRIBUTES), _only("resource", USED_RESOURCE)
-    )
+    events = explode_log_events(parse_log_batches(spread(lines)))
+    return validate_events(decode_event_messages(events, USED_ATTRIBUTES, USED_RESOURCE), prefix).drop("scope_version")
 
 
 def build_star(validated: DataFrame, meta: DataFrame, employees: DataFrame) -> Star:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from usagelens.session import configured
 from usagelens import schemas
@@ -99,20 +100,29 @@ def explode_log_events(batches: DataFrame) -> DataFrame:
     )
 
 
-def decode_event_messages(events: DataFrame) -> DataFrame:
+def decode_event_messages(
+    events: DataFrame, attributes: tuple[str, ...] | None = None, resource: tuple[str, ...] | None = None
+) -> DataFrame:
     """Decode each event's message into ``body, attributes, resource, scope_version``.
 
     Only events whose message is exactly one JSON object are kept; their
     siblings are unaffected.  ``attributes`` and ``resource`` are string maps
     (non-string values as JSON text, null values left out, empty when absent);
     ``body`` and ``scope_version`` default to ``""``.  Nothing is trimmed.
+
+    Where the keys of either are named, it is a struct of these alone, NULL
+    where a key is absent.  That takes a fraction of the time and space of a map.
     """
     configured(events.sparkSession)
     own = ("line_id", "position", "arrived_at", "event_id")
+    types = [_entries_type(keys) for keys in (attributes, resource)]
     # Each step has its own projection, so that it runs once per row.
-    read = events.select(*own, "message", plain_message(F.col("message")).alias("_plain"))
-    repeated = has_repeated_keys(F.col("_plain.attributes")) | has_repeated_keys(F.col("_plain.resource"))
-    read = read.select(*own, "message", F.when(~repeated, F.col("_plain")).alias("_plain"))
+    read = events.select(*own, "message", plain_message(F.col("message"), *types).alias("_plain"))
+    faulty = F.col("_plain._fault").isNotNull()
+    for name, keys in (("attributes", attributes), ("resource", resource)):
+        if keys is None:  # of a struct's repeated key, the reader keeps the last value itself
+            faulty = faulty | has_repeated_keys(F.col(f"_plain.{name}"))
+    read = read.select(*own, "message", F.when(~faulty, F.col("_plain")).alias("_plain"))
     documents = read.select("*", F.when(F.col("_plain").isNull(), parse_json_document(F.col("message"))).alias("_doc"))
     message = json_object_fields(F.col("_doc"), "body: variant, attributes: variant, resource: variant, scope: variant")
     documents = documents.select(*own, "message", "_plain", message.alias("_m"))
@@ -120,8 +130,8 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     def result(body: Column, attributes: Column, resource: Column, scope_version: Column) -> Column:
         return F.struct(
             F.coalesce(body, F.lit("")).alias("body"),
-            F.coalesce(attributes, _no_entries()).alias("attributes"),
-            F.coalesce(resource, _no_entries()).alias("resource"),
+            F.coalesce(attributes, _none(types[0])).alias("attributes"),
+            F.coalesce(resource, _none(types[1])).alias("resource"),
             F.coalesce(scope_version, F.lit("")).alias("scope_version"),
         )
 
@@ -129,16 +139,33 @@ def decode_event_messages(events: DataFrame) -> DataFrame:
     plain = result(*(F.col(f"_plain.{field}") for field in ("body", "attributes", "resource", "scope.version")))
     general = result(
         variant_text(F.col("_m.body")),
-        variant_map(F.col("_m.attributes"), texts["attributes"]),
-        variant_map(F.col("_m.resource"), texts["resource"]),
+        _entries(variant_map(F.col("_m.attributes"), texts["attributes"]), attributes),
+        _entries(variant_map(F.col("_m.resource"), texts["resource"]), resource),
         variant_text(F.try_variant_get(F.col("_m.scope"), "$.version", "variant")),
     )
     found = F.when(F.col("_plain").isNotNull(), plain).when(F.col("_m").isNotNull(), general)
     return documents.select(*own, F.explode(F.array_compact(F.array(found))).alias("_found")).select(*own, "_found.*")
 
 
-def _no_entries() -> Column:
-    return F.create_map().cast("map<string,string>")
+_MAP = MapType(StringType(), StringType())
+
+
+def _entries_type(keys: tuple[str, ...] | None) -> DataType:
+    return _MAP if keys is None else StructType([StructField(key, StringType()) for key in keys])
+
+
+def _entries(found: Column, keys: tuple[str, ...] | None) -> Column:
+    """A map as it is, or as a struct of some keys; as an array's element it is only made once."""
+    if keys is None:
+        return found
+    return F.transform(F.array(found), lambda entries: F.struct(*(entries[key].alias(key) for key in keys)))[0]
+
+
+def _none(kind: DataType) -> Column:
+    """No entries: an empty map, or a struct of NULLs."""
+    if kind == _MAP:
+        return F.create_map().cast(kind)
+    return F.struct(*(F.lit(None).cast("string").alias(field.name) for field in kind))
 
 
 def decoded_events(spark: SparkSession, log_lines_path: str) -> DataFrame:
