@@ -94,6 +94,16 @@ def test_increments_equal_one_full_load(spark, root):
     assert float(wh.read("api_requests").where("event_id = 'r1'").first().cost_usd) == 1.5
 
 
+def test_a_replayed_increment_builds_nothing_again(spark, root):
+    lines = lines_df(spark, _lines())
+    wh = Warehouse(spark, root, session_buckets=4)
+    incremental.initialize(wh, directory_df(spark, EMPLOYEES))
+    incremental.load_increment(wh, lines)
+    loaded = wh.published_version()
+    incremental.load_increment(wh, lines)
+    assert wh.published_version() == loaded
+
+
 def test_stream_with_restart_equals_batch(spark, root):
     texts = _lines()
     lines, directory = lines_df(spark, texts), directory_df(spark, EMPLOYEES)

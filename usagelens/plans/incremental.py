@@ -9,7 +9,7 @@ Late events are never dropped.
 Stored event ids are kept in an index split by their hash; a load reads only
 the parts that its own ids fall into.
 
-Facts do not store the user, so the sessions that an increment touches are
+Facts do not store the user, so the sessions that an increment adds events to are
 rebuilt from their stored staging rows (``session_meta``).  These rows also
 name the days on which the sessions have events.  Only those days of the
 prompts and requests are read, and only their part of the daily rollup is
@@ -17,11 +17,14 @@ computed again, since a late event can change a session's owner.
 
 All tables of an increment become visible at once.  An interrupted load leaves
 the published version as it was and can be run again.  Sessions that have
-staging rows but are missing count as touched.
+staging rows but are missing are built too.  A replay finds nothing to add or
+build, so it publishes no version.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +72,7 @@ def load_increment(warehouse: Warehouse, lines: DataFrame, prefix: str = BODY_PR
         validated.unpersist()
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: tuple[str, ...] = ("event_id",)) -> DataFrame:
+def unseen(rows: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The rows whose key is not stored yet.
 
     The stored keys are first narrowed to those the increment has (a semi
@@ -91,8 +94,7 @@ def _buckets(rows: DataFrame, column: str, buckets: int) -> list[int]:
 def _load(warehouse: Warehouse, base: Snapshot, validated: DataFrame) -> None:
     validated.count()  # materialize once; the writes below read it concurrently
     meta = dimensions.session_meta(validated)
-    touched = meta.select("session_id").distinct()
-    buckets = _buckets(touched, "session_id", base.session_buckets)
+    buckets = _buckets(meta, "session_id", base.session_buckets)
     if not buckets:
         return
     new = warehouse.next_snapshot(base)
@@ -100,20 +102,39 @@ def _load(warehouse: Warehouse, base: Snapshot, validated: DataFrame) -> None:
     # 1. Facts: first arrival within the increment, then only unseen ids.
     #    Staging rows of every valid event, keyed by (line_id, position).
     events = validated.where(F.col("rejection_reason").isNull())
-    known = warehouse.read_buckets("event_ids", base, _buckets(events, "event_id", base.id_buckets))
+    stored_ids = warehouse.read_buckets("event_ids", base, _buckets(events, "event_id", base.id_buckets))
+    # Those of the increment, for all tables at once, so that its rows are only deduplicated once each.
+    known = stored_ids.join(events.select("event_id").distinct(), "event_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     added = {
-        table: unseen(facts.first_arrival(builder(validated)), known.where(F.col("fact_table") == table))
+        table: facts.first_arrival(builder(validated)).join(known.where(F.col("fact_table") == table), "event_id", "left_anti")
         for table, builder in facts.FACT_ROW_BUILDERS.items()
     }
     added["session_meta"] = unseen(meta, warehouse.read_buckets("session_meta", base, buckets), ("line_id", "position"))
-    warehouse.write(added, new)
+    try:
+        warehouse.write(added, new)
+    finally:
+        known.unpersist()
     warehouse.write_event_ids(new)
 
-    # 2. The touched sessions, rebuilt; the others of their buckets stay as they are.
+    # Only sessions that have new events are touched; a replay has none.
+    own = new.only_own()
+    staged = warehouse.read_buckets("session_meta", new, buckets).select("session_id").distinct()
+    missing = staged.join(warehouse.read_buckets("sessions", base, buckets), "session_id", "left_anti")
+    touched = reduce(DataFrame.union, (warehouse.read(table, own).select("session_id") for table in added), missing)
+    touched = touched.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not touched.isEmpty():
+            _rebuild(warehouse, base, new, touched)
+    finally:
+        touched.unpersist()
+
+
+def _rebuild(warehouse: Warehouse, base: Snapshot, new: Snapshot, touched: DataFrame) -> None:
+    """Build the touched sessions and their days of the rollup again, then publish ``new``."""
+    # 2. The touched sessions; the others of their buckets stay as they are.
+    buckets = _buckets(touched, "session_id", base.session_buckets)
     staged = warehouse.read_buckets("session_meta", new, buckets)
     stored = warehouse.read_buckets("sessions", base, buckets)
-    missing = staged.select("session_id").distinct().join(stored, "session_id", "left_anti")
-    touched = touched.union(missing).distinct()
     staged = staged.join(touched, "session_id", "left_semi")
     dates = sorted(r.date for r in staged.select("date").distinct().collect())
     on_dates = F.col("date").isin(dates)

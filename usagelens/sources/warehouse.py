@@ -83,6 +83,10 @@ class Snapshot:
     def buckets(self, table: str) -> int:
         return self.id_buckets if table == "event_ids" else self.session_buckets
 
+    def only_own(self) -> Snapshot:
+        """With only the rows that this version itself adds to the appended tables."""
+        return replace(self, loads=(self.version,))
+
     def replacing(self, table: str) -> Snapshot:
         """With this version's own copy of a whole table."""
         return replace(self, whole={**self.whole, table: self.version})
@@ -213,8 +217,7 @@ class Warehouse:
 
     def write_event_ids(self, into: Snapshot) -> None:
         """Index the ids of the facts that this version has written."""
-        added = replace(into, loads=(into.version,))
-        ids = [self.read(t, added).select(F.lit(t).alias("fact_table"), "event_id") for t in FACT_TABLES]
+        ids = [self.read(t, into.only_own()).select(F.lit(t).alias("fact_table"), "event_id") for t in FACT_TABLES]
         self._write(reduce(DataFrame.unionByName, ids), "event_ids", into)
 
     def publish(self, star: Star, session_meta: DataFrame, extra: dict[str, DataFrame] | None = None) -> str:
