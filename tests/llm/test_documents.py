@@ -154,6 +154,25 @@ def test_encoder_equals_the_library():
             assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_remembers_little_between_tasks():
+    encoder = WordEncoder(tokenizer_spec("byte_bpe_50k.json"), keep=800)
+    text = " ".join("word" + a + b for a in "abcdefghijklmnopq" for b in "abcdefghijklmnopq")
+    ids = list(encoder.encode([text]))
+    encoder.forget()
+    assert 0 < len(encoder.known) <= 100
+    assert list(encoder.encode([text])) == ids
+
+
+def test_words_with_accents_are_encoded_in_one_step(monkeypatch):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder, library = WordEncoder(tokenizer_spec(name)), library_tokenizer(name)
+        list(encoder.encode(["é à É ß ü, ж."]))  # letters and signs are learned
+        monkeypatch.setattr(encoder, "_joined", None)
+        text = "été ÉéàÉ\nüß, жж."
+        (ids,) = encoder.encode([text])
+        assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_added_tokens_in_texts_have_one_id():
     for name, end in (("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)):
         assert list(WordEncoder(tokenizer_spec(name)).encode(["<|endoftext|>"])) == [end.to_bytes(4, "little")]
