@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from usagelens.llm.components import connected_components
 from usagelens.llm.shingles import shingle_sets
 from usagelens.llm.storage import without, written
+from usagelens.session import in_small_batches
 
 #: Registers, those in a band, and the ratio of neighbouring exponents. Of pairs just at a similarity of 0.75, all but
 #: about five in a million agree in a band.
@@ -245,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Null texts and texts without words have no shingles and no links.  Rows
     without a doc_id take no part in the search; their component_id is null.
     """
-    sketches = written(_sketches(docs), "sketches")
+    sketches = written(_sketches(in_small_batches(docs)), "sketches")
     classes = written(
         sketches.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
         .agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first")).select("fingerprint", "first.*"),

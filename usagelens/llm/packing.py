@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.storage import written
 from usagelens.llm.tokens import word_encoder
+from usagelens.session import in_small_batches
 
 #: Pieces in a partition, about.
 PARTITION_PIECES = 4000
@@ -45,10 +46,11 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int) -> Data
                     piece = ids[at:at + 4 * capacity]
                     rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        encoder.forget()
 
     schema = "doc_id string, piece int, start bigint, length bigint, ids_crc32 bigint"
     # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
-    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
+    pieces = in_small_batches(docs).select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
     return pieces.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 

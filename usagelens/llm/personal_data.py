@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from usagelens.session import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
 #: Kinds recognised by form and checksum alone, whatever their score.
 CERTAIN = KINDS[:4]
@@ -170,12 +172,12 @@ def redact_personal_data(text: pd.Series) -> pd.Series:
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id and the finds of each document's whole text, one row per row of ``docs``."""
-    return docs.select("doc_id", personal_data_spans("text").alias("found"))
+    return in_small_batches(docs).select("doc_id", personal_data_spans("text").alias("found"))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced in ``text``; a column ``n_chars`` follows the new text."""
-    out = docs.withColumn("text", redact_personal_data("text"))
+    out = in_small_batches(docs).withColumn("text", redact_personal_data("text"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
     return out

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.storage import shared_folder
 from usagelens.llm.tokens import word_encoder
+from usagelens.session import in_small_batches
 
 #: A block is closed once it holds so many ids.
 BLOCK_IDS = 1_000_000
@@ -98,11 +99,12 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
                     yield pd.DataFrame([(block, *encode_block(doc_ids, ids))], columns=names)
                     block += 1
                     doc_ids, ids, held = [], [], 0
+        encoder.forget()
         if doc_ids:
             yield pd.DataFrame([(block, *encode_block(doc_ids, ids))], columns=names)
 
     names = [column.split()[0] for column in _BLOCK.split(", ")]
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
     ordered = ordered.select(F.col("doc_id").cast("string"), "text")
     ordered.mapInPandas(blocks, _BLOCK).write.option("compression", "zstd").parquet(path)
