@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 from builders import batch, lines_df, message
+from pyspark.sql import functions as F
 
 from usagelens.operators.clusters import user_clusters
 from usagelens.operators.statistics import grouped_quantiles
@@ -123,6 +124,20 @@ def test_reconciliation_accounts_for_every_line_and_event(spark, tmp_path):
     assert sorted(r.line_id for r in refused if r.position is None) == [4, 5]
 
 
+def test_reconciliation_judges_each_event_once(spark, tmp_path):
+    judged = spark.sparkContext.accumulator(0)
+
+    def counted(reason):
+        judged.add(1)
+        return reason
+
+    lines = lines_df(spark, [batch(("e1", message("user_prompt")), ("e2", message("user_prompt"))), batch(("e1", message("user_prompt")))])
+    reason = F.udf(counted, "string").asNondeterministic()("rejection_reason")
+    rows = reconcile(lines, validate_lines(lines).withColumn("rejection_reason", reason), f"{tmp_path}/run").collect()
+    assert judged.value == 3
+    assert sorted((r.stored_events, r.repeated_events) for r in rows) == [(0, 1), (2, 0)]
+
+
 def test_reconciliation_of_a_folder_adds_up(spark, folder):
     rows = catalog.load_reconciliation(spark, folder).collect()
     for r in rows:

@@ -35,6 +35,7 @@ from usagelens.plans.ingestion import (
     rejection_sample as sample_rejections,
     run_batch,
     run_outputs,
+    validate_lines,
 )
 from usagelens.sources import directory, filters, logs
 from usagelens.operators.star import Star
@@ -275,9 +276,12 @@ def rejection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every line and event of each landed file; the rest goes to a quarantine table."""
-    validated = ingestion(spark, data_dir).validated
-    return reconciliation.reconcile(log_lines(spark, data_dir), validated, new_run_folder(spark, "reconciliation"))
+    """What became of every line and event of each landed file; the rest goes to a quarantine table.
+
+    Spark takes the decoded events of :func:`ingestion` where the session has them; nothing more is cached.
+    """
+    lines = log_lines(spark, data_dir)
+    return reconciliation.reconcile(lines, validate_lines(lines), new_run_folder(spark, "reconciliation"))
 
 
 # Storage jobs --------------------------------------------------------------------

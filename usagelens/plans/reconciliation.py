@@ -41,13 +41,16 @@ def reconcile(lines: DataFrame, validated: DataFrame, folder: str) -> DataFrame:
     What could not be loaded goes to the table ``quarantine`` in ``folder``, a
     new one: the file, line and position of each bad line, bad message and
     rejected event, with the reason.
+
+    Events are decoded once: what became of each is stored there too, without its attributes.
     """
     places = F.filter(
         F.transform("events", lambda e, i: F.when(e.isNotNull(), i)), lambda i: i.isNotNull()
     )
     parsed = parse_log_batches(spread(lines)).select("line_id", F.coalesce(places, F.array().cast("array<int>")).alias("positions"))
     batches = _written(parsed, f"{folder}/batches")
-    events = _written(event_outcomes(batches, validated), f"{folder}/events")
+    judged = _written(validated.select(*_EVENT, "arrived_at", "event_id", "event_kind", "rejection_reason"), f"{folder}/judged")
+    events = _written(event_outcomes(batches, judged), f"{folder}/events")
 
     kind = F.when(F.col("is_batch"), "batch").when(strip_ws(F.col("text")) == "", "blank").otherwise("bad")
     placed = lines.join(batches.select("line_id", F.lit(True).alias("is_batch")), "line_id", "left")
