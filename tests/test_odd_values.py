@@ -11,7 +11,7 @@ from usagelens.functions.coercion import lenient_long
 from usagelens.functions.timestamps import event_time
 from usagelens.operators import reports
 from usagelens.plans import incremental
-from usagelens.plans.ingestion import ingest, spread
+from usagelens.plans.ingestion import ingest, spread, validate_lines
 from usagelens.sources.logs import decode_event_messages, explode_log_events, parse_log_batches
 from usagelens.sources.warehouse import Warehouse
 
@@ -163,3 +163,11 @@ def test_lines_of_one_row_group_are_decoded_by_many_tasks(spark):
     lines = lines.union(spark.range(100).select("id", F.lit("")).limit(0).repartition(64))
     parts = spread(lines).groupBy(F.spark_partition_id()).agg(F.count("*").alias("lines"), F.max("text")).collect()
     assert max(r.lines for r in parts) < 20_000
+
+
+def test_json_is_read_before_rows_are_exploded(spark):
+    """Spark doesn't compile the expressions of an explode, so decoding inside one is slow."""
+    plan = validate_lines(lines_df(spark, [batch(("e1", message("user_prompt")))]))._jdf.queryExecution().optimizedPlan().toString()
+    exploded = [line for line in plan.splitlines() if "Generate " in line]
+    assert len(exploded) == 3
+    assert not [line for line in exploded if "from_json" in line or "variant_get" in line]

@@ -71,9 +71,13 @@ def strip_ws(c: Column) -> Column:
 
 
 def strip_document(text: Column) -> Column:
-    """:func:`strip_ws` for long texts: trimming allocates eight times a text's size, so it is left out if both ends are visible."""
+    """:func:`strip_ws` for long texts: trimming allocates eight times a text's size, so it is left out if both ends are visible.
+
+    Finding the last character reads the whole text, so the braces of an object are looked for first.
+    """
     ends = (F.contains(F.lit(WHITE_SPACE), end(text, F.lit(1))) for end in (F.left, F.right))
-    return F.when(next(ends) | next(ends), strip_ws(text)).otherwise(text)
+    an_object = F.startswith(text, F.lit("{")) & F.endswith(text, F.lit("}"))
+    return F.when(an_object, text).when(next(ends) | next(ends), strip_ws(text)).otherwise(text)
 
 
 def parse_json_document(text: Column) -> Column:

@@ -51,17 +51,13 @@ def parse_log_batches(lines: DataFrame) -> DataFrame:
     # The parse sits in its own projection and rows are dropped by exploding
     # a zero- or one-element array, so each line is parsed exactly once
     # (a filter would be pushed below the projection and parse again).
+    # What is exploded is only a column, since Spark compiles no expression there.
     configured(lines.sparkSession)
-    documents = lines.select("line_id", "arrived_at", "text", parse_json_document(F.col("text")).alias("_doc"))
-    batch = json_object_fields(F.col("_doc"), "logStream: variant, logEvents: variant")
-    parsed = documents.select("line_id", "arrived_at", "text", F.explode(F.array_compact(F.array(batch))).alias("_batch"))
-    elements = F.try_variant_get(F.col("_batch.logEvents"), "$", "array<variant>")
-    events = F.transform(
-        elements, lambda e: F.try_variant_get(e, "$", "struct<id: variant, message: variant>")
-    )
-    found = parsed.select(
-        "line_id", "arrived_at", "text", variant_string(F.col("_batch.logStream")).alias("log_stream"), events.alias("events")
-    )
+    own = ("line_id", "arrived_at", "text")
+    documents = lines.select(*own, parse_json_document(F.col("text")).alias("_doc"))
+    batch = json_object_fields(F.col("_doc"), "logStream: variant, logEvents: array<struct<id: variant, message: variant>>")
+    parsed = documents.select(*own, batch.alias("_batch")).select(*own, F.explode(F.array_compact(F.array("_batch"))).alias("_batch"))
+    found = parsed.select(*own, variant_string(F.col("_batch.logStream")).alias("log_stream"), F.col("_batch.logEvents").alias("events"))
     rewritten = F.exists("events", lambda e: ~F.coalesce(is_string(e["id"]), F.lit(True)))
     texts = F.when(rewritten, exact_texts(strip_document(F.col("text")), "logEvents array<string>")["logEvents"])
     return found.select("line_id", "arrived_at", "log_stream", "events", texts.alias("elements"))
@@ -144,7 +140,8 @@ def decode_event_messages(
         variant_text(F.try_variant_get(F.col("_m.scope"), "$.version", "variant")),
     )
     found = F.when(F.col("_plain").isNotNull(), plain).when(F.col("_m").isNotNull(), general)
-    return documents.select(*own, F.explode(F.array_compact(F.array(found))).alias("_found")).select(*own, "_found.*")
+    documents = documents.select(*own, found.alias("_found"))
+    return documents.select(*own, F.explode(F.array_compact(F.array("_found"))).alias("_found")).select(*own, "_found.*")
 
 
 _MAP = MapType(StringType(), StringType())
